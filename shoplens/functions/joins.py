@@ -1,0 +1,22 @@
+"""Join helpers.
+
+Spark's adaptive execution already turns a join into a broadcast join when the
+measured size of one side is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
+``broadcast_if_small`` is for lookup tables we want broadcast even before
+runtime statistics exist; it checks the row count first and falls back to a
+normal (shuffled) join when the table turns out to be large.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+LOOKUP_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFrame:
+    """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
