@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 # Leading and trailing white space, Unicode aware.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 _ISO_DATE = "yyyy-MM-dd"
+_ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 # A strict "yyyy-MM-dd HH:mm:ss" stamp: two-digit fields, real clock values.
 _STAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
 
@@ -52,8 +53,9 @@ def trim_strings(df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
 
 
 def strict_date(c: str | Column) -> Column:
-    """Read text strictly as yyyy-MM-dd; anything else (incl. 2024-02-30) is NULL."""
-    return F.try_to_date(col_of(c), _ISO_DATE)
+    """Read text strictly as yyyy-MM-dd; anything else (incl. 2024-1-7, 2024-02-30) is NULL."""
+    text = col_of(c)
+    return F.when(text.rlike(_ISO_DATE_PATTERN), F.try_to_date(text, _ISO_DATE))
 
 
 def strict_stamp_parts(c: str | Column) -> tuple[Column, Column]:

@@ -19,9 +19,15 @@ DEFAULT_TO = "2024-12-31"
 
 
 def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sale lines: the shared input of the sales reports."""
     return repair.clean_lines(tables.sale_lines(spark, folder))
 
 
+def stock_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Current stock table: one row per product, the latest upload wins."""
+    return repair.current_stock(tables.stock_levels(spark, folder))
+
+
 def current_stock(spark: SparkSession, folder: str) -> DataFrame:
     return repair.current_stock(tables.stock_levels(spark, folder))
 

@@ -1,9 +1,13 @@
-"""Where jobs write their tables and stream checkpoints.
+"""Where jobs write their tables, stream checkpoints and lineage cuts.
 
 Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir``
 (the same folder ``DataFrame.checkpoint`` uses), so every executor and a
 restarted driver see the same files. Each run takes a fresh sub-folder, so runs
 never overwrite each other. A caller that wants a fixed place passes it.
+
+Only where the session names no such folder (a local session, a test) does the
+library pick one itself: ``shoplens-checkpoints`` under the session's warehouse
+folder, the catalog's own storage location.
 """
 
 from __future__ import annotations
@@ -13,17 +17,26 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+WAREHOUSE_KEY = "spark.sql.warehouse.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder; set from the warehouse folder when unset."""
     folder = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set: configure a shared folder (HDFS, S3, ...) for job output"
-        )
+        folder = spark.conf.get(WAREHOUSE_KEY).rstrip("/") + "/shoplens-checkpoints"
+        spark.conf.set(CHECKPOINT_KEY, folder)
     return folder.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write to the shared folder; returns that folder."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/shoplens/{name}-{uuid.uuid4().hex[:12]}"
