@@ -86,3 +86,28 @@ def require_columns(df: DataFrame, required: list[str], what: str) -> None:
     missing = [c for c in required if c not in df.columns]
     if missing:
         raise ValueError(f"{what} is missing required columns: {', '.join(missing)}")
+
+
+def round_exact(c: str | Column, digits: int) -> Column:
+    """Round to ``digits`` decimals by the exact binary value of the double, ties to even.
+
+    This is Python's ``round(x, digits)``. The scaled product x * 10^d is split
+    into its double value p and the exact rounding error e (Dekker's product,
+    10^d needs few bits so the partial products are exact); the fraction of p
+    is then compared with one half without further rounding.
+    """
+    x = col_of(c).cast("double")
+    scale = float(10**digits)
+    a = F.abs(x)
+    p = a * F.lit(scale)
+    split = a * F.lit(134217729.0)
+    hi = split - (split - a)
+    lo = a - hi
+    err = (hi * F.lit(scale) - p) + lo * F.lit(scale)
+    f = F.floor(p).cast("double")
+    over_half = (p - f) - F.lit(0.5)
+    up = F.when(over_half > -err, F.lit(1.0)).when(over_half < -err, F.lit(0.0)).otherwise(
+        F.when(F.pmod(f, F.lit(2.0)) == 0, F.lit(0.0)).otherwise(F.lit(1.0))
+    )
+    magnitude = (f + up) / F.lit(scale)
+    return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(F.when(x < 0, -magnitude).otherwise(magnitude))

@@ -73,14 +73,15 @@ def exact_rank(
     return out.drop(*helper)
 
 
-def exact_quantile(
-    df: DataFrame, group_cols: list[str], value_col: str, q: float, out_col: str = "quantile"
+def exact_quantiles(
+    df: DataFrame, group_cols: list[str], value_col: str, qs: list[float], out_cols: list[str]
 ) -> DataFrame:
-    """Per group, the q-quantile of the non-null values with linear interpolation.
+    """Per group, the q-quantiles of the non-null values with linear interpolation.
 
     Position q x (n - 1) between the sorted values, as numpy's default method and
-    Spark's ``percentile``; only the one or two rows at that position are kept,
-    so no group's values are ever gathered in one place.
+    Spark's ``percentile``. One exact ranking serves every q; only the rows at
+    the wanted positions are kept, so no group's values are gathered in one
+    place. Output: group columns, one column per q, and ``n``.
     """
     values = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).filter(
         F.col("_v").isNotNull()
@@ -91,16 +92,27 @@ def exact_quantile(
         ["_v", "_tie"],
         rank_col="_k",
         size_col="_n",
-    )
-    pos = F.lit(float(q)) * (F.col("_n") - 1)
-    lo, hi = F.floor(pos), F.ceil(pos)
-    at = ranked.withColumn("_i", F.col("_k") - 1).filter((F.col("_i") == lo) | (F.col("_i") == hi))
-    agg = at.groupBy(*group_cols).agg(
-        F.min("_v").alias("_lo_v"), F.max("_v").alias("_hi_v"), F.first("_n").alias("_n")
-    )
-    frac = F.lit(float(q)) * (F.col("_n") - 1) - F.floor(F.lit(float(q)) * (F.col("_n") - 1))
-    return agg.select(
-        *group_cols,
-        (F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v")) * frac).alias(out_col),
-        F.col("_n").alias(f"{out_col}_n"),
-    )
+    ).withColumn("_i", F.col("_k") - 1)
+    positions = [F.lit(float(q)) * (F.col("_n") - 1) for q in qs]
+    wanted = F.lit(False)
+    for pos in positions:
+        wanted = wanted | (F.col("_i") == F.floor(pos)) | (F.col("_i") == F.ceil(pos))
+    aggs = [F.first("_n").alias("n")]
+    for j, pos in enumerate(positions):
+        aggs.append(F.min(F.when(F.col("_i") == F.floor(pos), F.col("_v"))).alias(f"_lo{j}"))
+        aggs.append(F.min(F.when(F.col("_i") == F.ceil(pos), F.col("_v"))).alias(f"_hi{j}"))
+    agg = ranked.filter(wanted).groupBy(*group_cols).agg(*aggs)
+    outs = []
+    for j, (q, name) in enumerate(zip(qs, out_cols)):
+        pos = F.lit(float(q)) * (F.col("n") - 1)
+        frac = pos - F.floor(pos)
+        lo, hi = F.col(f"_lo{j}"), F.col(f"_hi{j}")
+        outs.append((lo + (hi - lo) * frac).alias(name))
+    return agg.select(*group_cols, *outs, "n")
+
+
+def exact_quantile(
+    df: DataFrame, group_cols: list[str], value_col: str, q: float, out_col: str = "quantile"
+) -> DataFrame:
+    """Per group, one q-quantile with linear interpolation, and the value count ``n``."""
+    return exact_quantiles(df, group_cols, value_col, [q], [out_col])
