@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.shipping import ensure_library_on_workers
+
 ADF_SERIES = [("Raw Revenue", "revenue"), ("First-Order Diff", "revenue_diff1"), ("Seasonal Diff (7)", "revenue_diff7")]
 ADF_MIN_ROWS = 20
 
@@ -142,6 +144,7 @@ def _adf_shop(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def adf_test(features: DataFrame) -> DataFrame:
     """ADF statistic, p-value and critical values per shop for three revenue series."""
+    ensure_library_on_workers(features.sparkSession)
     rows = features.select("shop_id", "day", *[c for _, c in ADF_SERIES])
     return rows.groupBy("shop_id").applyInPandas(_adf_shop, ADF_SCHEMA)
 
@@ -189,4 +192,5 @@ def _vif_shop(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def vif(features: DataFrame) -> DataFrame:
     """VIF of ten model features per shop with OK / Moderate / HIGH bands."""
+    ensure_library_on_workers(features.sparkSession)
     return gram_matrix(features).groupBy("shop_id").applyInPandas(_vif_shop, VIF_SCHEMA)

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.shipping import ensure_library_on_workers
+
 HORIZON = 14
 MAX_PERIOD = 7
 GRID = np.round(np.arange(0.0, 1.0001, 0.05), 2)
@@ -98,6 +100,7 @@ def _hw_shop(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def holt_winters(daily: DataFrame) -> DataFrame:
     """Fitted values and a 14-day forecast per shop; hw_ok false when the series is too short."""
+    ensure_library_on_workers(daily.sparkSession)
     return daily.select("shop_id", "day", "revenue").groupBy("shop_id").applyInPandas(_hw_shop, HW_SCHEMA)
 
 
