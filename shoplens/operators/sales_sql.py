@@ -201,10 +201,10 @@ REORDER_POINT_SQL = f"WITH {REORDER_POINT_CTE} SELECT * FROM rop_flags"
 DEMAND_EXTREMES_SQL = f"""WITH {DEMAND_MAD_CTE}
 SELECT shop_id,
   arg_max(product_id, (mad, -product_id)) AS most_volatile_id,
-  arg_max(product_name, (mad, -product_id)) AS most_volatile_name,
+  arg_max(struct_pack(v := product_name), (mad, -product_id)).v AS most_volatile_name,
   MAX(mad) AS max_mad,
   arg_min(product_id, (mad, product_id)) AS least_volatile_id,
-  arg_min(product_name, (mad, product_id)) AS least_volatile_name,
+  arg_min(struct_pack(v := product_name), (mad, product_id)).v AS least_volatile_name,
   MIN(mad) AS min_mad
 FROM mad GROUP BY shop_id"""
 
@@ -245,11 +245,11 @@ PRODUCT_LEADERS_SQL = f"""WITH {PRODUCT_METRICS_CTE}
 SELECT shop_id,
   arg_max(product_id, (gross_margin_pct, -product_id)) FILTER (WHERE gross_margin_pct IS NOT NULL)
     AS best_margin_id,
-  arg_max(product_name, (gross_margin_pct, -product_id)) FILTER (WHERE gross_margin_pct IS NOT NULL)
-    AS best_margin_name,
+  (arg_max(struct_pack(v := product_name), (gross_margin_pct, -product_id))
+    FILTER (WHERE gross_margin_pct IS NOT NULL)).v AS best_margin_name,
   MAX(gross_margin_pct) AS best_margin_pct,
   arg_max(product_id, (total_revenue, -product_id)) AS best_revenue_id,
-  arg_max(product_name, (total_revenue, -product_id)) AS best_revenue_name,
+  arg_max(struct_pack(v := product_name), (total_revenue, -product_id)).v AS best_revenue_name,
   MAX(total_revenue) AS best_revenue
 FROM pm GROUP BY shop_id"""
 
@@ -272,7 +272,7 @@ SELECT *, SUM(capital_tied) OVER (PARTITION BY shop_id) AS shop_capital FROM dea
 MARGIN_SUMMARY_SQL = f"""WITH {PRODUCT_METRICS_CTE}
 SELECT shop_id, AVG(gross_margin_pct) AS avg_margin_pct, MAX(gross_margin_pct) AS best_margin_pct,
   arg_max(product_id, (gross_margin_pct, -product_id)) AS best_product_id,
-  arg_max(product_name, (gross_margin_pct, -product_id)) AS best_product_name,
+  arg_max(struct_pack(v := product_name), (gross_margin_pct, -product_id)).v AS best_product_name,
   COUNT(*) AS items
 FROM pm WHERE gross_margin_pct IS NOT NULL GROUP BY shop_id"""
 
