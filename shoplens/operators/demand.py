@@ -19,10 +19,14 @@ LOW_SERVICE_Z = 1.28
 HIGH_SERVICE_Z = 2.05
 
 
-def shop_calendar(clean: DataFrame) -> DataFrame:
-    """First and last clean sale day per shop and the number of calendar days."""
+def shop_calendar(daily_or_clean: DataFrame) -> DataFrame:
+    """First and last clean sale day per shop and the number of calendar days.
+
+    Takes the daily demand rows (or clean lines): both carry sale_date, and the
+    daily rows are far fewer, so reports derive the calendar from them.
+    """
     return (
-        clean.groupBy("shop_id")
+        daily_or_clean.groupBy("shop_id")
         .agg(F.min("sale_date").alias("first_day"), F.max("sale_date").alias("last_day"))
         .withColumn("total_days", F.datediff("last_day", "first_day") + 1)
     )
@@ -39,10 +43,11 @@ def daily_demand(clean: DataFrame) -> DataFrame:
 
 def padded_demand(clean: DataFrame, stock_rows: DataFrame) -> DataFrame:
     """Daily units per stock item over its shop's whole calendar, 0 on silent days."""
-    days = shop_calendar(clean).select(
+    daily = daily_demand(clean)
+    days = shop_calendar(daily).select(
         "shop_id", F.explode(F.sequence("first_day", "last_day")).alias("day")
     )
-    units = daily_demand(clean).select(
+    units = daily.select(
         "shop_id", "product_id", F.col("sale_date").alias("day"), "units"
     )
     grid = stock_rows.select("shop_id", "product_id").join(days, "shop_id")
@@ -51,13 +56,16 @@ def padded_demand(clean: DataFrame, stock_rows: DataFrame) -> DataFrame:
     )
 
 
-def demand_mad(clean: DataFrame, repaired: DataFrame) -> DataFrame:
-    """Mean, MAD, sample deviation, peak and CV of daily demand per stock item."""
-    calendar = shop_calendar(clean).select("shop_id", "total_days")
+def demand_mad(daily_units: DataFrame, repaired: DataFrame) -> DataFrame:
+    """Mean, MAD, sample deviation, peak and CV of daily demand per stock item.
+
+    ``daily_units`` are the rows of ``daily_demand``; the calendar comes from
+    the same rows, so the sale lines are aggregated once.
+    """
+    calendar = shop_calendar(daily_units).select("shop_id", "total_days")
     per_product = Window.partitionBy("shop_id", "product_id")
     daily = (
-        clean.groupBy("shop_id", "product_id", "sale_date")
-        .agg(F.sum("quantity").cast("double").alias("d"))
+        daily_units.select("shop_id", "product_id", "sale_date", F.col("units").cast("double").alias("d"))
         .join(calendar, "shop_id")
         .withColumn("mean_d", F.sum("d").over(per_product) / F.col("total_days"))
     )
@@ -93,30 +101,41 @@ def demand_mad(clean: DataFrame, repaired: DataFrame) -> DataFrame:
     )
 
 
-def safety_stock(mad: DataFrame, lead_time_days: int = 7, service_level_z: float = 1.65) -> DataFrame:
-    """Safety stock = Z x MAD x sqrt(lead time) for the chosen and the two side bands."""
+def _safety_columns(lead_time_days: int, service_level_z: float) -> dict:
     root = F.sqrt(F.lit(float(lead_time_days)))
 
     def band(z: float):
         return round_half_even(F.lit(z) * F.col("mad") * root, 1)
 
-    return mad.select(
-        "shop_id", "product_id", "mad",
-        F.lit(lead_time_days).cast("int").alias("lead_time_days"),
-        F.lit(float(service_level_z)).alias("service_level_z"),
-        band(service_level_z).alias("safety_stock"),
-        band(LOW_SERVICE_Z).alias("safety_stock_low"),
-        band(HIGH_SERVICE_Z).alias("safety_stock_high"),
+    return {
+        "lead_time_days": F.lit(lead_time_days).cast("int"),
+        "service_level_z": F.lit(float(service_level_z)),
+        "safety_stock": band(service_level_z),
+        "safety_stock_low": band(LOW_SERVICE_Z),
+        "safety_stock_high": band(HIGH_SERVICE_Z),
+    }
+
+
+def safety_stock(mad: DataFrame, lead_time_days: int = 7, service_level_z: float = 1.65) -> DataFrame:
+    """Safety stock = Z x MAD x sqrt(lead time) for the chosen and the two side bands."""
+    return mad.withColumns(_safety_columns(lead_time_days, service_level_z)).select(
+        "shop_id", "product_id", "mad", "lead_time_days", "service_level_z", "safety_stock",
+        "safety_stock_low", "safety_stock_high",
     )
 
 
 def reorder_point(
     mad: DataFrame, repaired: DataFrame, lead_time_days: int = 7, service_level_z: float = 1.65
 ) -> DataFrame:
-    """Reorder points for three service levels, order-now flag and shortfall."""
-    ss = safety_stock(mad, lead_time_days, service_level_z).drop("mad")
+    """Reorder points for three service levels, order-now flag and shortfall.
+
+    Safety stock is computed on the demand rows themselves (no join back), and
+    the stock columns come from one join with the repaired stock.
+    """
     stock = repaired.select("shop_id", "product_id", "current_stock", "reorder_level")
-    base = mad.join(ss, ["shop_id", "product_id"]).join(stock, ["shop_id", "product_id"], "left")
+    base = mad.withColumns(_safety_columns(lead_time_days, service_level_z)).join(
+        stock, ["shop_id", "product_id"], "left"
+    )
     lead = F.lit(float(lead_time_days))
 
     def rop(ss_col: str):

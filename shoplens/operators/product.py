@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import round_half_even, safe_div
+from shoplens.functions.ranking import exact_rank
 from shoplens.operators.demand import shop_calendar
 
 
-def product_sales(clean: DataFrame) -> DataFrame:
-    """Units, revenue and receipts per (shop, product).
+def product_sales(daily: DataFrame) -> DataFrame:
+    """Units, revenue and receipts per (shop, product) from the daily demand rows.
 
     Clean lines hold one line per (shop, receipt, product), so the line count
     is the number of distinct receipts - no distinct aggregate is needed.
     """
-    return clean.groupBy("shop_id", "product_id").agg(
-        F.sum("quantity").cast("long").alias("total_units_sold"),
-        F.sum("line_total").alias("total_revenue"),
-        F.count(F.lit(1)).alias("num_transactions"),
+    return daily.groupBy("shop_id", "product_id").agg(
+        F.sum("units").cast("long").alias("total_units_sold"),
+        F.sum("revenue").alias("total_revenue"),
+        F.sum("lines").cast("long").alias("num_transactions"),
     )
 
 
@@ -27,10 +28,14 @@ def _sell_through(units: F.Column, stock: F.Column) -> F.Column:
     return F.when(den == 0, F.lit(0.0)).otherwise(round_half_even(safe_div(units, den) * 100, 1))
 
 
-def product_metrics(clean: DataFrame, repaired: DataFrame) -> DataFrame:
-    """Per stock item: sales, margin, profit per unit, daily rates and sell-through."""
-    days = shop_calendar(clean).select("shop_id", "total_days")
-    sales = product_sales(clean)
+def product_metrics(daily: DataFrame, repaired: DataFrame) -> DataFrame:
+    """Per stock item: sales, margin, profit per unit, daily rates and sell-through.
+
+    ``daily`` are the rows of ``daily_demand``: the sales and the shop calendar
+    both come from that one aggregate of the sale lines.
+    """
+    days = shop_calendar(daily).select("shop_id", "total_days")
+    sales = product_sales(daily)
     base = (
         repaired.select(
             "shop_id", "product_id", "product_name", "category", "cost_price",
@@ -64,10 +69,14 @@ def product_metrics_filtered(working_set: DataFrame, repaired_shop: DataFrame) -
     sales = working_set.groupBy("product_id").agg(
         F.sum("quantity").cast("long").alias("units"), F.sum("line_total").alias("revenue")
     )
-    span = working_set.agg(
-        F.greatest(F.lit(1), F.coalesce(F.datediff(F.max("sale_date"), F.min("sale_date")) + 1, F.lit(1))).alias("days")
+    span = working_set.groupBy("shop_id").agg(
+        (F.datediff(F.max("sale_date"), F.min("sale_date")) + 1).alias("_span")
+    )
+    base = (
+        repaired_shop.join(sales, "product_id", "left")
+        .join(span, "shop_id", "left")
+        .withColumn("days", F.greatest(F.lit(1), F.coalesce(F.col("_span"), F.lit(1))))
     )
-    base = repaired_shop.join(sales, "product_id", "left").crossJoin(span)
     units = F.coalesce("units", F.lit(0)).cast("long")
     revenue = F.coalesce("revenue", F.lit(0.0))
     stock = F.coalesce("current_stock", F.lit(0))
@@ -105,26 +114,29 @@ def product_leaders(metrics: DataFrame) -> DataFrame:
 
 
 def margin_bands(metrics: DataFrame) -> DataFrame:
-    """Rank items by gross margin within each shop and band them high/medium/low."""
-    rank = Window.partitionBy("shop_id").orderBy(F.col("gross_margin_pct").desc(), "product_id")
+    """Rank items by gross margin within each shop and band them high/medium/low.
+
+    The rank is exact and distributed (a large shop is split over tasks).
+    """
     m = F.col("gross_margin_pct")
-    return metrics.filter(m.isNotNull()).select(
+    rows = metrics.filter(m.isNotNull()).select("shop_id", "product_id", "product_name", "gross_margin_pct")
+    ranked = exact_rank(rows, ["shop_id"], [F.col("gross_margin_pct").desc(), F.col("product_id")], "margin_rank")
+    return ranked.select(
         "shop_id", "product_id", "product_name", "gross_margin_pct",
-        F.row_number().over(rank).alias("margin_rank"),
+        F.col("margin_rank").cast("int").alias("margin_rank"),
         F.when(m >= 40, "high").when(m >= 20, "medium").otherwise("low").alias("band"),
     )
 
 
 def dead_stock(metrics: DataFrame) -> DataFrame:
     """Items with sell-through under 10 % and the capital tied up in them."""
-    per_shop = Window.partitionBy("shop_id")
     rows = metrics.filter(F.col("sell_through_pct") < 10).withColumn(
         "capital_tied", round_half_even(F.col("current_stock") * F.col("cost_price"), 2)
     )
-    return rows.select(
+    totals = rows.groupBy("shop_id").agg(F.sum("capital_tied").alias("shop_capital"))
+    return rows.join(totals, "shop_id").select(
         "shop_id", "product_id", "product_name", "current_stock", "cost_price",
-        "sell_through_pct", "capital_tied",
-        F.sum("capital_tied").over(per_shop).alias("shop_capital"),
+        "sell_through_pct", "capital_tied", "shop_capital",
     )
 
 

@@ -83,9 +83,11 @@ def replenishment_run(spark: SparkSession, folder: str, out_dir: str | None = No
     clean.write.mode("overwrite").parquet(f"{out}/clean_lines")
     clean = spark.read.parquet(f"{out}/clean_lines")
     repaired = repair.repair_stock(repair.current_stock(stock))
-    mad = demand.demand_mad(clean, repaired)
-    demand.reorder_point(mad, repaired).write.mode("overwrite").parquet(f"{out}/inventory_metrics")
-    product.product_metrics(clean, repaired).write.mode("overwrite").parquet(f"{out}/product_metrics")
+    daily = demand.daily_demand(clean)
+    demand.reorder_point(demand.demand_mad(daily, repaired), repaired).write.mode("overwrite").parquet(
+        f"{out}/inventory_metrics"
+    )
+    product.product_metrics(daily, repaired).write.mode("overwrite").parquet(f"{out}/product_metrics")
     base = rfm.rfm_base(clean)
     segments = rfm.rfm_segments(base, rfm.rfm_scores(base))
     if customers is not None:

@@ -64,7 +64,7 @@ def padded_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def demand_mad(spark: SparkSession, folder: str) -> DataFrame:
-    return demand.demand_mad(clean_lines(spark, folder), repaired_stock(spark, folder))
+    return demand.demand_mad(daily_demand(spark, folder), repaired_stock(spark, folder))
 
 
 def safety_stock(spark: SparkSession, folder: str, lead_time_days: int = 7, service_level_z: float = 1.65) -> DataFrame:
@@ -73,7 +73,7 @@ def safety_stock(spark: SparkSession, folder: str, lead_time_days: int = 7, serv
 
 def reorder_point(spark: SparkSession, folder: str, lead_time_days: int = 7, service_level_z: float = 1.65) -> DataFrame:
     stock = repaired_stock(spark, folder)
-    mad = demand.demand_mad(clean_lines(spark, folder), stock)
+    mad = demand.demand_mad(daily_demand(spark, folder), stock)
     return demand.reorder_point(mad, stock, lead_time_days, service_level_z)
 
 
@@ -86,7 +86,7 @@ def reorder_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return product.product_metrics(clean_lines(spark, folder), repaired_stock(spark, folder))
+    return product.product_metrics(daily_demand(spark, folder), repaired_stock(spark, folder))
 
 
 def product_metrics_filtered(
