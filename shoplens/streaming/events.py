@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens.functions.shipping import ensure_library_on_workers
+from shoplens.sources.storage import ensure_checkpoint_dir
 
 NAME_REQUIRED = "Event name is required"
 BAD_PAYLOAD = "Invalid JSON payload"
@@ -229,21 +230,55 @@ def _replay_partitions(limit: int, length_seconds: int):
     return run
 
 
+def call_bursts(calls: DataFrame, length_seconds: int) -> DataFrame:
+    """Add ``_burst``: the time of the call that opened the call's burst.
+
+    A call opens a burst when the previous call of its client is ``length`` or
+    more before it (or there is none). Calls are range-partitioned on
+    (client, time, id), so a busy client's calls spread over many tasks in
+    time order; the previous call and the open burst of the preceding task
+    are carried over through a small per-(client, task) table.
+    """
+    spark = calls.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["client_ip", "received_at", "event_id"]
+    placed = (
+        calls.repartitionByRange(parts, *keys).withColumn("_task", F.spark_partition_id()).checkpoint(eager=True)
+    )
+    in_task = Window.partitionBy("client_ip", "_task").orderBy("received_at", "event_id")
+    by_task = Window.partitionBy("client_ip").orderBy("_task")
+    secs = F.col("received_at").cast("double")
+    edges = placed.groupBy("client_ip", "_task").agg(F.max(secs).alias("_last"))
+    edges = edges.withColumn("_prev_last", F.lag("_last").over(by_task))
+    rows = placed.join(edges.select("client_ip", "_task", "_prev_last"), ["client_ip", "_task"])
+    prev = F.coalesce(F.lag(secs).over(in_task), F.col("_prev_last"))
+    rows = rows.withColumn("_open", prev.isNull() | (secs - prev >= length_seconds))
+    rows = rows.withColumn(
+        "_open_at", F.max(F.when(F.col("_open"), secs)).over(in_task.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    task_opens = rows.groupBy("client_ip", "_task").agg(F.max(F.when(F.col("_open"), secs)).alias("_opened"))
+    carried = task_opens.withColumn(
+        "_carry", F.max("_opened").over(by_task.rowsBetween(Window.unboundedPreceding, -1))
+    ).select("client_ip", "_task", "_carry")
+    return rows.join(carried, ["client_ip", "_task"]).withColumn(
+        "_burst", F.coalesce(F.col("_open_at"), F.col("_carry"))
+    ).drop("_task", "_prev_last", "_open", "_open_at", "_carry")
+
+
 def rate_window_audit(events: DataFrame, limit: int = DEFAULT_LIMIT, length_seconds: int = DEFAULT_LENGTH_SECONDS) -> DataFrame:
     """Replay the per-client limiter: which calls a window anchored at a first call would refuse.
 
     A call that comes ``length`` or more after the previous call of its client
     always opens a new window, so each client's calls split into bursts at such
-    silences, and bursts are independent. Bursts are hash-spread over tasks
-    (a busy client's bursts land on many tasks), sorted inside each task, and
-    folded in one pass per task; the sequential part runs only inside a burst.
+    silences, and bursts are independent. Bursts are found without gathering a
+    client in one task (``call_bursts``), hash-spread over tasks, sorted inside
+    each task and folded in one pass per task; the sequential part runs only
+    inside a burst.
     """
     ensure_library_on_workers(events.sparkSession)
     calls = events.select("event_id", "client_ip", "received_at").dropDuplicates(["event_id"])
-    order = Window.partitionBy("client_ip").orderBy("received_at", "event_id")
-    gap = F.col("received_at").cast("double") - F.lag(F.col("received_at").cast("double")).over(order)
-    opens = F.when(gap.isNull() | (gap >= length_seconds), 1).otherwise(0)
-    bursts = calls.withColumn("_burst", F.sum(opens).over(order))
+    bursts = call_bursts(calls, length_seconds)
     spread = bursts.repartition("client_ip", "_burst").sortWithinPartitions(
         "client_ip", "_burst", "received_at", "event_id"
     )
