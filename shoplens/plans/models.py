@@ -30,12 +30,16 @@ def _mae(spark: SparkSession, folder: str, hw: DataFrame | None = None):
     return forecast.model_mae(daily, series.with_sma(daily, SMA_WINDOW), series.with_ema(daily), hw)
 
 
-def model_mae(spark: SparkSession, folder: str) -> DataFrame:
-    return _mae(spark, folder)[0]
+def model_mae(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """MAE per model and shop; shops with fewer than 3 days go to a written side table."""
+    out = out_dir or fresh_folder(spark, "model_mae")
+    accepted, rejected = _mae(spark, folder)
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    return accepted
 
 
 def model_winner(spark: SparkSession, folder: str) -> DataFrame:
-    return forecast.model_winner(model_mae(spark, folder))
+    return forecast.model_winner(_mae(spark, folder)[0])
 
 
 def forecast_service_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

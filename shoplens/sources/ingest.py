@@ -184,6 +184,21 @@ def audit_upload_folder(spark: SparkSession, folder: str, max_bytes: int = MAX_U
     )
 
 
+def quarantine_uploads(spark: SparkSession, folder: str, quarantine: str, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
+    """Audit an upload folder and write the refused files (path, size, reason) to ``quarantine``.
+
+    The files themselves stay where they are: a refused file may be far larger
+    than any accepted one, so it is listed for the loader to skip, not copied.
+    Returns the audit of every file.
+    """
+    audit = audit_upload_folder(spark, folder, max_bytes)
+    listing = list_files(spark, folder).select("file_name", "path")
+    audit.filter(~F.col("accepted")).join(listing, "file_name").select(
+        "path", "file_name", "size_bytes", "reason"
+    ).write.mode("overwrite").parquet(quarantine)
+    return audit
+
+
 def quoted_csv(df: DataFrame) -> DataFrame:
     """Nested columns (arrays, maps, structs) turned into JSON text, ready for a quoted CSV."""
     cols = []
