@@ -67,3 +67,12 @@ def test_exact_quantiles_match_numpy(spark):
         assert np.isclose(got[g]["p99"], np.quantile(vals, 0.99))
         assert np.isclose(got[g]["t1"], np.quantile(vals, 1 / 3))
         assert got[g]["n"] == len(vals)
+
+
+def test_catalog_runs_from_the_command_line(spark, tiny_dir, capsys):
+    from shoplens.__main__ import main
+    from shoplens.catalog import REPORTS
+
+    assert len(REPORTS) == 90 and all(callable(fn) for fn in REPORTS.values())
+    assert main(["run", "shop_kpis", "--tables", tiny_dir, "--show", "2"]) == 0
+    assert "avg_order_value" in capsys.readouterr().out
