@@ -3,7 +3,7 @@
 Each shop's daily series (one value per day) is fitted in ``applyInPandas``:
 the smoothing parameters are searched on a grid, all grid points at once as
 numpy vectors, so one pass over the days scores every candidate. The grid
-contains the reference parameters (0.2, 0.1, 0.1), so the chosen fit is never
+contains the baseline parameters (0.2, 0.1, 0.1), so the chosen fit is never
 worse than that baseline.
 """
 
