@@ -1,7 +1,7 @@
 """Mapping of the marketplace and point-of-sale feeds into one USD transaction form.
 
-Rates come from the currency table through a join (broadcast when the table is
-small), so adding a currency needs no code change. Each output value is
+Rates come from the currency table through a join (Spark broadcasts it by its
+measured size), so adding a currency needs no code change. Each output value is
 computed from its own source row.
 """
 
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import round_half_even, strict_stamp_parts
-from shoplens.functions.joins import broadcast_if_small
 from shoplens.functions.ranking import exact_quantile
 
 UNIFIED_COLUMNS = [
@@ -25,7 +24,7 @@ RETAIL_CURRENCY = "GBP"
 
 
 def _priced(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    lookup = broadcast_if_small(rates.select(F.col("currency").alias("source_currency"), "usd_rate"))
+    lookup = rates.select(F.col("currency").alias("source_currency"), "usd_rate")
     joined = rows.join(lookup, "source_currency", "left")
     item = round_half_even(F.col("source_price") * F.col("usd_rate"), 2)
     return joined.withColumn("item_price_usd", item).withColumn(

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import round_half_even, strict_date, trim_space, trim_strings
-from shoplens.functions.joins import broadcast_if_small
 from shoplens.sources.tables import SALE_LINE_COLUMNS, STOCK_COLUMNS
 
 CLEAN_LINE_COLUMNS = [
@@ -91,7 +90,8 @@ def lines_in_usd(lines: DataFrame, rates: DataFrame) -> DataFrame:
     distinct_lines = lines.select(
         "line_id", "shop_id", "currency", "unit_price", "quantity", "line_total"
     ).dropDuplicates(["line_id"])
-    lookup = broadcast_if_small(rates.select("currency", "usd_rate"))
+    # The rate table is tiny; Spark broadcasts it by its measured size.
+    lookup = rates.select("currency", "usd_rate")
     unit_usd = round_half_even(F.col("unit_price") * F.col("usd_rate"), 2)
     joined = distinct_lines.join(lookup, "currency", "left").withColumn("unit_price_usd", unit_usd)
     total_usd = F.when(

@@ -100,9 +100,23 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
         raise
 
 
-def ingest_events(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
-    """Validate events, drop redelivered ids (exact, ids kept in checkpointed state), write both sides."""
-    events = with_reason(event_stream(spark, source).dropDuplicates(["event_id"]))
+def ingest_events(
+    spark: SparkSession, source: str, out: str, checkpoint: str, dedup_horizon: str | None = None
+) -> None:
+    """Validate events, drop redelivered ids, write both sides.
+
+    Without ``dedup_horizon`` every seen event id stays in checkpointed state
+    (exact for redeliveries at any distance). With a horizon such as
+    "2 days", state is kept only that long behind the newest received_at
+    (``dropDuplicatesWithinWatermark``); rows older than the watermark are
+    then dropped by the watermark itself.
+    """
+    stream = event_stream(spark, source)
+    if dedup_horizon:
+        deduped = stream.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["event_id"])
+    else:
+        deduped = stream.dropDuplicates(["event_id"])
+    events = with_reason(deduped)
     _run(events, out, checkpoint, {
         "valid": valid_rows,
         "rejected": lambda b: b.filter(F.col("reason").isNotNull()).select(*EVENT_COLUMNS, "reason"),

@@ -78,6 +78,10 @@ def test_ingest_stream_validates_dedups_and_survives_restart(spark, tmp_path):
     # A restart over the same files and checkpoint adds nothing.
     events.ingest_events(spark, src, out, f"{out}/_checkpoint")
     assert events.read_batches(spark, f"{out}/valid", events.VALID_SCHEMA).count() == 4
+    # With a bounded dedup horizon the same rows give the same valid table.
+    hout = str(tmp_path / "horizon")
+    events.ingest_events(spark, src, hout, f"{hout}/_checkpoint", dedup_horizon="1 hour")
+    assert sorted(r["event_id"] for r in events.read_batches(spark, f"{hout}/valid", events.VALID_SCHEMA).collect()) == [1, 4, 7, 8]
     cout = str(tmp_path / "counters")
     events.count_signups(spark, src, cout, f"{cout}/_checkpoint")
     events.count_signups(spark, src, cout, f"{cout}/_checkpoint")
