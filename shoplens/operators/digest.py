@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import round_half_even
+
 AT_RISK_DAYS = 30
 SUBJECT_PREFIX = "Your store this week — $"
 
@@ -75,7 +77,10 @@ def weekly_digest(clean: DataFrame, shops: DataFrame, alert_counts: DataFrame) -
     with_prior = weeks.join(prior, ["shop_id", "week_start"], "left").withColumn(
         "_prior", F.coalesce("_prior", F.lit(0.0))
     )
-    change = F.when(F.col("_prior") != 0, F.rint((F.col("total_revenue") - F.col("_prior")) / F.col("_prior") * 1000) / 10)
+    change = F.when(
+        F.col("_prior") != 0,
+        round_half_even((F.col("total_revenue") - F.col("_prior")) / F.col("_prior") * 100, 1),
+    )
     risk = at_risk_by_week_end(clean, weeks.select("shop_id", "week_end"))
     names = shops.select("shop_id", "store_name")
     joined = (

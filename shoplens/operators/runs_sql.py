@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shoplens.operators.sales_sql import CLEAN_LINES_CTE
+from shoplens.operators.sales_sql import CLEAN_LINES_CTE, round_sql
 from shoplens.operators.stock_sql import HEALTH_CTE
 
 WEEKLY_DIGEST_SQL = f"""WITH {CLEAN_LINES_CTE}, {HEALTH_CTE},
@@ -28,7 +28,7 @@ alerts AS (
   WHERE health_status IN ('CRISIS', 'CRITICAL', 'LOW') GROUP BY shop_id
 )
 SELECT w.shop_id, s.store_name, w.week_start, w.week_end, w.total_revenue,
-  CASE WHEN w.prior <> 0 THEN round_even((w.total_revenue - w.prior) / w.prior * 1000, 0) / 10 END
+  CASE WHEN w.prior <> 0 THEN {round_sql("(w.total_revenue - w.prior) / w.prior * 100", 1)} END
     AS revenue_change_pct,
   w.total_orders, COALESCE(r.at_risk_customers, 0) AS at_risk_customers,
   COALESCE(a.alert_count, 0) AS alert_count,
