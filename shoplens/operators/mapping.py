@@ -1,7 +1,8 @@
 """Mapping of the marketplace and point-of-sale feeds into one USD transaction form.
 
-Rates come from the currency table through a join (Spark broadcasts it by its
-measured size), so adding a currency needs no code change. Each output value is
+Each feed has one settlement currency; its rate is read from the currency
+table as a scalar subquery, so a rate change needs no code change and the
+feed rows are never joined. Each output value is
 computed from its own source row.
 """
 
@@ -23,11 +24,15 @@ MARKET_CURRENCY = "BRL"
 RETAIL_CURRENCY = "GBP"
 
 
-def _priced(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    lookup = rates.select(F.col("currency").alias("source_currency"), "usd_rate")
-    joined = rows.join(lookup, "source_currency", "left")
-    item = round_half_even(F.col("source_price") * F.col("usd_rate"), 2)
-    return joined.withColumn("item_price_usd", item).withColumn(
+def usd_rate_of(rates: DataFrame, currency: str):
+    """The rate of one currency as a scalar subquery: computed once, and an error if
+    the rate table ever holds the currency twice; null when it is missing."""
+    return rates.filter(F.col("currency") == F.lit(currency)).select("usd_rate").scalar()
+
+
+def _priced(rows: DataFrame, rates: DataFrame, currency: str) -> DataFrame:
+    item = round_half_even(F.col("source_price") * usd_rate_of(rates, currency), 2)
+    return rows.withColumn("item_price_usd", item).withColumn(
         "line_total_usd", round_half_even(F.col("item_price_usd") * F.col("quantity"), 2)
     ).select(*UNIFIED_COLUMNS)
 
@@ -43,7 +48,7 @@ def map_marketplace(feed: DataFrame, rates: DataFrame) -> DataFrame:
         clock.alias("transaction_time"), F.col("product_category_name").alias("category"),
         F.lit("Brazil").alias("country"),
     )
-    return _priced(rows, rates)
+    return _priced(rows, rates, MARKET_CURRENCY)
 
 
 def map_retail(feed: DataFrame, rates: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ def map_retail(feed: DataFrame, rates: DataFrame) -> DataFrame:
         day.alias("transaction_date"), clock.alias("transaction_time"),
         F.col("description").alias("category"), "country",
     )
-    return _priced(rows, rates)
+    return _priced(rows, rates, RETAIL_CURRENCY)
 
 
 def unify_feeds(market: DataFrame, retail: DataFrame, rates: DataFrame) -> DataFrame:
