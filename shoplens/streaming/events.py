@@ -55,7 +55,12 @@ def with_reason(events: DataFrame) -> DataFrame:
     """Add ``reason``: why an event is rejected, or null for a valid one."""
     name = F.col("event")
     props = F.col("properties")
-    is_object = F.from_json(props, "map<string,string>").isNotNull()
+    trimmed = F.trim(props)
+    # Parses as a JSON object, with nothing after the closing brace.
+    is_object = (
+        F.from_json(props, "map<string,string>").isNotNull()
+        & trimmed.startswith("{") & trimmed.endswith("}")
+    )
     reason = F.when(name.isNull() | (name == ""), NAME_REQUIRED).when(props.isNotNull() & ~is_object, BAD_PAYLOAD)
     return events.withColumn("reason", reason)
 
