@@ -147,18 +147,17 @@ def count_signups(spark: SparkSession, source: str, out: str, checkpoint: str) -
 
 def latest_counters(spark: SparkSession, folder: str) -> DataFrame:
     """The counters row of the last batch; zeros when no batch was written."""
-    rows = read_batches(spark, f"{folder}/counters", "business_clients long, clients long")
-    batches = spark.read.parquet(f"{folder}/counters") if rows.columns and _exists(spark, f"{folder}/counters") else None
-    if batches is None:
-        last = rows
-    else:
-        top = batches.agg(F.max("batch_id").alias("_b"))
-        last = batches.join(top, F.col("batch_id") == F.col("_b")).drop("_b", "batch_id")
     zero = spark.createDataFrame([(0, 0)], "business_clients long, clients long")
-    merged = last.unionByName(zero).agg(
-        F.max("business_clients").alias("business_clients"), F.max("clients").alias("clients")
-    )
-    return merged.withColumn("total_clients", F.col("business_clients") + F.col("clients"))
+    path = f"{folder}/counters"
+    if _exists(spark, path):
+        batches = spark.read.parquet(path)
+        last = batches.join(batches.agg(F.max("batch_id").alias("batch_id")), "batch_id")
+        current = last.select("business_clients", "clients").unionByName(zero).agg(
+            F.max("business_clients").alias("business_clients"), F.max("clients").alias("clients")
+        )
+    else:
+        current = zero
+    return current.withColumn("total_clients", F.col("business_clients") + F.col("clients"))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
