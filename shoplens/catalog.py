@@ -52,6 +52,7 @@ REPORTS = {
     # events
     "event_ingest_stream": events.event_ingest_stream, "event_counters_stream": events.event_counters_stream,
     "calls_per_window": events.calls_per_window, "rate_window_audit": events.rate_window_audit,
+    "rate_window_stream": events.rate_window_stream,
     # jobs
     "weekly_digest": runs.weekly_digest, "dashboard_refresh": runs.dashboard_refresh,
     "replenishment_run": runs.replenishment_run,

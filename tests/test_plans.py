@@ -10,7 +10,7 @@ from shoplens.catalog import REPORTS
 JOBS = {
     "health_run", "forecast_service_run", "feature_run", "text_audit_run", "clean_stock_run", "unify_feeds",
     "sale_upload_ingest", "shop_profile_check", "quoted_csv_export", "event_ingest_stream",
-    "event_counters_stream", "calls_per_window", "weekly_digest", "dashboard_refresh", "replenishment_run",
+    "event_counters_stream", "calls_per_window", "rate_window_stream", "weekly_digest", "dashboard_refresh", "replenishment_run",
     "model_mae",
 }
 
