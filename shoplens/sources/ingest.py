@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.columns import round_half_even, strict_date, trim_space, trim_strings
+from shoplens.sources.storage import ensure_checkpoint_dir
 from shoplens.sources.tables import SALE_LINE_COLUMNS
 
 # Stored amounts are numeric(10, 2): at most 8 digits before the decimal point.
@@ -184,6 +185,48 @@ def audit_upload_folder(spark: SparkSession, folder: str, max_bytes: int = MAX_U
     )
 
 
+# Declared types of an uploaded sale-line CSV (header line, columns by name).
+SALE_LINE_CSV_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()), T.StructField("shop_id", T.LongType()),
+    T.StructField("transaction_id", T.StringType()), T.StructField("customer_id", T.StringType()),
+    T.StructField("transaction_date", T.StringType()), T.StructField("transaction_time", T.StringType()),
+    T.StructField("product_id", T.LongType()), T.StructField("sku", T.StringType()),
+    T.StructField("product_name", T.StringType()), T.StructField("category", T.StringType()),
+    T.StructField("quantity", T.IntegerType()), T.StructField("unit_price", T.DoubleType()),
+    T.StructField("discount", T.DoubleType()), T.StructField("line_total", T.DoubleType()),
+    T.StructField("currency", T.StringType()), T.StructField("store_type", T.StringType()),
+    T.StructField("payment_method", T.StringType()), T.StructField("store_id", T.StringType()),
+    T.StructField("uploaded_at", T.TimestampType()),
+])
+CORRUPT = "_corrupt_record"
+
+
+def read_uploaded_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(rows, unreadable): the sale lines of the CSV files in ``folder`` with declared types.
+
+    Rows whose fields do not parse as their declared types are not dropped
+    silently: they come back in ``unreadable`` with the file and the raw text.
+    """
+    ensure_checkpoint_dir(spark)
+    schema = T.StructType(SALE_LINE_CSV_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
+    # The parse is saved once (Spark cannot query the corrupt-record column of raw
+    # files on its own); rows and unreadable lines both read the saved parse.
+    raw = (
+        spark.read.schema(schema)
+        .option("header", True).option("multiLine", True).option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT).option("pathGlobFilter", "*.[cC][sS][vV]")
+        .csv(folder)
+        .withColumn("_file", F.col("_metadata.file_path"))
+        .checkpoint(eager=True)
+    )
+    bad = F.col(CORRUPT).isNotNull()
+    rows = raw.filter(~bad).select(*[f.name for f in SALE_LINE_CSV_SCHEMA.fields])
+    unreadable = raw.filter(bad).select(
+        F.col("_file").alias("file"), "line_id", F.col(CORRUPT).alias("raw_line")
+    )
+    return rows, unreadable
+
+
 def quarantine_uploads(spark: SparkSession, folder: str, quarantine: str, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
     """Audit an upload folder and write the refused files (path, size, reason) to ``quarantine``.
 

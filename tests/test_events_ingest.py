@@ -160,3 +160,20 @@ def test_upload_folder_audit(spark, tmp_path):
     big = ingest.audit_upload_folder(spark, str(folder), max_bytes=5).filter("file_name = 'a.csv'").collect()[0]
     assert big["reason"] == "File exceeds size limit"
     assert os.path.exists(folder / "a.csv")
+
+
+def test_uploaded_csv_round_trip_and_unreadable_rows(spark, tiny_dir, tmp_path):
+    lines = spark.read.parquet(f"{tiny_dir}/shop_lines.parquet")
+    folder = str(tmp_path / "csv")
+    lines.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False).csv(folder)
+    rows, unreadable = ingest.read_uploaded_lines(spark, folder)
+    assert unreadable.count() == 0
+    assert rows.exceptAll(lines).count() == 0 and lines.exceptAll(rows).count() == 0
+    # Made-up broken upload: a quantity that is not a number.
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    header = ",".join(f.name for f in ingest.SALE_LINE_CSV_SCHEMA.fields)
+    (bad / "x.csv").write_text(header + "\n1,1,t,c,2024-01-01,10:00,5,s,n,cat,lots,1.0,0,1.0,USD,,,st,2024-01-02 00:00:00\n")
+    rows, unreadable = ingest.read_uploaded_lines(spark, str(bad))
+    assert rows.count() == 0 and unreadable.count() == 1
