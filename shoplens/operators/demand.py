@@ -41,9 +41,11 @@ def daily_demand(clean: DataFrame) -> DataFrame:
     )
 
 
-def padded_demand(clean: DataFrame, stock_rows: DataFrame) -> DataFrame:
-    """Daily units per stock item over its shop's whole calendar, 0 on silent days."""
-    daily = daily_demand(clean)
+def padded_demand(daily: DataFrame, stock_rows: DataFrame) -> DataFrame:
+    """Daily units per stock item over its shop's whole calendar, 0 on silent days.
+
+    ``daily`` are the rows of ``daily_demand``.
+    """
     days = shop_calendar(daily).select(
         "shop_id", F.explode(F.sequence("first_day", "last_day")).alias("day")
     )

@@ -83,7 +83,7 @@ def replenishment_run(spark: SparkSession, folder: str, out_dir: str | None = No
     clean.write.mode("overwrite").parquet(f"{out}/clean_lines")
     clean = spark.read.parquet(f"{out}/clean_lines")
     repaired = repair.repair_stock(repair.current_stock(stock))
-    daily = demand.daily_demand(clean)
+    daily = demand.daily_demand(clean).checkpoint(eager=True)
     demand.reorder_point(demand.demand_mad(daily, repaired), repaired).write.mode("overwrite").parquet(
         f"{out}/inventory_metrics"
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import demand, product, repair
 from shoplens.sources import tables
+from shoplens.sources.storage import ensure_checkpoint_dir
 
 # Dashboard defaults: the large tenant over the whole stored period.
 DEFAULT_SHOP = 1
@@ -59,12 +60,22 @@ def daily_demand(spark: SparkSession, folder: str) -> DataFrame:
     return demand.daily_demand(clean_lines(spark, folder))
 
 
+def shared_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily demand saved once to the shared folder.
+
+    Reports that read the daily rows in several branches (calendar, statistics,
+    sales) read this copy, so the sale lines are scanned and shuffled once.
+    """
+    ensure_checkpoint_dir(spark)
+    return daily_demand(spark, folder).checkpoint(eager=True)
+
+
 def padded_demand(spark: SparkSession, folder: str) -> DataFrame:
-    return demand.padded_demand(clean_lines(spark, folder), current_stock(spark, folder))
+    return demand.padded_demand(shared_daily(spark, folder), current_stock(spark, folder))
 
 
 def demand_mad(spark: SparkSession, folder: str) -> DataFrame:
-    return demand.demand_mad(daily_demand(spark, folder), repaired_stock(spark, folder))
+    return demand.demand_mad(shared_daily(spark, folder), repaired_stock(spark, folder))
 
 
 def safety_stock(spark: SparkSession, folder: str, lead_time_days: int = 7, service_level_z: float = 1.65) -> DataFrame:
@@ -73,7 +84,7 @@ def safety_stock(spark: SparkSession, folder: str, lead_time_days: int = 7, serv
 
 def reorder_point(spark: SparkSession, folder: str, lead_time_days: int = 7, service_level_z: float = 1.65) -> DataFrame:
     stock = repaired_stock(spark, folder)
-    mad = demand.demand_mad(daily_demand(spark, folder), stock)
+    mad = demand.demand_mad(shared_daily(spark, folder), stock)
     return demand.reorder_point(mad, stock, lead_time_days, service_level_z)
 
 
@@ -86,7 +97,7 @@ def reorder_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return product.product_metrics(daily_demand(spark, folder), repaired_stock(spark, folder))
+    return product.product_metrics(shared_daily(spark, folder), repaired_stock(spark, folder))
 
 
 def product_metrics_filtered(
