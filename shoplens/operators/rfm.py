@@ -59,8 +59,16 @@ def segment_of(score: Column) -> Column:
     return out.otherwise(SEGMENT_ELSE)
 
 
+SCORE_COLUMNS = ["shop_id", "customer_id", "r_score", "f_score", "m_score", "rfm_score"]
+
+
 def rfm_scores(base: DataFrame) -> DataFrame:
     """Scores 1-3 by rank thirds; recency reversed; a one-customer shop scores 2."""
+    return rfm_scored(base).select(*SCORE_COLUMNS)
+
+
+def rfm_scored(base: DataFrame) -> DataFrame:
+    """The base measures with the three scores and their sum (no join back to the base)."""
     ranked = _ranked(base)
     n = F.col("_n")
     single = n == 1
@@ -68,8 +76,8 @@ def rfm_scores(base: DataFrame) -> DataFrame:
     f = F.when(single, 2).otherwise(third_of(F.col("_k_f"), n))
     m = F.when(single, 2).otherwise(third_of(F.col("_k_m"), n))
     scored = ranked.select(
-        "shop_id", "customer_id", r.cast("int").alias("r_score"), f.cast("int").alias("f_score"),
-        m.cast("int").alias("m_score"),
+        "shop_id", "customer_id", "last_purchase", "frequency", "monetary", "recency_days",
+        r.cast("int").alias("r_score"), f.cast("int").alias("f_score"), m.cast("int").alias("m_score"),
     )
     return scored.withColumn("rfm_score", (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int"))
 
@@ -101,19 +109,18 @@ def rfm_recency_by_value(base: DataFrame) -> DataFrame:
     )
 
 
-def rfm_segments(base: DataFrame, scores: DataFrame) -> DataFrame:
-    """Every scored customer with the segment label and the measures behind it."""
-    joined = scores.join(base, ["shop_id", "customer_id"])
-    return joined.select(
+def rfm_segments(scored: DataFrame) -> DataFrame:
+    """Every scored customer (rows of ``rfm_scored``) with the segment label and the measures behind it."""
+    return scored.select(
         "shop_id", "customer_id", "last_purchase", "recency_days", "frequency",
         round_half_even("monetary", 2).alias("monetary"),
         "r_score", "f_score", "m_score", "rfm_score", segment_of(F.col("rfm_score")).alias("segment"),
     )
 
 
-def rfm_segment_summary(base: DataFrame, scores: DataFrame) -> DataFrame:
+def rfm_segment_summary(scored: DataFrame) -> DataFrame:
     """Customers, revenue (unrounded spend) and average spend per shop and segment."""
-    joined = scores.join(base, ["shop_id", "customer_id"]).withColumn("segment", segment_of(F.col("rfm_score")))
+    joined = scored.withColumn("segment", segment_of(F.col("rfm_score")))
     return joined.groupBy("shop_id", "segment").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("revenue")
     ).withColumn("avg_spend", F.col("revenue") / F.col("customers"))

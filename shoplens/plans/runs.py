@@ -89,7 +89,7 @@ def replenishment_run(spark: SparkSession, folder: str, out_dir: str | None = No
     )
     product.product_metrics(daily, repaired).write.mode("overwrite").parquet(f"{out}/product_metrics")
     base = rfm.rfm_base(clean)
-    segments = rfm.rfm_segments(base, rfm.rfm_scores(base))
+    segments = rfm.rfm_segments(rfm.rfm_scored(base))
     if customers is not None:
         known = customers.select("shop_id", "customer_id").distinct().withColumn("known_customer", F.lit(True))
         segments = segments.join(known, ["shop_id", "customer_id"], "left").withColumn(
