@@ -27,13 +27,20 @@ def _by_day() -> Window:
 
 
 def daily_revenue(clean: DataFrame) -> DataFrame:
-    """Revenue per shop and day from the first to the last sale day, 0 on silent days."""
+    """Revenue per shop and day from the first to the last sale day, 0 on silent days.
+
+    One aggregate per (shop, day), then one row per shop holding its sale days
+    as a day -> revenue map (bounded by the calendar), looked up for every day
+    of the shop's range: the sale lines are read once and no join is needed.
+    """
     sold = clean.groupBy("shop_id", F.col("sale_date").alias("day")).agg(F.sum("line_total").alias("revenue"))
-    days = sold.groupBy("shop_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day")).select(
-        "shop_id", F.explode(F.sequence("first_day", "last_day")).alias("day")
+    per_shop = sold.groupBy("shop_id").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.map_from_entries(F.collect_list(F.struct("day", "revenue"))).alias("by_day"),
     )
-    return days.join(sold, ["shop_id", "day"], "left").select(
-        "shop_id", "day", F.coalesce("revenue", F.lit(0.0)).alias("revenue")
+    days = per_shop.select("shop_id", "by_day", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    return days.select(
+        "shop_id", "day", F.coalesce(F.try_element_at("by_day", F.col("day")), F.lit(0.0)).alias("revenue")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import diagnostics, forecast, series
-from shoplens.plans.series import daily_revenue, feature_matrix
+from shoplens.plans.series import daily_revenue, feature_matrix, shared_daily_revenue
 from shoplens.sources.storage import fresh_folder
 
 SMA_WINDOW = 7
@@ -24,8 +24,8 @@ def holt_winters(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.holt_winters(daily_revenue(spark, folder))
 
 
-def _mae(spark: SparkSession, folder: str, hw: DataFrame | None = None):
-    daily = daily_revenue(spark, folder)
+def _mae(spark: SparkSession, folder: str, hw: DataFrame | None = None, daily: DataFrame | None = None):
+    daily = shared_daily_revenue(spark, folder) if daily is None else daily
     hw = forecast.holt_winters(daily) if hw is None else hw
     return forecast.model_mae(daily, series.with_sma(daily, SMA_WINDOW), series.with_ema(daily), hw)
 
@@ -51,10 +51,10 @@ def forecast_service_run(spark: SparkSession, folder: str, out_dir: str | None =
     value, and for the 14 days ahead the forecast.
     """
     out = out_dir or fresh_folder(spark, "forecast_service_run")
-    daily = daily_revenue(spark, folder)
+    daily = shared_daily_revenue(spark, folder)
     forecast.holt_winters(daily).write.mode("overwrite").parquet(f"{out}/holt_winters")
     hw = spark.read.parquet(f"{out}/holt_winters")
-    accepted, rejected = _mae(spark, folder, hw)
+    accepted, rejected = _mae(spark, folder, hw, daily)
     accepted.write.mode("overwrite").parquet(f"{out}/model_mae")
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")
     mae = spark.read.parquet(f"{out}/model_mae")

@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import series
 from shoplens.plans.sales import clean_lines
+from shoplens.sources.storage import ensure_checkpoint_dir
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return series.daily_revenue(clean_lines(spark, folder))
 
 
+def shared_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily series saved once, for reports that read it in several branches."""
+    ensure_checkpoint_dir(spark)
+    return daily_revenue(spark, folder).checkpoint(eager=True)
+
+
 def ema(spark: SparkSession, folder: str) -> DataFrame:
     return series.with_ema(daily_revenue(spark, folder))
 
@@ -48,8 +55,14 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return series.feature_matrix(daily_revenue(spark, folder))
 
 
+def shared_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature matrix saved once, for reports that read it in several branches."""
+    ensure_checkpoint_dir(spark)
+    return feature_matrix(spark, folder).checkpoint(eager=True)
+
+
 def lag_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    return series.lag_correlation(feature_matrix(spark, folder))
+    return series.lag_correlation(shared_feature_matrix(spark, folder))
 
 
 def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
