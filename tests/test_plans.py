@@ -38,3 +38,16 @@ def test_scans_read_only_the_needed_columns(spark, tiny_dir):
     plan = _plan(REPORTS["shop_kpis"](spark, tiny_dir))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "product_name" not in scan and "payment_method" not in scan
+
+
+def test_dashboard_shop_filter_passes_the_dedup_window_into_the_scan(spark, tiny_dir):
+    plan = _plan(REPORTS["filtered_sales"](spark, tiny_dir))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "transaction_id" in line][0]
+    assert "EqualTo(shop_id,1)" in scan and "GreaterThan(quantity,0)" in scan
+
+
+def test_multi_branch_reports_read_the_sale_lines_once(spark, tiny_dir):
+    for name in ["reorder_point", "product_metrics", "basket_kpis", "rfm_segments", "model_winner", "item_support"]:
+        plan = _plan(REPORTS[name](spark, tiny_dir))
+        scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "transaction_id" in line]
+        assert len(scans) <= 1, name
