@@ -98,3 +98,15 @@ def test_rfm_scores_groups_differ_by_at_most_one(spark):
     assert sizes[-1] - sizes[0] <= 1
     solo = scores.filter("shop_id = 2").collect()[0]
     assert (solo["r_score"], solo["f_score"], solo["m_score"]) == (2, 2, 2)
+
+
+def test_health_search_matching(spark):
+    # Made-up stock rows: mixed case, a null name.
+    rows = [(1, 1, "Maple LOAF", 3, None), (1, 2, None, 30, None), (1, 3, "Tea", 0, None), (2, 4, "loaf", 3, None)]
+    df = spark.createDataFrame([(s, p, n, x, r, dt.datetime(2024, 1, 1)) for s, p, n, x, r in rows],
+                               "shop_id long, product_id long, product_name string, current_stock int, "
+                               "reorder_level int, updated_at timestamp")
+    scored = health.health_vector(df)
+    assert [r["product_id"] for r in health.health_search(scored, 1, "loaf").collect()] == [1]
+    assert sorted(r["product_id"] for r in health.health_search(scored, 1, "").collect()) == [1, 2, 3]
+    assert [r["product_id"] for r in health.health_search(scored, 1, "", "CRISIS").collect()] == [3]
