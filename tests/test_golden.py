@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import basket, demand, product, rfm, series
@@ -74,3 +75,20 @@ def test_rank_third_group_sizes(spark):
         counts = {r["b"]: r["count"] for r in df.groupBy("b").count().collect()}
         sizes[n] = tuple(counts.get(b, 0) for b in (1, 2, 3))
     assert sizes == {4: (1, 1, 2), 5: (2, 1, 2), 6: (2, 2, 2), 7: (2, 2, 3)}
+
+
+def test_ema_projection_closed_form_equals_the_recursion(spark):
+    values = [120.0, 0.0, 75.5, 300.25, 10.0, 0.0, 0.0, 42.0, 99.9, 150.0, 3.0]
+    daily = spark.createDataFrame([(1, dt.date(2024, 3, i + 1), v) for i, v in enumerate(values)],
+                                  "shop_id long, day date, revenue double")
+    ema = series.with_ema(daily, (14,))
+    got = [r["ema_forecast"] for r in series.ema_forecast(ema, 14).orderBy("day_ahead").collect()]
+    alpha = 2 / 15
+    e = values[0]
+    for v in values[1:]:
+        e = alpha * v + (1 - alpha) * e
+    carry, expected = e, []
+    for _ in range(14):
+        carry = alpha * values[-1] + (1 - alpha) * carry
+        expected.append(round(carry, 2))
+    assert got == pytest.approx(expected, abs=0.0051)
