@@ -144,3 +144,14 @@ def test_feature_run_writes_all_parts(spark, small_dir, tmp_path):
     answer = models.forecast_service_run(spark, small_dir, out_dir=str(tmp_path / "forecast"))
     assert answer.filter(F.col("kind") == "forecast").count() > 0
     assert spark.read.parquet(str(tmp_path / "forecast" / "model_winner")).count() > 0
+
+
+@pytest.mark.parametrize("name", [
+    "adf_test", "vif", "holt_winters", "model_mae", "model_winner", "forecast_service_run", "basket_fpgrowth",
+    "approx_stock_p99", "approx_category_median", "rate_window_audit", "rate_window_stream", "quoted_csv_export",
+])
+def test_reports_without_sql_run_on_the_odd_tables(spark, odd_dir, name):
+    from shoplens.catalog import REPORTS
+
+    result = REPORTS[name](spark, odd_dir)
+    assert result.count() >= 0 and len(result.columns) > 0
