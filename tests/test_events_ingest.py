@@ -6,7 +6,6 @@ import datetime as dt
 import os
 import random
 
-from pyspark.sql import functions as F
 
 from shoplens.sources import ingest
 from shoplens.streaming import events
