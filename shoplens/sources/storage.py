@@ -24,8 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; set from the warehouse folder when unset."""
     folder = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        # The setting itself is fixed at start-up; the context's folder can still be set.
         folder = spark.conf.get(WAREHOUSE_KEY).rstrip("/") + "/shoplens-checkpoints"
-        spark.conf.set(CHECKPOINT_KEY, folder)
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

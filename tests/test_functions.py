@@ -76,3 +76,28 @@ def test_catalog_runs_from_the_command_line(spark, tiny_dir, capsys):
     assert len(REPORTS) == 91 and all(callable(fn) for fn in REPORTS.values())
     assert main(["run", "shop_kpis", "--tables", tiny_dir, "--show", "2"]) == 0
     assert "avg_order_value" in capsys.readouterr().out
+
+
+def test_shared_folder_falls_back_to_the_warehouse(spark, monkeypatch):
+    from shoplens.sources import storage
+
+    class NoSetting:
+        def get(self, key, default=None):
+            return default if key == storage.CHECKPOINT_KEY else spark.conf.get(key)
+
+    class Context:
+        folder = None
+
+        def getCheckpointDir(self):
+            return self.folder
+
+        def setCheckpointDir(self, folder):
+            self.folder = folder
+
+    class Session:
+        conf = NoSetting()
+        sparkContext = Context()
+
+    fake = Session()
+    folder = storage.shared_folder(fake)
+    assert folder.endswith("/shoplens-checkpoints") and fake.sparkContext.folder == folder
