@@ -52,16 +52,28 @@ def hw_run(y: np.ndarray, m: int, a, b, g, level0: float, trend0: float, season0
     return fitted, level, trend, season
 
 
-def fit_holt_winters(y: np.ndarray, m: int):
-    """Grid search of (alpha, beta, gamma) by the sum of squared one-step errors."""
-    level0, trend0, season0 = start_values(y, m)
-    aa, bb, gg = np.meshgrid(GRID, GRID, GRID, indexing="ij")
+def _best_on_grid(y, m, axes, level0, trend0, season0):
+    aa, bb, gg = np.meshgrid(*axes, indexing="ij")
     a, b, g = aa.ravel(), bb.ravel(), gg.ravel()
     fitted, _, _, _ = hw_run(y, m, a, b, g, level0, trend0, season0)
     sse = np.sum((fitted - y.reshape(-1, 1)) ** 2, axis=0)
     sse = np.where(np.isfinite(sse), sse, np.inf)
     best = int(np.argmin(sse))
-    return (float(a[best]), float(b[best]), float(g[best])), level0, trend0, season0
+    return (float(a[best]), float(b[best]), float(g[best])), float(sse[best])
+
+
+def fit_holt_winters(y: np.ndarray, m: int):
+    """Search (alpha, beta, gamma) by the sum of squared one-step errors.
+
+    A 0.05 grid over [0, 1]^3 (which holds the baseline 0.2, 0.1, 0.1), then a
+    0.01 grid around its best point; the second step only keeps a better fit.
+    """
+    level0, trend0, season0 = start_values(y, m)
+    coarse, coarse_sse = _best_on_grid(y, m, (GRID, GRID, GRID), level0, trend0, season0)
+    local = [np.round(np.clip(np.arange(c - 0.05, c + 0.0501, 0.01), 0.0, 1.0), 2) for c in coarse]
+    fine, fine_sse = _best_on_grid(y, m, [np.unique(axis) for axis in local], level0, trend0, season0)
+    best = fine if fine_sse < coarse_sse else coarse
+    return best, level0, trend0, season0
 
 
 def _hw_shop(pdf: pd.DataFrame) -> pd.DataFrame:
