@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import is_blank, round_half_even, trunc_int
+from shoplens.functions.columns import is_blank, round_half_even, safe_div, trunc_int
 
 TOKEN_PATTERN = "[a-z0-9]+"
 STOP_WORD_LIMIT = 100_000
@@ -116,64 +116,74 @@ def audited(requests: DataFrame, words: list[str]) -> DataFrame:
 
 
 def keyword_results(audit: DataFrame) -> DataFrame:
-    """One row per keyword of every request without request-level error.
+    """One row per keyword of every request, plus one row for a request without any.
 
-    Each step is its own projection, so the phrase is tokenised once and the
-    positions are searched once per keyword.
+    Each row carries its request's error, character and token counts, so every
+    audit output can be derived from this compact table; the token arrays are
+    dropped once the positions are found. Each step is its own projection, so
+    a phrase is tokenised once and searched once.
     """
-    rows = audit.filter(F.col("error").isNull()).select(
-        "request_id", "_searched", F.posexplode("keywords").alias("keyword_index", "keyword")
+    rows = audit.select(
+        "request_id", "shop_id", "error", "_searched",
+        F.length("body_text").cast("int").alias("char_count"),
+        F.size("_searched").cast("int").alias("token_count"),
+        F.posexplode_outer(F.when(F.col("error").isNull(), F.col("keywords"))).alias("keyword_index", "keyword"),
     )
     rows = rows.withColumn("phrase", tokens_of(F.col("keyword"))).withColumn("blank", is_blank("keyword"))
     rows = rows.withColumn("positions", match_positions(F.col("_searched"), F.col("phrase")))
     count = F.size("positions")
     searched = F.size("_searched")
     rows = rows.select(
-        "request_id", F.col("keyword_index").cast("int").alias("keyword_index"), "keyword", "blank",
+        "request_id", "shop_id", "error", "char_count", "token_count",
+        F.col("keyword_index").cast("int").alias("keyword_index"), "keyword",
+        (F.col("keyword").isNotNull() & F.col("blank")).alias("blank"),
         (F.size("phrase") == 0).alias("empty_phrase"),
         F.array_join("phrase", " ").alias("normalized_phrase"),
         F.size("phrase").cast("int").alias("n_gram_size"),
         count.cast("int").alias("match_count"), "positions",
         searched.cast("int").alias("tokens_searched"),
-        round_half_even(count.cast("double") / searched * 100, 4).alias("density_pct"),
+        round_half_even(safe_div(count, searched) * 100, 4).alias("density_pct"),
     )
     score, zone, severity = density_score(F.col("density_pct"))
     return rows.withColumns({"score": score, "zone": zone, "severity": severity})
 
 
-def _scored_keywords(audit: DataFrame) -> DataFrame:
-    return keyword_results(audit).filter(~F.col("blank") & ~F.col("empty_phrase"))
+def _keywords_of(results: DataFrame) -> DataFrame:
+    return results.filter(F.col("error").isNull() & F.col("keyword").isNotNull())
 
 
-def phrase_matches(audit: DataFrame) -> DataFrame:
-    return _scored_keywords(audit).select(
+def _scored_keywords(results: DataFrame) -> DataFrame:
+    return _keywords_of(results).filter(~F.col("blank") & ~F.col("empty_phrase"))
+
+
+def phrase_matches(audit: DataFrame, results: DataFrame | None = None) -> DataFrame:
+    results = keyword_results(audit) if results is None else results
+    return _scored_keywords(results).select(
         "request_id", "keyword_index", "keyword", "normalized_phrase", "n_gram_size", "match_count",
         "positions", "tokens_searched",
     )
 
 
-def keyword_density(audit: DataFrame) -> DataFrame:
+def keyword_density(audit: DataFrame, results: DataFrame | None = None) -> DataFrame:
+    results = keyword_results(audit) if results is None else results
     explain = F.format_string(
         "%d matches of '%s' in %d words: density %.4f%% is %s", F.col("match_count"),
         F.col("normalized_phrase"), F.col("tokens_searched"), F.col("density_pct"), F.col("zone"),
     )
-    return _scored_keywords(audit).select(
+    return _scored_keywords(results).select(
         "request_id", "keyword_index", "keyword", "match_count", "density_pct", "score", "zone", "severity",
         explain.alias("explanation"),
     )
 
 
-def keyword_errors(audit: DataFrame) -> DataFrame:
-    request_level = audit.filter(F.col("error").isNotNull()).select(
+def keyword_errors(audit: DataFrame, results: DataFrame | None = None) -> DataFrame:
+    results = keyword_results(audit) if results is None else results
+    request_level = results.filter(F.col("error").isNotNull()).select(
         "request_id", F.lit(None).cast("int").alias("keyword_index"), F.lit(None).cast("string").alias("keyword"),
         "error",
     )
-    rows = audit.filter(F.col("error").isNull()).select(
-        "request_id", F.posexplode("keywords").alias("keyword_index", "keyword")
-    )
-    keyword_level = rows.filter(~is_blank("keyword") & (F.size(tokens_of(F.col("keyword"))) == 0)).select(
-        "request_id", F.col("keyword_index").cast("int").alias("keyword_index"), "keyword",
-        F.lit(EMPTY_PHRASE).alias("error"),
+    keyword_level = _keywords_of(results).filter(~F.col("blank") & F.col("empty_phrase")).select(
+        "request_id", "keyword_index", "keyword", F.lit(EMPTY_PHRASE).alias("error")
     )
     return request_level.unionByName(keyword_level)
 
@@ -181,25 +191,24 @@ def keyword_errors(audit: DataFrame) -> DataFrame:
 def page_report(audit: DataFrame, results: DataFrame | None = None) -> DataFrame:
     """One row per request: characters, tokens, keywords and the page health score.
 
-    The per-keyword rows are small (no text), so grouping them by request is a
-    light shuffle.
+    Grouped from the compact per-keyword rows (no text), a light shuffle.
     """
     results = keyword_results(audit) if results is None else results
-    per_request = results.filter(~F.col("blank")).groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("_kw_count"),
-        F.avg(F.when(~F.col("empty_phrase"), F.col("score"))).alias("_mean"),
+    counted = F.col("keyword").isNotNull() & ~F.col("blank")
+    per_request = results.groupBy("request_id", "shop_id", "char_count", "token_count", "error").agg(
+        F.count(F.when(counted, 1)).alias("_kw_count"),
+        F.avg(F.when(counted & ~F.col("empty_phrase"), F.col("score"))).alias("_mean"),
     )
-    joined = audit.join(per_request, "request_id", "left")
     page = round_half_even(F.coalesce(F.col("_mean"), F.lit(0.0)), 1)
     band = None
     for edge, name in PAGE_BANDS:
         band = F.when(page >= edge, name) if band is None else band.when(page >= edge, name)
     ok = F.col("error").isNull()
-    return joined.select(
+    return per_request.select(
         "request_id", "shop_id",
-        F.when(ok, F.length("body_text")).cast("int").alias("char_count"),
-        F.when(ok, F.size("_searched")).cast("int").alias("token_count"),
-        F.when(ok, F.coalesce(F.col("_kw_count"), F.lit(0))).cast("int").alias("keyword_count"),
+        F.when(ok, F.col("char_count")).alias("char_count"),
+        F.when(ok, F.col("token_count")).alias("token_count"),
+        F.when(ok, F.col("_kw_count")).cast("int").alias("keyword_count"),
         F.when(ok, page).alias("page_health_score"),
         F.when(ok, band.otherwise(PAGE_ELSE)).alias("page_band"),
         "error",

@@ -35,7 +35,11 @@ def text_audit_run(spark: SparkSession, folder: str, out_dir: str | None = None)
     """Answer every audit request: write keyword results and page reports, return the reports."""
     out = out_dir or fresh_folder(spark, "text_audit_run")
     audit = _audit(spark, folder)
-    text_audit.keyword_density(audit).write.mode("overwrite").parquet(f"{out}/keyword_density")
-    text_audit.keyword_errors(audit).write.mode("overwrite").parquet(f"{out}/keyword_errors")
-    text_audit.page_report(audit).write.mode("overwrite").parquet(f"{out}/page_report")
+    # Texts are tokenised and searched once; the compact per-keyword rows are
+    # written and every output is derived from them.
+    text_audit.keyword_results(audit).write.mode("overwrite").parquet(f"{out}/keyword_results")
+    results = spark.read.parquet(f"{out}/keyword_results")
+    text_audit.keyword_density(audit, results).write.mode("overwrite").parquet(f"{out}/keyword_density")
+    text_audit.keyword_errors(audit, results).write.mode("overwrite").parquet(f"{out}/keyword_errors")
+    text_audit.page_report(audit, results).write.mode("overwrite").parquet(f"{out}/page_report")
     return spark.read.parquet(f"{out}/page_report")
