@@ -97,15 +97,24 @@ def _finished(kept: DataFrame, as_of: str) -> DataFrame:
     })
 
 
-def clean_stock(stock: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def flagged_rows(stock: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every input row after C1-C5, with one flag per rule and the C6 keep flag.
+
+    Both the clean list and the cleaning report derive from these rows, so a
+    job that writes both applies the rules once.
+    """
+    return _deduplicated(_flagged(stock, as_of))
+
+
+def clean_stock(stock: DataFrame, as_of: str = DEFAULT_AS_OF, flagged: DataFrame | None = None) -> DataFrame:
     """The clean stock list: C1-C8 applied in order."""
-    kept = _deduplicated(_flagged(stock, as_of)).filter(F.col("_keep"))
-    return _finished(kept, as_of).select(*CLEAN_STOCK_COLUMNS)
+    rows = flagged_rows(stock, as_of) if flagged is None else flagged
+    return _finished(rows.filter(F.col("_keep")), as_of).select(*CLEAN_STOCK_COLUMNS)
 
 
-def clean_report(stock: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def clean_report(stock: DataFrame, as_of: str = DEFAULT_AS_OF, flagged: DataFrame | None = None) -> DataFrame:
     """Per shop: rows changed or removed by each rule, and the one-row-per-product verdict."""
-    rows = _deduplicated(_flagged(stock, as_of))
+    rows = flagged_rows(stock, as_of) if flagged is None else flagged
     rows = rows.withColumn(
         "_c07", F.col("_keep") & (F.col("product_name").isNull() | (F.col("product_name") == ""))
     )

@@ -22,8 +22,11 @@ def clean_stock_run(spark: SparkSession, folder: str, as_of: str = quality.DEFAU
     """
     out = out_dir or fresh_folder(spark, "clean_stock_run")
     stock = _stock(spark, folder)
-    quality.clean_stock(stock, as_of).write.mode("overwrite").parquet(f"{out}/clean_stock")
-    quality.clean_report(stock, as_of).write.mode("overwrite").json(f"{out}/clean_report")
+    # The ordered rules run once; the clean list and the report read the flagged rows.
+    quality.flagged_rows(stock, as_of).write.mode("overwrite").parquet(f"{out}/flagged_rows")
+    flagged = spark.read.parquet(f"{out}/flagged_rows")
+    quality.clean_stock(stock, as_of, flagged).write.mode("overwrite").parquet(f"{out}/clean_stock")
+    quality.clean_report(stock, as_of, flagged).write.mode("overwrite").json(f"{out}/clean_report")
     return spark.read.parquet(f"{out}/clean_stock")
 
 
