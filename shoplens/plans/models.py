@@ -76,11 +76,12 @@ def feature_run(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     rows. Returns the written feature matrix.
     """
     out = out_dir or fresh_folder(spark, "feature_run")
-    feature_matrix(spark, folder).write.mode("overwrite").parquet(f"{out}/feature_matrix")
+    daily_revenue(spark, folder).write.mode("overwrite").parquet(f"{out}/daily_revenue")
+    daily = spark.read.parquet(f"{out}/daily_revenue")
+    series.feature_matrix(daily).write.mode("overwrite").parquet(f"{out}/feature_matrix")
     features = spark.read.parquet(f"{out}/feature_matrix")
     diagnostics.adf_test(features).write.mode("overwrite").parquet(f"{out}/adf_test")
     diagnostics.vif(features).write.mode("overwrite").parquet(f"{out}/vif")
     series.lag_correlation(features).write.mode("overwrite").parquet(f"{out}/lag_correlation")
-    daily = daily_revenue(spark, folder)
     series.ema_forecast(series.with_ema(daily, (14,)), 14).write.mode("overwrite").parquet(f"{out}/ema_forecast")
     return features
