@@ -66,11 +66,12 @@ def fit_holt_winters(y: np.ndarray, m: int):
     """Search (alpha, beta, gamma) by the sum of squared one-step errors.
 
     A 0.05 grid over [0, 1]^3 (which holds the baseline 0.2, 0.1, 0.1), then a
-    0.01 grid around its best point; the second step only keeps a better fit.
+    0.02 grid within 0.04 of its best point; the second step only keeps a
+    better fit.
     """
     level0, trend0, season0 = start_values(y, m)
     coarse, coarse_sse = _best_on_grid(y, m, (GRID, GRID, GRID), level0, trend0, season0)
-    local = [np.round(np.clip(np.arange(c - 0.05, c + 0.0501, 0.01), 0.0, 1.0), 2) for c in coarse]
+    local = [np.round(np.clip(np.arange(c - 0.04, c + 0.0401, 0.02), 0.0, 1.0), 2) for c in coarse]
     fine, fine_sse = _best_on_grid(y, m, [np.unique(axis) for axis in local], level0, trend0, season0)
     best = fine if fine_sse < coarse_sse else coarse
     return best, level0, trend0, season0
