@@ -70,3 +70,32 @@ def test_feed_rows_keep_their_own_values(spark):
     assert set(rows) == {"1", "3"}
     assert rows["3"]["item_price_usd"] == 3.81 and rows["3"]["line_total_usd"] == 11.43
     assert rows["3"]["transaction_date"] is None and rows["1"]["transaction_time"] == "10:00"
+
+
+def test_unify_report_counts_each_step(spark, tiny_dir, tmp_path):
+    from shoplens.plans import quality as quality_plans
+
+    out = str(tmp_path / "unify")
+    unified = quality_plans.unify_feeds(spark, tiny_dir, out_dir=out)
+    report = {r["step"]: r["n"] for r in spark.read.parquet(f"{out}/report").collect()}
+    market = spark.read.parquet(f"{tiny_dir}/market_feed.parquet")
+    retail = spark.read.parquet(f"{tiny_dir}/retail_feed.parquet")
+    assert report["market_rows_mapped"] == market.count()
+    assert report["retail_rows_mapped"] == retail.filter("quantity > 0").count()
+    assert report["retail_returns_dropped"] == retail.filter("NOT (quantity > 0)").count()
+    assert report["unified_rows"] == unified.count()
+
+
+def test_upload_job_is_idempotent_and_reports_per_shop(spark, tiny_dir, tmp_path):
+    from shoplens.plans import ingest as ingest_plans
+
+    store = str(tmp_path / "stored")
+    first = ingest_plans.sale_upload_ingest(spark, tiny_dir, store=store, out_dir=str(tmp_path / "a"))
+    n = first.count()
+    again = ingest_plans.sale_upload_ingest(spark, tiny_dir, store=store, out_dir=str(tmp_path / "b"))
+    assert again.count() == n
+    report = spark.read.parquet(str(tmp_path / "b" / "report"))
+    assert report.agg({"rows_accepted": "sum"}).collect()[0][0] == n
+    rejected = spark.read.parquet(str(tmp_path / "b" / "rejected")).count()
+    distinct_lines = spark.read.parquet(f"{tiny_dir}/shop_lines.parquet").select("line_id").distinct().count()
+    assert n + rejected == distinct_lines
