@@ -99,3 +99,25 @@ def test_upload_job_is_idempotent_and_reports_per_shop(spark, tiny_dir, tmp_path
     rejected = spark.read.parquet(str(tmp_path / "b" / "rejected")).count()
     distinct_lines = spark.read.parquet(f"{tiny_dir}/shop_lines.parquet").select("line_id").distinct().count()
     assert n + rejected == distinct_lines
+
+
+def test_replenishment_stops_before_writing_when_columns_are_missing(spark, tiny_dir, tmp_path):
+    import os
+
+    import pytest
+
+    from shoplens.plans import runs
+
+    tables = tmp_path / "tables"
+    lines = spark.read.parquet(f"{tiny_dir}/shop_lines.parquet").drop("uploaded_at", "quantity")
+    lines.write.parquet(str(tables / "shop_lines.parquet"))
+    spark.read.parquet(f"{tiny_dir}/stock_levels.parquet").write.parquet(str(tables / "stock_levels.parquet"))
+    out = tmp_path / "out"
+    with pytest.raises(ValueError, match="quantity, uploaded_at|uploaded_at"):
+        runs.replenishment_run(spark, str(tables), out_dir=str(out))
+    assert not os.path.exists(out)
+    # Without the optional customer list the job runs.
+    full = tmp_path / "full"
+    for name in ["shop_lines", "stock_levels"]:
+        spark.read.parquet(f"{tiny_dir}/{name}.parquet").write.parquet(str(full / f"{name}.parquet"))
+    assert runs.replenishment_run(spark, str(full), out_dir=str(tmp_path / "ok")).count() > 0
