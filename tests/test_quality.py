@@ -121,3 +121,28 @@ def test_replenishment_stops_before_writing_when_columns_are_missing(spark, tiny
     for name in ["shop_lines", "stock_levels"]:
         spark.read.parquet(f"{tiny_dir}/{name}.parquet").write.parquet(str(full / f"{name}.parquet"))
     assert runs.replenishment_run(spark, str(full), out_dir=str(tmp_path / "ok")).count() > 0
+
+
+def test_dashboard_refresh_on_an_empty_set(spark, tiny_dir, tmp_path):
+    from shoplens.plans import runs
+
+    row = runs.dashboard_refresh(spark, tiny_dir, shop_id=1, channel="No Such Channel",
+                                 out_dir=str(tmp_path / "dash")).collect()[0]
+    assert (row["lines"], row["orders"], row["total_revenue"], row["avg_order_value"]) == (0, 0, 0.0, 0.0)
+    assert row["first_date"] is None and row["last_date"] is None
+    assert spark.read.parquet(str(tmp_path / "dash" / "product_metrics")).count() > 0
+
+
+def test_health_job_outputs_agree(spark, tiny_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from shoplens.plans import stock
+
+    out = str(tmp_path / "health")
+    scored = stock.health_run(spark, tiny_dir, out_dir=out)
+    wellness = spark.read.parquet(f"{out}/wellness_index")
+    alerts = spark.read.parquet(f"{out}/priority_alerts")
+    n = {r["shop_id"]: r["n"] for r in wellness.collect()}
+    assert n == {r["shop_id"]: r["count"] for r in scored.groupBy("shop_id").count().collect()}
+    expected = scored.filter(F.col("health_status").isin("CRISIS", "CRITICAL", "LOW")).count()
+    assert alerts.count() == expected
