@@ -101,3 +101,13 @@ def test_shared_folder_falls_back_to_the_warehouse(spark, monkeypatch):
     fake = Session()
     folder = storage.shared_folder(fake)
     assert folder.endswith("/shoplens-checkpoints") and fake.sparkContext.folder == folder
+
+
+def test_command_line_passes_report_parameters(spark, tiny_dir, capsys):
+    from shoplens.__main__ import main, parse_params
+
+    assert parse_params(["shop_id=7", "min_support=0.01", "channel=E-Commerce"]) == {
+        "shop_id": 7, "min_support": 0.01, "channel": "E-Commerce"}
+    assert main(["run", "top_products", "--tables", tiny_dir, "--param", "n=3", "--show", "50"]) == 0
+    out = capsys.readouterr().out
+    assert "|4   |" not in out and "rank" in out
