@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import page_text, toxicity
+from shoplens.llm import (
+    decontamination, jaccard_join, line_dedup, packing, page_text, quality_sampling, substring_dedup, toxicity, vector_search,
+)
 from shoplens.sources.tables import read_table
 
 
@@ -31,3 +33,47 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     texts = page_text.extract_text(pages, page_text.fit_scores(pages))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return vector_search.search(vector_search.build_index(vectors), vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of several lines that an earlier one holds."""
+    return line_dedup.remove_repeated_chunks(read_table(spark, folder, "documents").select("doc_id", "text", "n_chars"))
+
+
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """As many documents as the labels let expect of good quality, drawn by how much they read like good ones."""
+    documents = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").filter("quality IS NOT NULL")
+    share = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0] or 0.0
+    weights = quality_sampling.log_weights(documents, labels.filter("quality = 1"))
+    return quality_sampling.resample(weights, int(share * documents.count()))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with its place."""
+    return decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in training sequences, with a checksum of their token ids."""
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), packing.vocabulary())
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "sequence_length", "step_group"
+    )
+
+
+def repeated_runs_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of 20 words that stand earlier, as counts and a fingerprint."""
+    kept = substring_dedup.remove_repeated_runs(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of similar texts that each document belongs to, and its number of links."""
+    return jaccard_join.similar_groups(read_table(spark, folder, "documents"))
