@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.sources import tables
 from shoplens.sources.storage import fresh_folder
-from shoplens.streaming import events
+from shoplens.streaming import events, limiter
 
 
 def _source(folder: str) -> str:
@@ -43,7 +43,7 @@ def calls_per_window(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 
 def rate_window_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return events.rate_window_audit(tables.read_table(spark, folder, "app_events"))
+    return limiter.rate_window_audit(tables.read_table(spark, folder, "app_events"))
 
 
 def rate_window_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

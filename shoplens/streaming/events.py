@@ -1,10 +1,13 @@
-"""Tracked app events as streams: validation and dedup, counters, call windows, rate limiting.
+"""Tracked app events as streams: validation, counters, call windows, rate limiting.
 
 Every stream reads the event files with ``readStream`` and writes through
 ``foreachBatch`` into one folder per micro-batch (``batch_id=N``), overwritten
 when a batch is replayed after a failure; together with the checkpoint this
-makes each output exactly-once across restarts. Readers of an output take the
-union of the batch folders (or, for running aggregates, the latest batch).
+makes each output exactly-once across restarts.
+
+A redelivered event is an exact copy, so it has the same receipt time. Ids are
+stored by day, and a batch is compared with the stored ids of its own days only.
+That finds copies at any distance, in files of any order, without state in memory.
 """
 
 from __future__ import annotations
@@ -13,22 +16,26 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens.functions.shipping import ensure_library_on_workers
-from shoplens.sources.storage import ensure_checkpoint_dir
+from shoplens.sources.storage import path_exists
+from shoplens.streaming.limiter import DEFAULT_LENGTH_SECONDS, DEFAULT_LIMIT
 
 NAME_REQUIRED = "Event name is required"
 BAD_PAYLOAD = "Invalid JSON payload"
 BUSINESS_SIGNUP = "business_client_signup"
 CLIENT_SIGNUP = "client_signup"
 
-DEFAULT_LIMIT = 60
-DEFAULT_LENGTH_SECONDS = 60
-
 EVENT_COLUMNS = ["event_id", "received_at", "sent_at", "client_ip", "user_id", "event", "properties"]
+VALID_SCHEMA = (
+    "event_id long, received_at timestamp, sent_at timestamp, client_ip string, user_id string, "
+    "event string, properties string"
+)
+AUDIT_SCHEMA = "event_id long, client_ip string, received_at timestamp, window_start timestamp, allowed boolean"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def event_stream(spark: SparkSession, source: str) -> DataFrame:
@@ -51,17 +58,24 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
 
 
+def is_json_object(text: Column) -> Column:
+    """Exactly one JSON object, with white space around it at most.
+
+    Spark's parser stops at the end of the first value. So the text is parsed
+    inside an array and inside an object: what follows a value breaks one or
+    the other, or adds a second element.
+    """
+    body = F.btrim(text, F.lit(" \t\r\n"))
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", _STRICT_JSON)
+    nested = F.from_json(F.concat(F.lit('{"x":'), body, F.lit("}")), "map<string,map<string,string>>", _STRICT_JSON)
+    one = (F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull() & (F.size(nested) == 1)
+    return body.startswith("{") & body.endswith("}") & F.coalesce(one, F.lit(False))
+
+
 def with_reason(events: DataFrame) -> DataFrame:
     """Add ``reason``: why an event is rejected, or null for a valid one."""
-    name = F.col("event")
-    props = F.col("properties")
-    trimmed = F.trim(props)
-    # Parses as a JSON object, with nothing after the closing brace.
-    is_object = (
-        F.from_json(props, "map<string,string>").isNotNull()
-        & trimmed.startswith("{") & trimmed.endswith("}")
-    )
-    reason = F.when(name.isNull() | (name == ""), NAME_REQUIRED).when(props.isNotNull() & ~is_object, BAD_PAYLOAD)
+    name, props = F.col("event"), F.col("properties")
+    reason = F.when(name.isNull() | (name == ""), NAME_REQUIRED).when(props.isNotNull() & ~is_json_object(props), BAD_PAYLOAD)
     return events.withColumn("reason", reason)
 
 
@@ -72,256 +86,128 @@ def valid_rows(checked: DataFrame) -> DataFrame:
     )
 
 
-def _batch_writer(out: str, parts: dict[str, Callable[[DataFrame], DataFrame]]):
+def _unseen(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """The batch's distinct events that no earlier batch stored, with the day of their receipt."""
+    spark = batch.sparkSession
+    new = batch.dropDuplicates(["event_id"]).withColumn("day", F.floor(F.unix_seconds("received_at") / 86_400).cast("int"))
+    if not path_exists(spark, seen):
+        return new
+    days = [row.day for row in new.select("day").distinct().collect()]  # one number per day
+    stored = spark.read.parquet(seen).filter(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+    return new.join(stored.select("event_id", "day"), ["event_id", "day"], "left_anti")
+
+
+def _run_distinct(spark: SparkSession, source: str, out: str, checkpoint: str, parts: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+    """Write every part of each batch's new events; ends when all available files are read."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        new = _unseen(batch, f"{out}/seen", batch_id).persist()
         try:
             for name, make in parts.items():
-                make(batch).write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
+                make(new).write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
+            new.select("event_id", "day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/seen/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            new.unpersist()
 
-    return write
+    _start(event_stream(spark, source), checkpoint, write)
 
 
-def _run(query_df: DataFrame, out: str, checkpoint: str, parts, output_mode: str = "append") -> None:
-    query = (
-        query_df.writeStream.outputMode(output_mode)
-        .foreachBatch(_batch_writer(out, parts))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def _start(stream: DataFrame, checkpoint: str, write) -> None:
+    query = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Union of all written batch folders; an empty typed frame when none was written."""
-    try:
-        return spark.read.parquet(folder).drop("batch_id")
-    except Exception as err:  # no batch folder yet: nothing was produced
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(folder).drop("batch_id")
 
-def ingest_events(
-    spark: SparkSession, source: str, out: str, checkpoint: str, dedup_horizon: str | None = None
-) -> None:
-    """Validate events, drop redelivered ids, write both sides.
 
-    Without ``dedup_horizon`` every seen event id stays in checkpointed state
-    (exact for redeliveries at any distance). With a horizon such as
-    "2 days", state is kept only that long behind the newest received_at
-    (``dropDuplicatesWithinWatermark``); rows older than the watermark are
-    then dropped by the watermark itself.
-    """
-    stream = event_stream(spark, source)
-    if dedup_horizon:
-        deduped = stream.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["event_id"])
-    else:
-        deduped = stream.dropDuplicates(["event_id"])
-    events = with_reason(deduped)
-    _run(events, out, checkpoint, {
-        "valid": valid_rows,
-        "rejected": lambda b: b.filter(F.col("reason").isNotNull()).select(*EVENT_COLUMNS, "reason"),
+def ingest_events(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
+    """Validate events, drop redelivered ids, write both sides."""
+    _run_distinct(spark, source, out, checkpoint, {
+        "valid": lambda new: valid_rows(with_reason(new)),
+        "rejected": lambda new: with_reason(new).filter(F.col("reason").isNotNull()).select(*EVENT_COLUMNS, "reason"),
     })
 
 
-VALID_SCHEMA = (
-    "event_id long, received_at timestamp, sent_at timestamp, client_ip string, user_id string, "
-    "event string, properties string"
-)
-
-
 def count_signups(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
-    """Running counters of business and client signups over valid, distinct events."""
-    events = valid_rows(with_reason(event_stream(spark, source).dropDuplicates(["event_id"])))
+    """Count business and client signups over valid, distinct events, batch by batch."""
     name = F.lower(F.trim(F.col("event")))
-    counts = events.agg(
-        F.coalesce(F.sum((name == BUSINESS_SIGNUP).cast("long")), F.lit(0)).alias("business_clients"),
-        F.coalesce(F.sum((name == CLIENT_SIGNUP).cast("long")), F.lit(0)).alias("clients"),
-    )
-    _run(counts, out, checkpoint, {"counters": lambda b: b}, output_mode="complete")
-
-
-def latest_counters(spark: SparkSession, folder: str) -> DataFrame:
-    """The counters row of the last batch; zeros when no batch was written."""
-    zero = spark.createDataFrame([(0, 0)], "business_clients long, clients long")
-    path = f"{folder}/counters"
-    if _exists(spark, path):
-        batches = spark.read.parquet(path)
-        last = batches.join(batches.agg(F.max("batch_id").alias("batch_id")), "batch_id")
-        current = last.select("business_clients", "clients").unionByName(zero).agg(
-            F.max("business_clients").alias("business_clients"), F.max("clients").alias("clients")
+    _run_distinct(spark, source, out, checkpoint, {
+        "counters": lambda new: valid_rows(with_reason(new)).agg(
+            F.count_if(name == BUSINESS_SIGNUP).alias("business_clients"), F.count_if(name == CLIENT_SIGNUP).alias("clients")
         )
-    else:
-        current = zero
-    return current.withColumn("total_clients", F.col("business_clients") + F.col("clients"))
+    })
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def latest_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """The counters over all batches; zeros when none was written."""
+    batches = read_batches(spark, f"{folder}/counters", "business_clients long, clients long")
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("business_clients", "clients")]
+    return batches.agg(*sums).withColumn("total_clients", F.col("business_clients") + F.col("clients"))
 
 
 def count_call_windows(
     spark: SparkSession, source: str, out: str, checkpoint: str,
-    length_seconds: int = DEFAULT_LENGTH_SECONDS, limit: int = DEFAULT_LIMIT, lateness: str = "1 hour",
+    length_seconds: int = DEFAULT_LENGTH_SECONDS, limit: int = DEFAULT_LIMIT,
 ) -> None:
-    """Distinct calls per client address and fixed window; state is dropped behind the watermark."""
-    events = event_stream(spark, source).withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(
-        ["event_id"]
-    )
-    windows = events.groupBy("client_ip", F.window("received_at", f"{length_seconds} seconds")).agg(
-        F.count(F.lit(1)).alias("calls")
-    )
-    shaped = windows.select(
-        "client_ip", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+    """Distinct calls per client address and fixed window.
+
+    Batches leave partial counts. When the input ends, each window that new
+    calls fell into is final and is written once. Calls that come in a later run,
+    however late, give their window a new row in that run.
+    """
+    start = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / length_seconds) * length_seconds)
+    _run_distinct(spark, source, out, checkpoint, {
+        "calls": lambda new: new.groupBy("client_ip", start.alias("window_start")).agg(F.count(F.lit(1)).alias("calls"))
+    })
+    if not path_exists(spark, f"{out}/calls"):
+        return
+    counts, written = spark.read.parquet(f"{out}/calls"), f"{out}/windows"
+    run = counts.agg(F.max("batch_id")).first()[0]
+    before = spark.read.parquet(written).agg(F.max("run")).first()[0] if path_exists(spark, written) else -1
+    if run is None or (before is not None and before >= run):
+        return
+    window = ["client_ip", "window_start"]
+    totals = counts.groupBy(*window).agg(F.sum("calls").alias("calls"), F.max("batch_id").alias("_last")).filter(F.col("_last") > before)
+    totals.select(
+        *window, (F.col("window_start") + F.make_dt_interval(secs=F.lit(length_seconds))).alias("window_end"),
         "calls", (F.col("calls") > limit).alias("over_limit"),
-    )
-    _run(shaped, out, checkpoint, {"windows": lambda b: b}, output_mode="update")
+    ).write.mode("overwrite").parquet(f"{written}/run={run}")
 
 
 def final_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Each window's count as of its latest update."""
-    rows = spark.read.parquet(f"{folder}/windows")
-    latest = Window.partitionBy("client_ip", "window_start").orderBy(F.col("batch_id").desc())
+    """Each window as the last run that had calls for it left it."""
+    latest = Window.partitionBy("client_ip", "window_start").orderBy(F.col("run").desc())
     return (
-        rows.withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1")
+        spark.read.parquet(f"{folder}/windows").withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1")
         .select("client_ip", "window_start", "window_end", "calls", "over_limit")
     )
 
 
-# ---- request-rate limiter replay -------------------------------------------------------------
-
-AUDIT_SCHEMA = "event_id long, client_ip string, received_at timestamp, window_start timestamp, allowed boolean"
-
-
-def _replay(times: np.ndarray, start, count: int, limit: int, length: np.timedelta64):
-    """Fold the limiter over sorted call times from state (start, count); returns outputs and state."""
-    starts = np.empty(len(times), dtype="datetime64[us]")
-    allowed = np.empty(len(times), dtype=bool)
-    for i, t in enumerate(times):
-        if start is None or t - start >= length:
-            start, count, ok = t, 1, True
-        elif count >= limit:
-            ok = False
-        else:
-            count, ok = count + 1, True
-        starts[i], allowed[i] = start, ok
-    return starts, allowed, start, count
-
-
-def _replay_partitions(limit: int, length_seconds: int):
-    """mapInPandas body: rows arrive sorted by (client, burst, time); state carries across batches."""
-    length = np.timedelta64(length_seconds, "s")
-
-    def run(batches):
-        key, start, count = None, None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            times = pdf["received_at"].to_numpy(dtype="datetime64[us]")
-            clients = pdf["client_ip"].to_numpy()
-            bursts = pdf["_burst"].to_numpy()
-            starts = np.empty(len(pdf), dtype="datetime64[us]")
-            allowed = np.empty(len(pdf), dtype=bool)
-            for i in range(len(pdf)):
-                here = (clients[i], bursts[i])
-                if here != key:
-                    key, start, count = here, None, 0
-                t = times[i]
-                if start is None or t - start >= length:
-                    start, count, ok = t, 1, True
-                elif count >= limit:
-                    ok = False
-                else:
-                    count, ok = count + 1, True
-                starts[i], allowed[i] = start, ok
-            yield pd.DataFrame({
-                "event_id": pdf["event_id"].to_numpy(), "client_ip": clients,
-                "received_at": pdf["received_at"], "window_start": starts, "allowed": allowed,
-            })
+# ---- request limiter with keyed state --------------------------------------------------------
 
-    return run
-
-
-def call_bursts(calls: DataFrame, length_seconds: int) -> DataFrame:
-    """Add ``_burst``: the time of the call that opened the call's burst.
-
-    A call opens a burst when the previous call of its client is ``length`` or
-    more before it (or there is none). Calls are range-partitioned on
-    (client, time, id), so a busy client's calls spread over many tasks in
-    time order; the previous call and the open burst of the preceding task
-    are carried over through a small per-(client, task) table.
-    """
-    spark = calls.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = ["client_ip", "received_at", "event_id"]
-    placed = (
-        calls.repartitionByRange(parts, *keys).withColumn("_task", F.spark_partition_id()).checkpoint(eager=True)
-    )
-    in_task = Window.partitionBy("client_ip", "_task").orderBy("received_at", "event_id")
-    by_task = Window.partitionBy("client_ip").orderBy("_task")
-    secs = F.col("received_at").cast("double")
-    edges = placed.groupBy("client_ip", "_task").agg(F.max(secs).alias("_last"))
-    edges = edges.withColumn("_prev_last", F.lag("_last").over(by_task))
-    rows = placed.join(edges.select("client_ip", "_task", "_prev_last"), ["client_ip", "_task"])
-    prev = F.coalesce(F.lag(secs).over(in_task), F.col("_prev_last"))
-    rows = rows.withColumn("_open", prev.isNull() | (secs - prev >= length_seconds))
-    rows = rows.withColumn(
-        "_open_at", F.max(F.when(F.col("_open"), secs)).over(in_task.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    task_opens = rows.groupBy("client_ip", "_task").agg(F.max(F.when(F.col("_open"), secs)).alias("_opened"))
-    carried = task_opens.withColumn(
-        "_carry", F.max("_opened").over(by_task.rowsBetween(Window.unboundedPreceding, -1))
-    ).select("client_ip", "_task", "_carry")
-    return rows.join(carried, ["client_ip", "_task"]).withColumn(
-        "_burst", F.coalesce(F.col("_open_at"), F.col("_carry"))
-    ).drop("_task", "_prev_last", "_open", "_open_at", "_carry")
-
-
-def rate_window_audit(events: DataFrame, limit: int = DEFAULT_LIMIT, length_seconds: int = DEFAULT_LENGTH_SECONDS) -> DataFrame:
-    """Replay the per-client limiter: which calls a window anchored at a first call would refuse.
-
-    A call that comes ``length`` or more after the previous call of its client
-    always opens a new window, so each client's calls split into bursts at such
-    silences, and bursts are independent. Bursts are found without gathering a
-    client in one task (``call_bursts``), hash-spread over tasks, sorted inside
-    each task and folded in one pass per task; the sequential part runs only
-    inside a burst.
-    """
-    ensure_library_on_workers(events.sparkSession)
-    calls = events.select("event_id", "client_ip", "received_at").dropDuplicates(["event_id"])
-    bursts = call_bursts(calls, length_seconds)
-    spread = bursts.repartition("client_ip", "_burst").sortWithinPartitions(
-        "client_ip", "_burst", "received_at", "event_id"
-    )
-    return spread.mapInPandas(_replay_partitions(limit, length_seconds), AUDIT_SCHEMA)
-
-
-STATE_SCHEMA = "start timestamp, count long"
+STATE_SCHEMA = "start long, count long"
+_CALL_SCHEMA = "event_id long, client_ip string, at long, window long, allowed boolean"
 
 
-def _replay_stateful(limit: int, length_seconds: int):
-    length = np.timedelta64(length_seconds, "s")
+def _replay_stateful(limit: int, length: int):
+    """Fold a client's calls of one batch, in time order, from the state that earlier batches left."""
 
     def run(key, batches, state: GroupState):
-        start, count = (None, 0)
-        if state.exists:
-            saved_start, count = state.get
-            start = np.datetime64(pd.Timestamp(saved_start).tz_localize(None), "us") if saved_start is not None else None
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "event_id"])
-        times = pdf["received_at"].dt.tz_localize(None).to_numpy(dtype="datetime64[us]") if hasattr(pdf["received_at"].dt, "tz") and pdf["received_at"].dt.tz is not None else pdf["received_at"].to_numpy(dtype="datetime64[us]")
-        starts, allowed, start, count = _replay(times, start, count, limit, length)
-        state.update((pd.Timestamp(start).to_pydatetime(), int(count)))
-        yield pd.DataFrame({
-            "event_id": pdf["event_id"].to_numpy(), "client_ip": pdf["client_ip"].to_numpy(),
-            "received_at": pdf["received_at"].to_numpy(), "window_start": starts, "allowed": allowed,
-        })
+        start, count = state.get if state.exists else (-(1 << 62), 0)
+        calls = pd.concat(list(batches), ignore_index=True).sort_values(["at", "event_id"])
+        window, allowed = np.empty(len(calls), np.int64), np.empty(len(calls), bool)
+        for i, at in enumerate(calls["at"].tolist()):
+            if at - start >= length:
+                start, count = at, 0
+            allowed[i] = count < limit
+            count += int(allowed[i])
+            window[i] = start
+        state.update((start, count))
+        yield calls.assign(window=window, allowed=allowed)
 
     return run
 
@@ -330,14 +216,20 @@ def replay_limiter_stream(
     spark: SparkSession, source: str, out: str, checkpoint: str,
     limit: int = DEFAULT_LIMIT, length_seconds: int = DEFAULT_LENGTH_SECONDS,
 ) -> None:
-    """The limiter replay as a stream: per client address, (count, window start) is keyed state.
+    """The limiter as a stream: per client address, (count, window start) is keyed state.
 
-    Calls of a client are folded in time order within each micro-batch, from
-    the state the previous batches left.
+    For live traffic: calls must arrive in time order across micro-batches.
+    ``limiter.rate_window_audit`` replays a log in any order.
     """
     ensure_library_on_workers(spark)
-    calls = event_stream(spark, source).select("event_id", "client_ip", "received_at").dropDuplicates(["event_id"])
+    calls = event_stream(spark, source).dropDuplicates(["event_id"]).select("event_id", "client_ip", F.unix_micros("received_at").alias("at"))
     decided = calls.groupBy("client_ip").applyInPandasWithState(
-        _replay_stateful(limit, length_seconds), AUDIT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        _replay_stateful(limit, length_seconds * 1_000_000), _CALL_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    _run(decided, out, checkpoint, {"audit": lambda b: b})
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select(
+            "event_id", "client_ip", F.timestamp_micros("at").alias("received_at"), F.timestamp_micros("window").alias("window_start"), "allowed"
+        ).write.mode("overwrite").parquet(f"{out}/audit/batch_id={batch_id}")
+
+    _start(decided, checkpoint, write)

@@ -7,8 +7,10 @@ import os
 import random
 
 
-from shoplens.sources import ingest
-from shoplens.streaming import events
+from shoplens.plans import ingest as ingest_plans
+from shoplens.plans import sales
+from shoplens.sources import ingest, store
+from shoplens.streaming import events, limiter
 
 
 def _brute_force_limiter(calls, limit, length):
@@ -46,7 +48,7 @@ def test_limiter_replay_batch_stream_and_brute_force_agree(spark, tmp_path):
     src = str(tmp_path / "events")
     df.write.parquet(src)
     expected = _brute_force_limiter([(e, ip, ts) for e, ts, ip in rows], 5, 10)
-    batch = events.rate_window_audit(spark.read.parquet(src), limit=5, length_seconds=10).collect()
+    batch = limiter.rate_window_audit(spark.read.parquet(src), limit=5, length_seconds=10).collect()
     assert {r["event_id"]: (r["window_start"], r["allowed"]) for r in batch} == expected
     out = str(tmp_path / "stream")
     events.replay_limiter_stream(spark, src, out, f"{out}/_checkpoint", limit=5, length_seconds=10)
@@ -54,38 +56,57 @@ def test_limiter_replay_batch_stream_and_brute_force_agree(spark, tmp_path):
     assert {r["event_id"]: (r["window_start"], r["allowed"]) for r in stream} == expected
 
 
+def _events(spark, rows, path):
+    """Write (event_id, received_at, client_ip, event, properties) as one file of the event folder."""
+    spark.createDataFrame([(e, at, at, ip, None, name, props) for e, at, ip, name, props in rows], EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+EVENT_SCHEMA = (
+    "event_id long, received_at timestamp, sent_at timestamp, client_ip string, user_id string, event string, properties string"
+)
+
+
 def test_ingest_stream_validates_dedups_and_survives_restart(spark, tmp_path):
     # Made-up events for the test: blank names, bad payloads, a redelivery.
-    rows = [
-        (1, "signup", '{"plan": "pro"}'), (2, "", "{}"), (3, None, None), (4, "  ", None),
-        (5, "page_view", "[1, 2]"), (6, "page_view", '{"a": '), (7, "client_signup", None), (7, "client_signup", None),
-        (8, " Business_Client_Signup ", '{"n": {"deep": 1}}'),
-    ]
-    ts = dt.datetime(2024, 6, 2, 12, 0)
-    df = spark.createDataFrame([(e, ts, ts, "192.0.2.9", None, name, props) for e, name, props in rows],
-                               "event_id long, received_at timestamp, sent_at timestamp, client_ip string, "
-                               "user_id string, event string, properties string")
-    src = str(tmp_path / "src")
-    df.write.parquet(src)
-    out = str(tmp_path / "out")
-    events.ingest_events(spark, src, out, f"{out}/_checkpoint")
+    at, later = dt.datetime(2024, 6, 2, 12, 0), dt.datetime(2024, 6, 20, 12, 0)
+    payloads = {
+        1: ("signup", '{"plan": "pro"}'), 2: ("", "{}"), 3: (None, None), 4: ("  ", None), 5: ("page_view", "[1, 2]"),
+        6: ("page_view", '{"a": '), 7: ("client_signup", None), 8: (" Business_Client_Signup ", '{"n": {"deep": 1}}'),
+        9: ("x", "{'a': 1}"), 10: ("x", '{"a":1}{"b":2}'), 11: ("x", ' {"a":1}\n'), 12: ("x", '{"a":1},{"b":2}'),
+        13: ("x", '{"a":1},"y":{"b":2}'), 14: ("x", '{"a":1}] , [{"b":2}'), 15: ("x", '{"a":1}} {"x":{"b":1}'),
+    }
+    source = str(tmp_path / "src")
+    _events(spark, [(e, at, "192.0.2.9", *p) for e, p in [*payloads.items(), (7, payloads[7])]], source)
+    out, counters = str(tmp_path / "out"), str(tmp_path / "counters")
+    for _ in range(2):  # a restart over the same files and checkpoint adds nothing
+        events.ingest_events(spark, source, out, f"{out}/_checkpoint")
+        events.count_signups(spark, source, counters, f"{counters}/_checkpoint")
     valid = {r["event_id"]: r for r in events.read_batches(spark, f"{out}/valid", events.VALID_SCHEMA).collect()}
     rejected = {r["event_id"]: r["reason"] for r in spark.read.parquet(f"{out}/rejected").collect()}
-    assert sorted(valid) == [1, 4, 7, 8]
-    assert valid[7]["properties"] == "{}"
-    assert rejected == {2: events.NAME_REQUIRED, 3: events.NAME_REQUIRED, 5: events.BAD_PAYLOAD, 6: events.BAD_PAYLOAD}
-    # A restart over the same files and checkpoint adds nothing.
-    events.ingest_events(spark, src, out, f"{out}/_checkpoint")
-    assert events.read_batches(spark, f"{out}/valid", events.VALID_SCHEMA).count() == 4
-    # With a bounded dedup horizon the same rows give the same valid table.
-    hout = str(tmp_path / "horizon")
-    events.ingest_events(spark, src, hout, f"{hout}/_checkpoint", dedup_horizon="1 hour")
-    assert sorted(r["event_id"] for r in events.read_batches(spark, f"{hout}/valid", events.VALID_SCHEMA).collect()) == [1, 4, 7, 8]
-    cout = str(tmp_path / "counters")
-    events.count_signups(spark, src, cout, f"{cout}/_checkpoint")
-    events.count_signups(spark, src, cout, f"{cout}/_checkpoint")
-    row = events.latest_counters(spark, cout).collect()[0]
-    assert (row["business_clients"], row["clients"], row["total_clients"]) == (1, 1, 2)
+    assert sorted(valid) == [1, 4, 7, 8, 11] and valid[7]["properties"] == "{}"
+    assert {e for e, r in rejected.items() if r == events.NAME_REQUIRED} == {2, 3}
+    assert {e for e, r in rejected.items() if r == events.BAD_PAYLOAD} == {5, 6, 9, 10, 12, 13, 14, 15}
+    # A later file with new events and a copy of an old one, which is found at any distance.
+    _events(spark, [(20, later, "192.0.2.9", "client_signup", None), (7, at, "192.0.2.9", *payloads[7])], source)
+    events.ingest_events(spark, source, out, f"{out}/_checkpoint")
+    events.count_signups(spark, source, counters, f"{counters}/_checkpoint")
+    assert events.read_batches(spark, f"{out}/valid", events.VALID_SCHEMA).count() == 6
+    assert events.latest_counters(spark, counters).first()[:] == (1, 2, 3)
+
+
+def test_call_windows_count_late_calls(spark, tmp_path):
+    source, out = str(tmp_path / "src"), str(tmp_path / "out")
+    day = dt.datetime(2024, 6, 20)
+    _events(spark, [(i, day + dt.timedelta(seconds=i), "192.0.2.1", "x", None) for i in range(90)], source)
+    events.count_call_windows(spark, source, out, f"{out}/_checkpoint", limit=59)
+    first = [tuple(r)[3:] for r in events.final_windows(spark, out).orderBy("window_start").collect()]
+    assert first == [(60, True), (30, False)]
+    # Weeks late by its receipt time, and one more call for a window that was written.
+    _events(spark, [(200, day - dt.timedelta(days=20), "192.0.2.1", "x", None), (201, day + dt.timedelta(seconds=70), "192.0.2.1", "x", None)], source)
+    for _ in range(2):
+        events.count_call_windows(spark, source, out, f"{out}/_checkpoint", limit=59)
+    assert [r["calls"] for r in events.final_windows(spark, out).orderBy("window_start").collect()] == [1, 60, 31]
+    assert spark.read.parquet(f"{out}/windows").count() == 4  # each window once per run that had calls for it
 
 
 def test_upload_rejects_and_profiles(spark):
@@ -113,13 +134,43 @@ def test_upload_rejects_and_profiles(spark):
     assert (checked[1]["digest_day"], checked[1]["digest_time"]) == (1, "08:00")
 
 
-def test_replacing_one_shop_keeps_the_others(spark, tmp_path):
-    store = str(tmp_path / "stored")
-    first = spark.createDataFrame([(1, 1, "a"), (2, 2, "b")], "line_id long, shop_id long, v string")
-    ingest.replace_shop_lines(first, store)
-    ingest.replace_shop_lines(spark.createDataFrame([(3, 1, "c")], "line_id long, shop_id long, v string"), store)
-    got = sorted((r["line_id"], r["shop_id"]) for r in spark.read.parquet(store).collect())
-    assert got == [(2, 2), (3, 1)]
+def test_replacing_shops_keeps_the_others_and_clears_the_empty(spark, tmp_path):
+    table, schema = str(tmp_path / "stored"), "line_id long, shop_id long, v string"
+    shops = spark.createDataFrame([(1,), (2,), (3,)], "shop_id long")
+    store.replace_shops(spark.createDataFrame([(1, 1, "a"), (2, 2, "b"), (3, 3, "c")], schema), shops, table)
+    # The next upload speaks for shops 1 and 3, but has rows for shop 1 only.
+    returned = store.replace_shops(spark.createDataFrame([(4, 1, "d")], schema), shops.filter("shop_id <> 2"), table)
+    assert [tuple(r) for r in returned.collect()] == [(4, 1, "d")]
+    assert sorted(r["line_id"] for r in store.stored_rows(spark, table).collect()) == [2, 4]
+
+
+def test_stock_merge_is_idempotent(spark, tiny_dir, tmp_path):
+    table = str(tmp_path / "stock")
+    first = sales.stock_upsert(spark, tiny_dir, store=table).count()
+    again = sales.stock_upsert(spark, tiny_dir, store=table)
+    assert again.count() == first == spark.read.parquet(table).count()
+
+
+def test_sale_files_with_quotes_and_odd_headers(spark, tmp_path):
+    # Made-up uploads: quoted line breaks, a byte-order mark, renamed and missing columns, bad records.
+    at = dt.datetime(2025, 1, 1)
+    files = [
+        (1, 1, "old.csv", at, "Transaction_Date,Quantity\n2024-01-01,1\n"),
+        (2, 1, "new.CSV", at + dt.timedelta(days=1),
+         '\ufeffQuantity,Product_Name,Line_Total_USD,Transaction_Date\r\n3,"Tea, ""fine""\nleaf", 4.50 ,2024-02-29\r\n\r\n'
+         "x,Mug,1,2024-01-02\r\n1,Mug,1,2024-02-30\r\n1,Mug,1\r\n-2,,,2024-01-03\r\n"),
+        (3, 2, "no_date.csv", at, "Quantity\n1\n"), (4, 2, "empty.csv", at, ""), (5, 2, "notes.txt", at, "hello"),
+        (6, 3, "header.csv", at, "Transaction_Date,Category\n"),
+    ]
+    folder, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    spark.createDataFrame(files, "file_id long, shop_id long, file_name string, uploaded_at timestamp, content string").write.parquet(f"{folder}/sale_files.parquet")
+    rows = {r["row_number"]: r for r in ingest_plans.csv_upload_run(spark, folder, out_dir=out).collect()}
+    assert set(rows) == {1, 5} and {r["file_id"] for r in rows.values()} == {2}
+    assert (rows[1]["product_name"], rows[1]["line_total"], rows[1]["quantity"]) == ('Tea, "fine"\nleaf', 4.5, 3)
+    assert (rows[5]["product_name"], rows[5]["line_total"], rows[5]["quantity"]) == (None, None, -2)
+    reasons = {r["file_id"]: r["reason"] for r in spark.read.parquet(f"{out}/files").collect()}
+    assert [k for k, v in sorted(reasons.items()) if v is None] == [1, 2, 6] and len(set(reasons.values())) == 4
+    assert spark.read.parquet(f"{out}/refused_records").count() == 3
 
 
 def test_quoted_csv_doubles_quotes_and_writes_json(spark, tmp_path):
@@ -138,9 +189,10 @@ def test_json_requests_apply_the_default_and_refuse_incomplete(spark, tmp_path):
     (folder / "a.json").write_text('{"shop_id": 1, "rows": [{"Product_ID": 5, "Product_Name": "x", "Current_Stock": 3}, '
                                    '{"Product_ID": 6, "Product_Name": null, "Current_Stock": 1, "Reorder_Level": 4}]}\n')
     (folder / "b.json").write_text('{"shop_id": 2, "rows": [{"Product_ID": 7, "Current_Stock": 3}]}\n')
+    (folder / "c.json").write_text('{"shop_id": 3, "rows": [{"Product_ID": 8, "Product_Name": "y", "Current_Stock": null}]}\n')
     rows, refused = ingest.read_stock_requests(spark, str(folder))
     got = sorted((r["product_id"], r["reorder_level"]) for r in rows.collect())
-    assert got == [(5, 10.0), (6, 4.0)]
+    assert got == [(5, 10.0), (6, 4.0), (8, 10.0)]
     assert [r["missing_fields"] for r in refused.collect()] == ["Product_Name"]
 
 
@@ -148,12 +200,12 @@ def test_upload_folder_audit(spark, tmp_path):
     folder = tmp_path / "uploads"
     folder.mkdir()
     (folder / "a.csv").write_text('x,y\n1,"multi\nline"\n2,b\n')
-    (folder / "B.CSV").write_text("x,y,z\n")
+    (folder / "B.CSV").write_text('x,"y, or y",z\n')
     (folder / "empty.csv").write_text("")
     (folder / "notes.txt").write_text("hello")
     got = {r["file_name"]: r for r in ingest.audit_upload_folder(spark, str(folder), max_bytes=1000).collect()}
     assert (got["a.csv"]["row_count"], got["a.csv"]["column_count"]) == (2, 2)
-    assert got["B.CSV"]["accepted"] and got["B.CSV"]["row_count"] == 0
+    assert got["B.CSV"]["accepted"] and (got["B.CSV"]["row_count"], got["B.CSV"]["column_count"]) == (0, 3)
     assert got["empty.csv"]["reason"] == "File is empty"
     assert got["notes.txt"]["reason"] == "Only CSV files are accepted"
     big = ingest.audit_upload_folder(spark, str(folder), max_bytes=5).filter("file_name = 'a.csv'").collect()[0]
