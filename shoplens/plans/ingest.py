@@ -5,27 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import sales
-from shoplens.sources import ingest, tables
-from shoplens.sources.storage import fresh_folder
+from shoplens.sources import ingest, sale_csv, store, tables
+from shoplens.sources.storage import ensure_checkpoint_dir, fresh_folder
 
 
-def sale_upload_ingest(spark: SparkSession, folder: str, store: str | None = None, out_dir: str | None = None) -> DataFrame:
+def sale_upload_ingest(spark: SparkSession, folder: str, table: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Check uploaded lines, quarantine rejects, replace each uploading shop's stored lines.
 
-    ``store`` is the stored-transactions folder (one sub-folder per shop); the
-    shops present in the upload are overwritten, the others stay. Returns the
-    accepted rows as stored.
+    ``table`` is the folder of the stored sale lines (``store.stored_rows`` reads them).
+    Every shop in the upload gets its accepted rows, even if there are none; the
+    others keep theirs. Returns this upload's accepted rows.
     """
     out = out_dir or fresh_folder(spark, "sale_upload_ingest")
-    target = store or f"{out}/stored_lines"
     lines = tables.sale_lines(spark, folder)
     ingest.ingest_rejects(lines).write.mode("overwrite").parquet(f"{out}/rejected")
-    accepted = ingest.accepted_lines(lines)
-    ingest.replace_shop_lines(accepted, target)
-    stored = spark.read.parquet(target)
-    rejected = spark.read.parquet(f"{out}/rejected")
-    ingest.upload_report(stored, rejected).write.mode("overwrite").parquet(f"{out}/report")
-    return stored.select(*ingest.STORED_LINE_COLUMNS)
+    accepted = store.replace_shops(ingest.accepted_lines(lines), lines.select("shop_id"), table or f"{out}/stored_lines")
+    ingest.upload_report(accepted, spark.read.parquet(f"{out}/rejected")).write.mode("overwrite").parquet(f"{out}/report")
+    return accepted
+
+
+def csv_upload_run(spark: SparkSession, folder: str, table: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Load the uploaded sale files: check each, unify column names, replace each shop's stored sales.
+
+    Only a shop's last accepted file counts. A report of all files and the refused
+    records with their reason are written beside the result.
+    """
+    out = out_dir or fresh_folder(spark, "csv_upload_run")
+    ensure_checkpoint_dir(spark)
+    files = tables.read_table(spark, folder, "sale_files")
+    parsed = sale_csv.parse_files(files).checkpoint()
+    sale_csv.file_report(files, parsed).write.mode("overwrite").parquet(f"{out}/files")
+    report = spark.read.parquet(f"{out}/files")
+    records = sale_csv.check_records(parsed).join(report.filter("accepted").select("file_id"), "file_id", "left_semi")
+    records.filter("reason IS NOT NULL").write.mode("overwrite").parquet(f"{out}/refused_records")
+    latest = sale_csv.latest_files(report)
+    sales = records.filter("reason IS NULL").join(latest, "file_id").select(
+        "file_id", "row_number", "shop_id", "transaction_id", "transaction_date", "customer_id", "product_id", "product_name",
+        "category", "quantity", "unit_price", "line_total",
+    )
+    return store.replace_shops(sales, latest, table or f"{out}/stored_sales")
 
 
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,5 +61,5 @@ def shop_profile_check(spark: SparkSession, folder: str, out_dir: str | None = N
 def quoted_csv_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Export the current stock table as fully quoted CSV; returns the written lines."""
     out = out_dir or fresh_folder(spark, "quoted_csv_export")
-    ingest.export_quoted_csv(sales.stock_upsert(spark, folder), out)
+    ingest.export_quoted_csv(sales.current_stock(spark, folder), out)
     return spark.read.text(out)

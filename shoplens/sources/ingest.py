@@ -1,9 +1,7 @@
 """Ingest of uploaded data: sale-line uploads, shop profiles, JSON request rows, CSV files.
 
 Checks are column expressions on the typed rows; rejected rows go to a side
-table with their reason instead of failing the load. Stored sale lines are
-kept as one folder per shop, so replacing a shop's upload overwrites only that
-shop's folder (dynamic partition overwrite).
+table with their reason instead of failing the load.
 """
 
 from __future__ import annotations
@@ -71,17 +69,6 @@ def upload_report(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
     )
 
 
-def replace_shop_lines(accepted: DataFrame, store: str) -> None:
-    """Overwrite the stored lines of exactly the shops present in ``accepted``."""
-    spark = accepted.sparkSession
-    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        accepted.write.mode("overwrite").partitionBy("shop_id").parquet(store)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
-
-
 def shop_profile_check(shops: DataFrame) -> DataFrame:
     """Validate store types against the allowed list; default the digest settings."""
     store_type = F.col("store_type")
@@ -95,16 +82,9 @@ def shop_profile_check(shops: DataFrame) -> DataFrame:
     )
 
 
-# Stock rows as sent in JSON request bodies: {"rows": [{"Product_ID": ..., ...}]}.
-STOCK_REQUEST_SCHEMA = T.StructType([
-    T.StructField("shop_id", T.LongType()),
-    T.StructField("rows", T.ArrayType(T.StructType([
-        T.StructField("Product_ID", T.LongType()),
-        T.StructField("Product_Name", T.StringType()),
-        T.StructField("Current_Stock", T.IntegerType()),
-        T.StructField("Reorder_Level", T.DoubleType()),
-    ]))),
-])
+# Stock rows as sent in JSON request bodies: {"rows": [{"Product_ID": ..., ...}]}. Rows are
+# read as maps, since a map tells a field that is JSON null from one that is absent.
+STOCK_REQUEST_SCHEMA = "shop_id long, rows array<map<string,string>>"
 REQUIRED_STOCK_FIELDS = ["Product_ID", "Product_Name", "Current_Stock"]
 DEFAULT_REORDER_LEVEL = 10.0
 
@@ -116,26 +96,25 @@ def read_stock_requests(spark: SparkSession, path: str) -> tuple[DataFrame, Data
     the rows of the other requests are returned with the reorder default applied.
     """
     requests = spark.read.schema(STOCK_REQUEST_SCHEMA).option("mode", "PERMISSIVE").json(path)
-    requests = requests.withColumn("_file", F.input_file_name())
-    def has(field: str):
-        return lambda r: r[field].isNotNull()
 
-    present = {f: F.exists("rows", has(f)) for f in REQUIRED_STOCK_FIELDS}
-    missing = F.array_compact(F.array(*[F.when(~cond, F.lit(f)) for f, cond in present.items()]))
-    checked = requests.withColumn("_missing", missing)
+    def absent(field: str):
+        return ~F.coalesce(F.exists("rows", lambda row: F.map_contains_key(row, field)), F.lit(False))
+
+    missing = F.array_compact(F.array(*[F.when(absent(f), F.lit(f)) for f in REQUIRED_STOCK_FIELDS]))
+    checked = requests.withColumn("_file", F.input_file_name()).withColumn("_missing", missing)
     refused = checked.filter(F.size("_missing") > 0).select(
         "shop_id", F.col("_file").alias("request"), F.array_join("_missing", ", ").alias("missing_fields")
     )
-    rows = checked.filter(F.size("_missing") == 0).select("shop_id", F.inline("rows"))
-    return rows.select(
-        "shop_id", F.col("Product_ID").alias("product_id"), F.col("Product_Name").alias("product_name"),
-        F.col("Current_Stock").alias("current_stock"),
-        F.coalesce(F.col("Reorder_Level"), F.lit(DEFAULT_REORDER_LEVEL)).alias("reorder_level"),
+    row = checked.filter(F.size("_missing") == 0).select("shop_id", F.explode("rows").alias("row"))
+    return row.select(
+        "shop_id", F.col("row.Product_ID").try_cast("long").alias("product_id"), F.col("row.Product_Name").alias("product_name"),
+        F.col("row.Current_Stock").try_cast("int").alias("current_stock"),
+        F.coalesce(F.col("row.Reorder_Level").try_cast("double"), F.lit(DEFAULT_REORDER_LEVEL)).alias("reorder_level"),
     ), refused
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(path, file_name, size_bytes) of the files directly in ``folder``, empty files included.
+def check_files(spark: SparkSession, folder: str, max_bytes: int = MAX_UPLOAD_BYTES) -> list[tuple[str, str, int, str | None]]:
+    """(path, name, bytes, reason to refuse or None) of the files directly in ``folder``, empty ones included.
 
     Only file-system metadata is read (as Spark's own file index does); data
     sources skip zero-length files, so they cannot list them.
@@ -143,48 +122,44 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    entries = [
-        (st.getPath().toString(), st.getPath().getName(), int(st.getLen()))
-        for st in fs.listStatus(hpath)
-        if st.isFile() and not st.getPath().getName().startswith((".", "_"))
-    ]
-    return spark.createDataFrame(entries, "path string, file_name string, size_bytes long")
+    found = []
+    for status in fs.listStatus(hpath):
+        path, name, size = status.getPath().toString(), status.getPath().getName(), int(status.getLen())
+        if status.isFile() and not name.startswith((".", "_")):
+            reason = (
+                "Only CSV files are accepted" if not name.lower().endswith(".csv")
+                else "File is empty" if size <= 0 else "File exceeds size limit" if size > max_bytes else None
+            )
+            found.append((path, name, size, reason))
+    return found
 
 
 def audit_upload_folder(spark: SparkSession, folder: str, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
     """Per file of an upload folder: size, accepted or the reason, rows and columns of accepted CSVs.
 
-    File sizes come from the binary-file listing (contents are not loaded);
-    rows and header fields are counted by one distributed text scan.
+    Only accepted files are opened.
     """
-    listing = list_files(spark, folder)
-    name = F.lower(F.col("file_name"))
-    size = F.col("size_bytes")
-    reason = (
-        F.when(~name.endswith(".csv"), "Only CSV files are accepted")
-        .when(size <= 0, "File is empty")
-        .when(size > max_bytes, "File exceeds size limit")
-    )
-    files = listing.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    csv_only = "*.[cC][sS][vV]"
-    first_lines = (
-        spark.read.option("pathGlobFilter", csv_only).text(folder)
-        .select("value", F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("_n"))
-        .groupBy("path").agg(F.min_by("value", "_n").alias("_header"))
-    )
-    records = (
-        spark.read.option("pathGlobFilter", csv_only).option("header", True).option("multiLine", True)
-        .csv(folder).select(F.col("_metadata.file_path").alias("path"))
-        .groupBy("path").agg(F.count(F.lit(1)).alias("row_count"))
-    )
-    joined = files.join(first_lines, "path", "left").join(records, "path", "left")
-    return joined.select(
-        "file_name", "size_bytes", "accepted", "reason",
-        F.when(F.col("accepted"), F.coalesce(F.col("row_count"), F.lit(0))).cast("long").alias("row_count"),
-        F.when(F.col("accepted"), F.size(F.split("_header", ","))).cast("int").alias("column_count"),
+    checked = check_files(spark, folder, max_bytes)
+    files = spark.createDataFrame(checked, "path string, file_name string, size_bytes long, reason string")
+    accepted = [path for path, _, _, reason in checked if reason is None]
+    counts = _count_records(spark, accepted) if accepted else spark.createDataFrame([], "path string, records long, columns int")
+    ok = F.col("reason").isNull()
+    return files.join(counts, "path", "left").select(
+        "file_name", "size_bytes", ok.alias("accepted"), "reason",
+        F.when(ok, F.coalesce("records", F.lit(0))).alias("row_count"), F.when(ok, F.col("columns")).alias("column_count"),
     )
 
 
+def _count_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Data records and header fields of each CSV file."""
+    path = F.col("_metadata.file_path").alias("path")
+    lines = spark.read.text(paths).select("value", path, F.monotonically_increasing_id().alias("_n"))
+    fields = F.size(F.split(F.regexp_replace("_header", '"[^"]*"', ""), ","))  # commas in quotes separate nothing
+    headers = lines.groupBy("path").agg(F.min_by("value", "_n").alias("_header")).select("path", fields.cast("int").alias("columns"))
+    records = spark.read.option("header", True).option("multiLine", True).csv(paths).select(path)
+    return headers.join(records.groupBy("path").agg(F.count(F.lit(1)).alias("records")), "path", "left")
+
+
 # Declared types of an uploaded sale-line CSV (header line, columns by name).
 SALE_LINE_CSV_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("shop_id", T.LongType()),
@@ -201,8 +176,8 @@ SALE_LINE_CSV_SCHEMA = T.StructType([
 CORRUPT = "_corrupt_record"
 
 
-def read_uploaded_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(rows, unreadable): the sale lines of the CSV files in ``folder`` with declared types.
+def read_uploaded_lines(spark: SparkSession, folder: str, max_bytes: int = MAX_UPLOAD_BYTES) -> tuple[DataFrame, DataFrame]:
+    """(rows, unreadable): the sale lines of the accepted CSV files in ``folder`` with declared types.
 
     Rows whose fields do not parse as their declared types are not dropped
     silently: they come back in ``unreadable`` with the file and the raw text.
@@ -214,8 +189,8 @@ def read_uploaded_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
     raw = (
         spark.read.schema(schema)
         .option("header", True).option("multiLine", True).option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT).option("pathGlobFilter", "*.[cC][sS][vV]")
-        .csv(folder)
+        .option("columnNameOfCorruptRecord", CORRUPT)
+        .csv([path for path, _, _, reason in check_files(spark, folder, max_bytes) if reason is None])
         .withColumn("_file", F.col("_metadata.file_path"))
         .checkpoint(eager=True)
     )
@@ -231,15 +206,12 @@ def quarantine_uploads(spark: SparkSession, folder: str, quarantine: str, max_by
     """Audit an upload folder and write the refused files (path, size, reason) to ``quarantine``.
 
     The files themselves stay where they are: a refused file may be far larger
-    than any accepted one, so it is listed for the loader to skip, not copied.
+    than any accepted one. ``read_uploaded_lines`` skips the same files.
     Returns the audit of every file.
     """
-    audit = audit_upload_folder(spark, folder, max_bytes)
-    listing = list_files(spark, folder).select("file_name", "path")
-    audit.filter(~F.col("accepted")).join(listing, "file_name").select(
-        "path", "file_name", "size_bytes", "reason"
-    ).write.mode("overwrite").parquet(quarantine)
-    return audit
+    refused = [row for row in check_files(spark, folder, max_bytes) if row[3] is not None]
+    spark.createDataFrame(refused, "path string, file_name string, size_bytes long, reason string").write.mode("overwrite").parquet(quarantine)
+    return audit_upload_folder(spark, folder, max_bytes)
 
 
 def quoted_csv(df: DataFrame) -> DataFrame:
