@@ -16,13 +16,15 @@ REPORTS = {
     "margin_bands": sales.margin_bands, "dead_stock": sales.dead_stock, "margin_summary": sales.margin_summary,
     "price_what_if": sales.price_what_if, "top_products": sales.top_products, "shop_kpis": sales.shop_kpis,
     "revenue_by_channel": sales.revenue_by_channel, "revenue_by_category": sales.revenue_by_category,
-    "sales_profile": sales.sales_profile,
+    "sales_profile": sales.sales_profile, "stock_cover_days": sales.stock_cover_days,
     # customers and baskets
     "item_support": customers.item_support, "basket_pairs": customers.basket_pairs, "basket_top": customers.basket_top,
     "basket_kpis": customers.basket_kpis, "basket_fpgrowth": customers.basket_fpgrowth, "rfm_base": customers.rfm_base,
     "rfm_scores": customers.rfm_scores, "rfm_recency_by_value": customers.rfm_recency_by_value,
     "rfm_segments": customers.rfm_segments, "rfm_segment_summary": customers.rfm_segment_summary,
     "at_risk_customers": customers.at_risk_customers,
+    "basket_rules_by_category": customers.basket_rules_by_category,
+    "customer_contacts_run": customers.customer_contacts_run,
     # inventory health
     "health_vector": stock.health_vector, "wellness_index": stock.wellness_index,
     "health_status_counts": stock.health_status_counts, "priority_alerts": stock.priority_alerts,
@@ -37,6 +39,7 @@ REPORTS = {
     "series_tail": series.series_tail, "adf_test": models.adf_test, "vif": models.vif,
     "holt_winters": models.holt_winters, "model_mae": models.model_mae, "model_winner": models.model_winner,
     "forecast_service_run": models.forecast_service_run, "feature_run": models.feature_run,
+    "forecast_requests_run": models.forecast_requests_run,
     # keyword audit
     "text_tokens": text.text_tokens, "phrase_matches": text.phrase_matches, "keyword_density": text.keyword_density,
     "keyword_errors": text.keyword_errors, "text_audit_run": text.text_audit_run,
@@ -46,14 +49,15 @@ REPORTS = {
     "impute_category_median": quality.impute_category_median,
     "approx_category_median": quality.approx_category_median, "map_marketplace": quality.map_marketplace,
     "map_retail": quality.map_retail, "unify_feeds": quality.unify_feeds,
+    "all_sales_run": quality.all_sales_run,
     # ingest
-    "sale_upload_ingest": ingest.sale_upload_ingest, "ingest_rejects": ingest.ingest_rejects,
+    "csv_upload_run": ingest.csv_upload_run, "sale_upload_ingest": ingest.sale_upload_ingest, "ingest_rejects": ingest.ingest_rejects,
     "shop_profile_check": ingest.shop_profile_check, "quoted_csv_export": ingest.quoted_csv_export,
     # events
     "event_ingest_stream": events.event_ingest_stream, "event_counters_stream": events.event_counters_stream,
     "calls_per_window": events.calls_per_window, "rate_window_audit": events.rate_window_audit,
     "rate_window_stream": events.rate_window_stream,
     # jobs
-    "weekly_digest": runs.weekly_digest, "dashboard_refresh": runs.dashboard_refresh,
+    "full_digest_run": runs.full_digest_run, "weekly_digest": runs.weekly_digest, "dashboard_refresh": runs.dashboard_refresh,
     "replenishment_run": runs.replenishment_run,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shoplens.operators.sales_sql import CLEAN_LINES_CTE, round_sql
+from shoplens.operators.sales_sql import CLEAN_LINES_CTE, round_sql, trim_sql
 
 RECEIPTS_CTE = f"""{CLEAN_LINES_CTE},
 ritems AS (SELECT DISTINCT shop_id, transaction_id, product_id FROM clean),
@@ -150,3 +150,23 @@ SELECT shop_id, customer_id, MAX(sale_date) AS last_purchase,
   CAST(date_diff('day', MAX(sale_date), DATE '2025-01-01') AS INTEGER) AS days_since
 FROM clean WHERE customer_id IS NOT NULL AND sale_date <= DATE '2025-01-01'
 GROUP BY ALL HAVING date_diff('day', MAX(sale_date), DATE '2025-01-01') >= 30"""
+
+BASKET_RULES_BY_CATEGORY_SQL = f"""WITH {PAIRS_CTE},
+cats AS (SELECT shop_id, product_id, MIN(category) AS category FROM clean GROUP BY ALL),
+rules AS (
+  SELECT p.shop_id, LEAST(ca.category, cb.category) AS category_a, GREATEST(ca.category, cb.category) AS category_b,
+    p.co_occurrences, (p.co_occurrences / na.orders) / (nb.orders / t.total_orders) AS lift
+  FROM pair_counts p JOIN totals t USING (shop_id)
+  JOIN isupport na ON na.shop_id = p.shop_id AND na.product_id = p.product_a
+  JOIN isupport nb ON nb.shop_id = p.shop_id AND nb.product_id = p.product_b
+  JOIN cats ca ON ca.shop_id = p.shop_id AND ca.product_id = p.product_a
+  JOIN cats cb ON cb.shop_id = p.shop_id AND cb.product_id = p.product_b
+)
+SELECT shop_id, category_a, category_b, COUNT(*) AS pair_count, SUM(co_occurrences) AS co_occurrences,
+  SUM(lift * co_occurrences) / SUM(co_occurrences) AS mean_lift, MAX(lift) AS best_lift
+FROM rules GROUP BY ALL"""
+
+CUSTOMER_CONTACTS_SQL = f"""WITH seg AS ({RFM_SEGMENTS_SQL})
+SELECT s.customer_id, s.shop_id, s.first_name, s.last_name, s.email, s.loyalty_tier, g.segment, g.last_purchase, g.recency_days,
+  COALESCE(g.frequency, 0) AS frequency, COALESCE(g.monetary, 0.0) AS monetary
+FROM shoppers s LEFT JOIN seg g ON g.shop_id = s.shop_id AND g.customer_id = {trim_sql("s.customer_id")}"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import round_half_even, safe_div
+from shoplens.functions.ranking import exact_rank
 
 # Service-level factors of the low and high bands next to the chosen one.
 LOW_SERVICE_Z = 1.28
@@ -46,21 +47,23 @@ def padded_demand(daily: DataFrame, stock_rows: DataFrame) -> DataFrame:
 
     ``daily`` are the rows of ``daily_demand``.
     """
-    days = shop_calendar(daily).select(
-        "shop_id", F.explode(F.sequence("first_day", "last_day")).alias("day")
-    )
     units = daily.select(
         "shop_id", "product_id", F.col("sale_date").alias("day"), "units"
     )
-    grid = stock_rows.select("shop_id", "product_id").join(days, "shop_id")
+    # Each item meets one calendar row and unfolds its days after that.
+    grid = stock_rows.select("shop_id", "product_id").join(shop_calendar(daily), "shop_id").select(
+        "shop_id", "product_id", F.explode(F.sequence("first_day", "last_day")).alias("day")
+    )
     return grid.join(units, ["shop_id", "product_id", "day"], "left").select(
         "shop_id", "product_id", "day", F.coalesce("units", F.lit(0)).cast("long").alias("units")
     )
 
 
-def demand_mad(daily_units: DataFrame, repaired: DataFrame) -> DataFrame:
+def demand_mad(daily_units: DataFrame, repaired: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Mean, MAD, sample deviation, peak and CV of daily demand per stock item.
 
+    ``carried`` names further stock columns to keep.
+
     ``daily_units`` are the rows of ``daily_demand``; the calendar comes from
     the same rows, so the sale lines are aggregated once.
     """
@@ -79,7 +82,7 @@ def demand_mad(daily_units: DataFrame, repaired: DataFrame) -> DataFrame:
         F.sum(F.abs(F.col("d") - F.col("mean_d"))).alias("abs_dev"),
         F.sum((F.col("d") - F.col("mean_d")) * (F.col("d") - F.col("mean_d"))).alias("sq_dev"),
     )
-    items = repaired.select("shop_id", "product_id", "product_name", "category")
+    items = repaired.select("shop_id", "product_id", "product_name", "category", *carried)
     joined = items.join(calendar, "shop_id", "left").join(
         stats.drop("n_days"), ["shop_id", "product_id"], "left"
     )
@@ -100,6 +103,7 @@ def demand_mad(daily_units: DataFrame, repaired: DataFrame) -> DataFrame:
         n_sale.cast("int").alias("days_with_sales"),
         n_total.cast("int").alias("total_days"),
         cv.alias("demand_cv"),
+        *carried,
     )
 
 
@@ -126,18 +130,16 @@ def safety_stock(mad: DataFrame, lead_time_days: int = 7, service_level_z: float
     )
 
 
-def reorder_point(
-    mad: DataFrame, repaired: DataFrame, lead_time_days: int = 7, service_level_z: float = 1.65
-) -> DataFrame:
+#: Stock columns that ``reorder_point`` needs beside the demand measures.
+STOCK_STATE = ("current_stock", "reorder_level")
+
+
+def reorder_point(mad: DataFrame, lead_time_days: int = 7, service_level_z: float = 1.65) -> DataFrame:
     """Reorder points for three service levels, order-now flag and shortfall.
 
-    Safety stock is computed on the demand rows themselves (no join back), and
-    the stock columns come from one join with the repaired stock.
+    ``mad`` are rows of ``demand_mad`` that carry STOCK_STATE, so nothing is joined.
     """
-    stock = repaired.select("shop_id", "product_id", "current_stock", "reorder_level")
-    base = mad.withColumns(_safety_columns(lead_time_days, service_level_z)).join(
-        stock, ["shop_id", "product_id"], "left"
-    )
+    base = mad.withColumns(_safety_columns(lead_time_days, service_level_z))
     lead = F.lit(float(lead_time_days))
 
     def rop(ss_col: str):
@@ -160,6 +162,23 @@ def reorder_point(
     )
 
 
+def cover_days(rop: DataFrame, daily: DataFrame) -> DataFrame:
+    """Days that the stock of each reorder-point row lasts, ranked within the shop.
+
+    ``daily`` are the rows of ``daily_demand``. The quotient of two whole numbers is
+    rounded once, so equal fractions give equal doubles and tie as they should.
+    """
+    units = daily.groupBy("shop_id", "product_id").agg(F.sum("units").alias("_units"))
+    days = shop_calendar(daily).select("shop_id", "total_days")
+    cover = safe_div(F.col("current_stock") * F.col("total_days"), "_units")
+    rows = rop.join(units, ["shop_id", "product_id"], "left").join(days, "shop_id", "left").withColumn("cover_days", cover)
+    ranked = exact_rank(rows, ["shop_id"], [F.col("cover_days").asc_nulls_last(), F.col("product_id")], "urgency_rank")
+    return ranked.select(
+        "shop_id", "product_id", "product_name", "current_stock", "avg_daily_demand", "cover_days", "rop", "order_now",
+        F.col("urgency_rank").cast("int").alias("urgency_rank"),
+    )
+
+
 def demand_extremes(mad: DataFrame) -> DataFrame:
     """Most and least volatile item per shop by MAD; ties go to the smallest id."""
     item = F.struct("product_id", "product_name", "mad")

@@ -164,10 +164,13 @@ VIF_SCHEMA = "shop_id long, feature string, vif double, status string, vif_rank
 def vif_from_gram(g: np.ndarray) -> list[float | None]:
     """VIF_j = G_jj x (G^-1)_jj: the uncentred R^2 of feature j on the others, no constant."""
     k = g.shape[0]
-    if np.linalg.matrix_rank(g) < k:
+    size = np.sqrt(np.diag(g))
+    if not (size > 0).all():
         return [None] * k
-    inv = np.linalg.inv(g)
-    return [_round(float(g[j, j] * inv[j, j]), 2) for j in range(k)]
+    scaled = g / np.outer(size, size)  # features of any unit weigh the same in the rank test
+    if np.linalg.matrix_rank(scaled, tol=1e-12) < k:
+        return [None] * k
+    return [_round(float(v), 2) for v in np.diag(np.linalg.inv(scaled))]
 
 
 def _vif_shop(pdf: pd.DataFrame) -> pd.DataFrame:

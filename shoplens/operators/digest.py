@@ -10,10 +10,13 @@ no customer x week grid is ever built.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import round_half_even
+from shoplens.operators import health, series
 
 AT_RISK_DAYS = 30
 SUBJECT_PREFIX = "Your store this week — $"
@@ -109,3 +112,65 @@ def send_log(digests: DataFrame, shops: DataFrame) -> DataFrame:
         "shop_id", "week_start", F.col("digest_email").alias("sent_to"), "subject",
         F.current_timestamp().alias("logged_at"),
     )
+
+
+# ---- parts of the complete digest of one week, one row per shop each --------------------------
+
+
+def week_totals(clean: DataFrame, week_end: dt.date) -> DataFrame:
+    """Revenue and orders of the week up to ``week_end``, and the week before's revenue."""
+    days_back = F.datediff(F.lit(week_end), "sale_date")
+    this, before = days_back < 7, (days_back >= 7) & (days_back < 14)
+    cents = F.col("line_total").cast("decimal(22,2)")
+    return clean.filter(days_back < 14).groupBy("shop_id").agg(
+        F.sum(F.when(this, F.col("line_total"))).alias("total_revenue"), F.sum(F.when(this, cents)).alias("_exact_revenue"),
+        F.countDistinct(F.when(this, F.col("transaction_id"))).alias("total_orders"), F.sum(F.when(before, F.col("line_total"))).alias("_prior"),
+    )
+
+
+def wellness(scored: DataFrame) -> DataFrame:
+    return health.wellness_index(scored).select(
+        "shop_id", round_half_even("wellness_score", 0).cast("int").alias("wellness_score"), F.col("interpretation").alias("wellness_interpretation")
+    )
+
+
+def alert_lines(alerts: DataFrame) -> DataFrame:
+    """The few lines of ``health.digest_alerts`` in their order."""
+    lines = F.array_sort(F.collect_list(F.struct("priority", "line")))
+    return alerts.groupBy("shop_id").agg(F.transform(lines, lambda x: x["line"]).alias("priority_alerts"))
+
+
+def next_week_forecast(clean: DataFrame, week_end: dt.date) -> DataFrame:
+    """Projected revenue of the seven days after ``week_end``; a shop's silent days up to it count as zero."""
+    lines = clean.select("shop_id", "sale_date", "line_total")
+    ended = lines.select("shop_id").distinct().withColumns({"sale_date": F.lit(week_end), "line_total": F.lit(0.0)})
+    daily = series.daily_revenue(lines.unionByName(ended))
+    ahead = series.ema_forecast(series.with_ema(daily, (14,)), 14, horizon=7)
+    return ahead.groupBy("shop_id").agg(F.sum("ema_forecast").alias("forecast_next_7d"))
+
+
+def keyword_tip(results: DataFrame) -> DataFrame:
+    """Advice on the worst keyword of each shop's audited texts (rows of ``text_audit.keyword_results``)."""
+    scored = F.col("error").isNull() & F.col("keyword").isNotNull() & ~F.col("blank") & ~F.col("empty_phrase")
+    worst = results.groupBy("shop_id").agg(
+        F.min(F.when(scored, F.struct("score", "normalized_phrase", "density_pct", "zone"))).alias("w")
+    )
+    advice = F.when(F.col("w.density_pct") < 1, "use it more often").when(F.col("w.density_pct") > 3.5, "use it less often").otherwise("keep it so")
+    tip = F.format_string("'%s' makes up %.1f%% of your text (%s): %s.", "w.normalized_phrase", "w.density_pct", "w.zone", advice)
+    return worst.select("shop_id", F.coalesce(F.when(F.col("w").isNotNull(), tip), F.lit("Add text and keywords to have your page checked.")).alias("seo_tip"))
+
+
+def full_digest(shops: DataFrame, parts: list[DataFrame], week_end: dt.date) -> DataFrame:
+    """Join the parts to the shop list; a part that has nothing on a shop counts as none."""
+    rows = shops.select("shop_id", F.col("digest_email").alias("recipient_email"), "store_name")
+    for part in parts:
+        rows = rows.join(part, "shop_id", "left")
+    rows = rows.withColumns({c: F.coalesce(c, F.lit(0)).cast("long") for c in ("total_orders", "alert_count", "at_risk_customers")})
+    revenue, prior = F.coalesce("total_revenue", F.lit(0.0)), F.coalesce("_prior", F.lit(0.0))
+    return rows.select(
+        "shop_id", "recipient_email", "store_name", F.lit(week_end - dt.timedelta(days=6)).alias("week_start"), F.lit(week_end).alias("week_end"),
+        revenue.alias("total_revenue"), F.when(prior != 0, round_half_even((revenue - prior) / prior * 100, 1)).alias("revenue_change_pct"),
+        "total_orders", "wellness_score", "wellness_interpretation", "alert_count",
+        F.coalesce("priority_alerts", F.array().cast("array<string>")).alias("priority_alerts"), "at_risk_customers", "top_combo",
+        "forecast_next_7d", "seo_tip", subject_line(F.coalesce("_exact_revenue", F.lit(0).cast("decimal(22,2)")), F.col("alert_count")).alias("subject"),
+    )

@@ -2,7 +2,7 @@
 
 Each shop's daily series (one value per day) is fitted in ``applyInPandas``:
 the smoothing parameters are searched on a grid, all grid points at once as
-numpy vectors, so one pass over the days scores every candidate. The grid
+numpy vectors, so one pass over the days sums up every candidate's error. The grid
 contains the baseline parameters (0.2, 0.1, 0.1), so the chosen fit is never
 worse than that baseline.
 """
@@ -33,30 +33,34 @@ def start_values(y: np.ndarray, m: int) -> tuple[float, float, np.ndarray]:
     return level0, trend0, y[:m] - level0
 
 
-def hw_run(y: np.ndarray, m: int, a, b, g, level0: float, trend0: float, season0: np.ndarray):
-    """Run the recursions for vectors of (a, b, g); returns fitted (n x G), level, trend, seasons."""
+def hw_steps(y: np.ndarray, m: int, a, b, g, level0: float, trend0: float, season0: np.ndarray):
+    """Run the recursions for vectors of (a, b, g); yields the fitted values of each day, then the end state."""
     a, b, g = (np.atleast_1d(np.asarray(v, dtype=float)) for v in (a, b, g))
-    size = a.shape[0]
-    level = np.full(size, level0)
-    trend = np.full(size, trend0)
-    season = np.tile(season0.reshape(m, 1), (1, size))  # row i = s(t - m + i)
-    fitted = np.empty((len(y), size))
+    level, trend = np.full(len(a), level0), np.full(len(a), trend0)
+    season = np.repeat(season0.reshape(m, 1), len(a), axis=1)  # row t mod m holds the season of day t
     for t, obs in enumerate(y):
-        s_old = season[0]
-        fitted[t] = level + trend + s_old
+        s_old = season[t % m].copy()
+        yield level + trend + s_old
         new_level = a * (obs - s_old) + (1 - a) * (level + trend)
         trend = b * (new_level - level) + (1 - b) * trend
         level = new_level
-        s_new = g * (obs - level) + (1 - g) * s_old
-        season = np.vstack([season[1:], s_new])
-    return fitted, level, trend, season
+        season[t % m] = g * (obs - level) + (1 - g) * s_old
+    yield level, trend, np.roll(season, -(len(y) % m), axis=0)
+
+
+def hw_run(y: np.ndarray, m: int, a: float, b: float, g: float, level0: float, trend0: float, season0: np.ndarray):
+    """Fitted values of one parameter set, and the level, trend and next seasons after the last day."""
+    *fitted, (level, trend, season) = hw_steps(y, m, a, b, g, level0, trend0, season0)
+    return np.array([f[0] for f in fitted]), float(level[0]), float(trend[0]), season[:, 0]
 
 
 def _best_on_grid(y, m, axes, level0, trend0, season0):
-    aa, bb, gg = np.meshgrid(*axes, indexing="ij")
-    a, b, g = aa.ravel(), bb.ravel(), gg.ravel()
-    fitted, _, _, _ = hw_run(y, m, a, b, g, level0, trend0, season0)
-    sse = np.sum((fitted - y.reshape(-1, 1)) ** 2, axis=0)
+    """The grid point with the least squared error, which is summed up day by day."""
+    a, b, g = (axis.ravel() for axis in np.meshgrid(*axes, indexing="ij"))
+    sse = np.zeros(len(a))
+    with np.errstate(over="ignore", invalid="ignore"):
+        for obs, fitted in zip(y, hw_steps(y, m, a, b, g, level0, trend0, season0)):
+            sse += (fitted - obs) ** 2
     sse = np.where(np.isfinite(sse), sse, np.inf)
     best = int(np.argmin(sse))
     return (float(a[best]), float(b[best]), float(g[best])), float(sse[best])
@@ -77,44 +81,90 @@ def fit_holt_winters(y: np.ndarray, m: int):
     return best, level0, trend0, season0
 
 
-def _hw_shop(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("day")
-    shop = int(pdf["shop_id"].iloc[0])
-    days = pd.to_datetime(pdf["day"]).dt.date.to_numpy()
-    y = pdf["revenue"].to_numpy(dtype=float)
-    n = len(y)
-    m = min(MAX_PERIOD, n // 2)
-    ok = n >= 2 * m and m >= 2
-    base = {"shop_id": shop, "hw_ok": ok}
-    if not ok:
+PARAMETERS = ["hw_ok", "alpha", "beta", "gamma", "level0", "trend0", "season0"]
+
+
+def fit_series(days: np.ndarray, y: np.ndarray, horizon: int, max_period: int) -> pd.DataFrame:
+    """Fitted values of a daily series and its forecast; without a fit, days with null values."""
+    m = min(max_period, len(y) // 2)
+    if m < 2:
         out = pd.DataFrame({"day": days, "kind": "fitted", "actual": y, "value": np.nan})
-        for c in ["alpha", "beta", "gamma", "level0", "trend0", "season0"]:
-            out[c] = None
-        out["shop_id"], out["hw_ok"] = shop, False
-        return out[["shop_id", "day", "kind", "actual", "value", "hw_ok", "alpha", "beta", "gamma", "level0",
-                    "trend0", "season0"]]
+        return out.assign(**{**dict.fromkeys(PARAMETERS), "hw_ok": False})
     (a, b, g), level0, trend0, season0 = fit_holt_winters(y, m)
     fitted, level, trend, season = hw_run(y, m, a, b, g, level0, trend0, season0)
-    level, trend, season = float(level[0]), float(trend[0]), season[:, 0]
-    # season[i] = s(n - m + 1 + i); forecast(n + h) uses s(n + h - m k) with k smallest so index <= n.
-    forecast = [level + h * trend + season[(h - 1) % m] for h in range(1, HORIZON + 1)]
-    last = days[-1]
-    ahead = [last + pd.Timedelta(days=h) for h in range(1, HORIZON + 1)]
-    params = {**base, "alpha": a, "beta": b, "gamma": g, "level0": level0, "trend0": trend0,
-              "season0": [float(v) for v in season0]}
-    fit_rows = pd.DataFrame({"day": days, "kind": "fitted", "actual": y, "value": fitted[:, 0]})
-    fc_rows = pd.DataFrame({"day": ahead, "kind": "forecast", "actual": np.nan, "value": forecast})
-    out = pd.concat([fit_rows, fc_rows], ignore_index=True)
-    for k, v in params.items():
-        out[k] = [v] * len(out) if k == "season0" else v
-    return out[["shop_id", "day", "kind", "actual", "value", "hw_ok", "alpha", "beta", "gamma", "level0",
-                "trend0", "season0"]]
+    ahead = np.arange(1, horizon + 1)
+    forecast = level + ahead * trend + season[(ahead - 1) % m]
+    out = pd.DataFrame({
+        "day": np.concatenate([days, [days[-1] + pd.Timedelta(days=int(h)) for h in ahead]]),
+        "kind": ["fitted"] * len(y) + ["forecast"] * horizon,
+        "actual": np.concatenate([y, np.full(horizon, np.nan)]), "value": np.concatenate([fitted, forecast]),
+    })
+    return out.assign(hw_ok=True, alpha=a, beta=b, gamma=g, level0=level0, trend0=trend0, season0=[season0.tolist()] * len(out))
+
+
+def _series_of(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    pdf = pdf.sort_values("day")
+    return pd.to_datetime(pdf["day"]).dt.date.to_numpy(), pdf["revenue"].to_numpy(dtype=float)
 
 
 def holt_winters(daily: DataFrame) -> DataFrame:
     """Fitted values and a 14-day forecast per shop; hw_ok false when the series is too short."""
     ensure_library_on_workers(daily.sparkSession)
-    return daily.select("shop_id", "day", "revenue").groupBy("shop_id").applyInPandas(_hw_shop, HW_SCHEMA)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = fit_series(*_series_of(pdf), HORIZON, MAX_PERIOD)
+        return out.assign(shop_id=int(pdf["shop_id"].iloc[0]))[["shop_id", "day", "kind", "actual", "value", *PARAMETERS]]
+
+    return daily.select("shop_id", "day", "revenue").groupBy("shop_id").applyInPandas(fit, HW_SCHEMA)
+
+
+REQUEST_DEFAULTS = {"forecast_days": 14, "ema_span": 7, "seasonal_period": 7}
+MIN_DAYS = 3
+ANSWER_COLUMNS = ["day", "kind", "actual", "sma", "ema", "hw", *PARAMETERS]
+
+
+def check_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
+    """Forecast requests with their defaults filled in, and ``reason`` where one can't be answered."""
+    days = daily.groupBy("shop_id").agg(F.count(F.lit(1)).alias("_days"))
+    filled = requests.join(days, "shop_id", "left").withColumns({c: F.coalesce(c, F.lit(v)) for c, v in REQUEST_DEFAULTS.items()})
+    reason = F.when(F.least(*REQUEST_DEFAULTS) < 1, "days, span and period must be at least 1").when(
+        F.coalesce("_days", F.lit(0)) < MIN_DAYS, f"at least {MIN_DAYS} days of sales are needed"
+    )
+    return filled.withColumn("reason", reason).drop("_days")
+
+
+def answer_requests(requests: DataFrame, daily: DataFrame, sma_window: int = 7) -> DataFrame:
+    """History, moving averages, Holt-Winters fit and forecast for every request that can be answered.
+
+    ``requests`` are rows of ``check_requests``. Each set of parameters is computed
+    once per shop, however many requests share it.
+    """
+    ensure_library_on_workers(daily.sparkSession)
+    keys = ["shop_id", *REQUEST_DEFAULTS]
+
+    def answer(pdf: pd.DataFrame) -> pd.DataFrame:
+        shop_id, horizon, span, period = (int(pdf[c].iloc[0]) for c in keys)
+        days, y = _series_of(pdf)
+        out = fit_series(days, y, horizon, period).rename(columns={"value": "hw"})
+        history, revenue = out["kind"] == "fitted", pd.Series(y)
+        out["kind"] = np.where(history, "history", "forecast")
+        out["sma"] = revenue.rolling(sma_window, min_periods=1).mean().reindex(out.index)
+        out["ema"] = revenue.ewm(span=span, adjust=False).mean().reindex(out.index)
+        return out.assign(shop_id=shop_id, forecast_days=horizon, ema_span=span, seasonal_period=period)[[*keys, *ANSWER_COLUMNS]]
+
+    asked = requests.filter("reason IS NULL")
+    series = asked.select(*keys).distinct().join(daily.select("shop_id", "day", "revenue"), "shop_id")
+    answers = series.groupBy(*keys).applyInPandas(answer, (
+        "shop_id long, forecast_days int, ema_span int, seasonal_period int, day date, kind string, actual double, sma double, ema double, "
+        "hw double, hw_ok boolean, alpha double, beta double, gamma double, level0 double, trend0 double, season0 array<double>"
+    ))
+    return asked.select("request_id", *keys).join(answers, keys).select("request_id", "day", "shop_id", *ANSWER_COLUMNS[1:])
+
+
+def request_errors(answers: DataFrame) -> DataFrame:
+    """Mean absolute error of each model per request."""
+    history = answers.filter("kind = 'history'")
+    return history.groupBy("request_id").agg(*[F.avg(F.abs(F.col("actual") - F.col(c))).alias(f"mae_{c}") for c in ("sma", "ema", "hw")])
 
 
 def model_mae(daily: DataFrame, sma: DataFrame, ema: DataFrame, hw: DataFrame, min_days: int = 3):

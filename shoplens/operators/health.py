@@ -7,7 +7,7 @@ stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import round_half_even, trunc_int
@@ -36,7 +36,8 @@ def score_and_status(stock: Column, reorder: Column) -> tuple[Column, Column]:
     r = F.coalesce(reorder.cast("double"), F.lit(float(DEFAULT_REORDER_LEVEL)))
     low_span = F.greatest(r - 5, F.lit(1.0))
     warn_span = F.greatest(F.lit(20.0) - r, F.lit(1.0))
-    over = F.greatest(F.lit(50), F.lit(100) - trunc_int((x - 100) / 10 * F.lit(0.15) * 100))
+    # The score never falls below 50, so a larger penalty may stop at 100 before it overflows.
+    over = F.greatest(F.lit(50), F.lit(100) - trunc_int(F.least((x - 100) / 10 * F.lit(0.15) * 100, F.lit(100.0))))
     score = (
         F.when(x == 0, F.lit(0))
         .when(x <= 5, trunc_int(x / 5 * 20))
@@ -127,20 +128,25 @@ def health_search(health: DataFrame, shop_id: int, q: str, status: str = "All")
     )
 
 
-def stock_vs_rop(rop: DataFrame, health: DataFrame) -> DataFrame:
+def stock_vs_rop(rop: DataFrame) -> DataFrame:
     """Reorder point, safety stock and current stock side by side with the health status."""
-    status = health.select("shop_id", "product_id", "health_status")
-    joined = rop.join(status, ["shop_id", "product_id"], "left")
-    return joined.select(
+    _, status = score_and_status(F.col("current_stock"), F.col("reorder_level"))
+    return rop.select(
         "shop_id", "product_id", "product_name", "current_stock", "safety_stock", "rop",
-        (F.col("current_stock") - F.col("rop")).alias("gap"), "health_status",
+        (F.col("current_stock") - F.col("rop")).alias("gap"), status.alias("health_status"),
     )
 
 
-def digest_alerts(alerts: DataFrame, top: int = 5) -> DataFrame:
-    """The first alerts of each shop as the weekly digest lists them."""
+def digest_alerts(health: DataFrame, top: int = 5) -> DataFrame:
+    """The first alerts of each shop as the weekly digest lists them.
+
+    ``row_number() <= top`` is planned as a group limit: each task keeps only its
+    own first rows before the shuffle.
+    """
+    order = Window.partitionBy("shop_id").orderBy(severity_of(F.col("health_status")), "health_score", "product_id")
+    alerts = health.filter(F.col("health_status").isin(list(DEFAULT_ALERT_STATUSES)))
     name = F.coalesce(F.col("product_name"), F.col("product_id").cast("string"))
-    return alerts.filter(F.col("priority") <= top).select(
+    return alerts.withColumn("priority", F.row_number().over(order)).filter(F.col("priority") <= top).select(
         "shop_id", "priority", "product_id", name.alias("display_name"), "health_status",
         F.concat(name, F.lit(" — "), F.col("health_status")).alias("line"),
     )

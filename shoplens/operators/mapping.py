@@ -85,21 +85,50 @@ def unify_feeds(market: DataFrame, retail: DataFrame, rates: DataFrame) -> DataF
 
 
 def unify_report(market: DataFrame, retail: DataFrame, rates: DataFrame, unified: DataFrame) -> DataFrame:
-    """Rows mapped per feed and rows dropped per rule, one row per (step, count)."""
-    mapped_m = map_marketplace(market, rates)
-    mapped_r = map_retail(retail, rates)
-    both = mapped_m.unionByName(mapped_r)
-    counts = [
-        ("market_rows_mapped", mapped_m.select(F.count(F.lit(1)).alias("n"))),
-        ("retail_rows_mapped", mapped_r.select(F.count(F.lit(1)).alias("n"))),
-        ("retail_returns_dropped", retail.filter(~(F.col("quantity") > 0)).select(F.count(F.lit(1)).alias("n"))),
-        ("undated_dropped", both.filter(F.col("transaction_date").isNull()).select(F.count(F.lit(1)).alias("n"))),
-        ("prices_imputed", both.filter(F.col("transaction_date").isNotNull() & F.col("item_price_usd").isNull())
-         .select(F.count(F.lit(1)).alias("n"))),
-        ("unified_rows", unified.select(F.count(F.lit(1)).alias("n"))),
-    ]
-    out = None
-    for step, frame in counts:
-        part = frame.select(F.lit(step).alias("step"), "n")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Rows mapped per feed and rows dropped per rule, one row per (step, count).
+
+    One aggregate per feed counts everything; repeats are the dated rows that the
+    unified table no longer holds.
+    """
+    undated = F.col("transaction_date").isNull()
+
+    def steps(rows: DataFrame, **counts) -> DataFrame:
+        row = rows.agg(*[n.cast("long").alias(step) for step, n in counts.items()])
+        return row.select(F.explode(F.array(*[F.struct(F.lit(s).alias("step"), F.col(s).alias("n")) for s in counts])).alias("s")).select("s.*")
+
+    out = steps(unified, unified_rows=F.count(F.lit(1)), repeats_dropped=-F.count(F.lit(1)))
+    out = out.unionByName(steps(retail.select("quantity"), retail_returns_dropped=F.count_if(~(F.col("quantity") > 0))))
+    for name, mapped in (("market", map_marketplace(market, rates)), ("retail", map_retail(retail, rates))):
+        out = out.unionByName(steps(
+            mapped, **{f"{name}_rows_mapped": F.count(F.lit(1))}, undated_dropped=F.count_if(undated),
+            prices_imputed=F.count_if(~undated & F.col("item_price_usd").isNull()), repeats_dropped=F.count_if(~undated),
+        ))
+    return out.groupBy("step").agg(F.sum("n").alias("n"))
+
+
+# ---- all sales of a shop, from its uploads and both feeds ------------------------------------
+
+
+def uploaded_sales(clean_with_channel: DataFrame, rates: DataFrame) -> DataFrame:
+    """Clean sale lines in the combined form; ``amount_usd`` is null where the currency has no rate."""
+    return clean_with_channel.join(rates.select("currency", "usd_rate"), "currency", "left").select(
+        F.lit("upload").alias("source"), "shop_id", F.col("sale_date").alias("day"), "channel", "transaction_id",
+        F.col("product_id").cast("string").alias("product_id"), "quantity", "currency", (F.col("line_total") * F.col("usd_rate")).alias("amount_usd"),
+    )
+
+
+def feed_sales(unified: DataFrame) -> DataFrame:
+    """Rows of ``unify_feeds`` in the combined form."""
+    return unified.select(
+        F.lit("feed").alias("source"), "shop_id", F.col("transaction_date").alias("day"), F.col("store_type").alias("channel"),
+        "transaction_id", "product_id", "quantity", F.lit("USD").alias("currency"), F.coalesce("line_total_usd", F.lit(0.0)).alias("amount_usd"),
+    )
+
+
+def daily_channel_revenue(sales: DataFrame) -> DataFrame:
+    """Revenue, units and orders per shop, day and channel over combined sales."""
+    keys = ["shop_id", "day", "channel"]
+    orders = sales.groupBy(*keys, "source", "transaction_id").agg(F.sum("amount_usd").alias("amount"), F.sum("quantity").alias("units"))
+    return orders.groupBy(*keys).agg(
+        F.sum("amount").alias("revenue_usd"), F.sum("units").cast("long").alias("units"), F.count("transaction_id").alias("orders")
+    )

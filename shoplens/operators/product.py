@@ -67,18 +67,17 @@ def product_metrics(daily: DataFrame, repaired: DataFrame) -> DataFrame:
 def product_metrics_filtered(working_set: DataFrame, repaired_shop: DataFrame) -> DataFrame:
     """Dashboard product metrics over a filtered set: zero price and one-day safe.
 
-    The working set is read once: one aggregate per product carries its first
-    and last day, and the set's day span is the range over the shop's rows.
+    One aggregate per product carries its first and last day; the day span is that
+    of the whole set, products without a stock row included.
     """
     sales = working_set.groupBy("shop_id", "product_id").agg(
         F.sum("quantity").cast("long").alias("units"), F.sum("line_total").alias("revenue"),
         F.min("sale_date").alias("_first"), F.max("sale_date").alias("_last"),
     )
-    shop = Window.partitionBy("shop_id")
-    span = F.datediff(F.max("_last").over(shop), F.min("_first").over(shop)) + 1
+    span = sales.groupBy("shop_id").agg((F.datediff(F.max("_last"), F.min("_first")) + 1).alias("_span"))
     base = (
-        repaired_shop.join(sales, ["shop_id", "product_id"], "left")
-        .withColumn("days", F.greatest(F.lit(1), F.coalesce(span, F.lit(1))))
+        repaired_shop.join(sales.drop("_first", "_last"), ["shop_id", "product_id"], "left").join(span, "shop_id", "left")
+        .withColumn("days", F.coalesce("_span", F.lit(1)))
     )
     units = F.coalesce("units", F.lit(0)).cast("long")
     revenue = F.coalesce("revenue", F.lit(0.0))

@@ -128,3 +128,13 @@ SELECT shop_id, store_type, transaction_id, customer_id, product_id, source_pric
 FROM filled
 QUALIFY row_number() OVER (PARTITION BY shop_id, transaction_id, product_id
                            ORDER BY feed, quantity, source_price NULLS LAST) = 1"""
+
+ALL_SALES_SQL = f"""WITH {CLEAN_LINES_CTE}, feeds AS ({UNIFY_FEEDS_SQL}),
+sales AS (
+  SELECT 'upload' AS source, c.shop_id, c.sale_date AS day, c.channel, c.transaction_id, c.quantity, c.line_total * r.usd_rate AS amount
+  FROM channeled c JOIN currency_rates r USING (currency)
+  UNION ALL
+  SELECT 'feed', shop_id, transaction_date, store_type, transaction_id, quantity, COALESCE(line_total_usd, 0) FROM feeds
+)
+SELECT shop_id, day, channel, SUM(amount) AS revenue_usd, SUM(quantity) AS units, COUNT(DISTINCT source || transaction_id) AS orders
+FROM sales GROUP BY ALL"""

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import round_half_even
+from shoplens.functions.columns import round_half_even, trim_space
 from shoplens.functions.ranking import exact_quantiles, exact_rank
+from shoplens.sources.storage import ensure_checkpoint_dir
 
 SEGMENT_EDGES = [(8, "Champion"), (6, "Loyal"), (4, "Potential")]
 SEGMENT_ELSE = "At Risk"
@@ -22,19 +23,20 @@ def rfm_base(clean: DataFrame) -> DataFrame:
 
     The snapshot is the shop's last clean sale day (guests included) plus one.
     Receipts are counted in two aggregation levels (customer and receipt,
-    then customer), which is what a distinct count plans to anyway.
+    then customer), which is what a distinct count plans to anyway. The customer
+    rows are saved, and the snapshot comes from them, so the lines are read once.
     """
-    snapshot = clean.groupBy("shop_id").agg(F.date_add(F.max("sale_date"), 1).alias("snapshot"))
-    known = clean.filter(F.col("customer_id").isNotNull())
-    per_receipt = known.groupBy("shop_id", "customer_id", "transaction_id").agg(
+    ensure_checkpoint_dir(clean.sparkSession)
+    per_receipt = clean.groupBy("shop_id", "customer_id", "transaction_id").agg(
         F.max("sale_date").alias("last_day"), F.sum("line_total").alias("spend")
     )
     per_customer = per_receipt.groupBy("shop_id", "customer_id").agg(
         F.max("last_day").alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("spend").alias("monetary"),
-    )
-    return per_customer.join(snapshot, "shop_id").select(
+    ).checkpoint()
+    snapshot = per_customer.groupBy("shop_id").agg(F.date_add(F.max("last_purchase"), 1).alias("snapshot"))
+    return per_customer.filter(F.col("customer_id").isNotNull()).join(snapshot, "shop_id").select(
         "shop_id", "customer_id", "last_purchase", "frequency", "monetary",
         F.datediff("snapshot", "last_purchase").alias("recency_days"),
     )
@@ -135,3 +137,21 @@ def at_risk_customers(clean: DataFrame, as_of: str = "2025-01-01", days: int = 3
         .agg(F.max("sale_date").alias("last_purchase"))
     )
     return last.withColumn("days_since", F.datediff(day, "last_purchase")).filter(F.col("days_since") >= days)
+
+
+def customer_contacts(segments: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """One row per listed shopper: contact data as given, and segment and measures if they ever bought."""
+    measures = segments.select(
+        "shop_id", F.col("customer_id").alias("_id"), "segment", "last_purchase", "recency_days", "frequency", "monetary"
+    )
+    listed = shoppers.withColumn("_id", trim_space("customer_id"))
+    return listed.join(measures, ["shop_id", "_id"], "left").select(
+        "customer_id", "shop_id", "first_name", "last_name", "email", "loyalty_tier", "segment", "last_purchase", "recency_days",
+        F.coalesce("frequency", F.lit(0)).cast("long").alias("frequency"), F.coalesce("monetary", F.lit(0.0)).alias("monetary"),
+    )
+
+
+def missing_buyers(segments: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Customers with purchases who are not on their shop's list."""
+    listed = shoppers.select("shop_id", trim_space("customer_id").alias("customer_id"))
+    return segments.join(listed, ["shop_id", "customer_id"], "left_anti")

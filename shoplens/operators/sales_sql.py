@@ -338,3 +338,13 @@ SELECT shop_id, COUNT(*) AS line_count, COUNT(DISTINCT transaction_id) AS order_
   SUM(line_total) AS total_revenue,
   list_sort(list_distinct(list(channel) FILTER (WHERE channel IS NOT NULL))) AS channels
 FROM channeled GROUP BY shop_id"""
+
+STOCK_COVER_DAYS_SQL = f"""WITH {REORDER_POINT_CTE},
+sold AS (SELECT shop_id, product_id, SUM(quantity) AS units FROM clean GROUP BY ALL),
+span AS (SELECT shop_id, date_diff('day', MIN(sale_date), MAX(sale_date)) + 1 AS n_days FROM clean GROUP BY shop_id),
+cover AS (
+  SELECT r.shop_id, r.product_id, r.product_name, r.current_stock, r.avg_daily_demand,
+    CAST(r.current_stock AS DOUBLE) * n_days / units AS cover_days, r.rop, r.order_now
+  FROM rop_flags r LEFT JOIN sold USING (shop_id, product_id) LEFT JOIN span USING (shop_id)
+)
+SELECT *, row_number() OVER (PARTITION BY shop_id ORDER BY cover_days ASC NULLS LAST, product_id) AS urgency_rank FROM cover"""

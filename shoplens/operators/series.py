@@ -3,25 +3,25 @@
 A series has one row per calendar day of the shop, so after the first
 aggregate a shop holds days, not sale lines: windows ordered by day inside a
 shop partition touch at most a few thousand rows each. Recursive smoothing
-(EMA) is not a window frame; it is a fold with ``aggregate`` over the
-shop's day-sorted array of (day, revenue).
+(EMA) is not a window frame; it is one pass over each shop's days in pandas.
 """
 
 from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import round_half_even
+from shoplens.functions.shipping import ensure_library_on_workers
 
 EMA_SPANS = (7, 14, 30)
 LAGS = tuple(range(1, 15))
 ROLLING = (7, 14)
 
 
-
 def _by_day() -> Window:
     return Window.partitionBy("shop_id").orderBy("day")
 
@@ -29,19 +29,13 @@ def _by_day() -> Window:
 def daily_revenue(clean: DataFrame) -> DataFrame:
     """Revenue per shop and day from the first to the last sale day, 0 on silent days.
 
-    One aggregate per (shop, day), then one row per shop holding its sale days
-    as a day -> revenue map (bounded by the calendar), looked up for every day
-    of the shop's range: the sale lines are read once and no join is needed.
+    One aggregate per (shop, day); each sale day then unfolds into itself and the
+    silent days up to the next one.
     """
     sold = clean.groupBy("shop_id", F.col("sale_date").alias("day")).agg(F.sum("line_total").alias("revenue"))
-    per_shop = sold.groupBy("shop_id").agg(
-        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
-        F.map_from_entries(F.collect_list(F.struct("day", "revenue"))).alias("by_day"),
-    )
-    days = per_shop.select("shop_id", "by_day", F.explode(F.sequence("first_day", "last_day")).alias("day"))
-    return days.select(
-        "shop_id", "day", F.coalesce(F.try_element_at("by_day", F.col("day")), F.lit(0.0)).alias("revenue")
-    )
+    until = F.coalesce(F.date_sub(F.lead("day").over(_by_day()), 1), F.col("day"))
+    days = sold.withColumn("_until", until).select("shop_id", "revenue", F.posexplode(F.sequence("day", "_until")).alias("_gap", "day"))
+    return days.select("shop_id", "day", F.when(F.col("_gap") == 0, F.col("revenue")).otherwise(F.lit(0.0)).alias("revenue"))
 
 
 def _alpha(span: int) -> float:
@@ -50,24 +44,14 @@ def _alpha(span: int) -> float:
 
 def with_ema(daily: DataFrame, spans: tuple[int, ...] = EMA_SPANS) -> DataFrame:
     """Add ema_<span>: e(1) = first revenue, e(t) = a x revenue(t) + (1 - a) x e(t - 1)."""
-    names = [f"ema_{s}" for s in spans]
-    row_type = "struct<day:date,revenue:double," + ",".join(f"{n}:double" for n in names) + ">"
-    per_shop = daily.groupBy("shop_id").agg(F.array_sort(F.collect_list(F.struct("day", "revenue"))).alias("_s"))
-    init = F.struct(
-        *[F.lit(None).cast("double").alias(n) for n in names], F.array().cast(f"array<{row_type}>").alias("out")
-    )
+    ensure_library_on_workers(daily.sparkSession)
+
+    def smooth(shop: pd.DataFrame) -> pd.DataFrame:
+        shop = shop.sort_values("day")
+        return shop.assign(**{f"ema_{s}": shop["revenue"].ewm(alpha=_alpha(s), adjust=False).mean() for s in spans})
 
-    def step(acc: Column, x: Column) -> Column:
-        new = [
-            F.when(acc[n].isNull(), x["revenue"]).otherwise(
-                F.lit(_alpha(s)) * x["revenue"] + F.lit(1 - _alpha(s)) * acc[n]
-            )
-            for s, n in zip(spans, names)
-        ]
-        row = F.struct(x["day"].alias("day"), x["revenue"].alias("revenue"), *[e.alias(n) for e, n in zip(new, names)])
-        return F.struct(*[e.alias(n) for e, n in zip(new, names)], F.concat(acc["out"], F.array(row)).alias("out"))
-
-    return per_shop.select("shop_id", F.inline(F.aggregate("_s", init, step)["out"]))
+    columns = "".join(f", ema_{s} double" for s in spans)
+    return daily.select("shop_id", "day", "revenue").groupBy("shop_id").applyInPandas(smooth, f"shop_id long, day date, revenue double{columns}")
 
 
 def ema_forecast(ema: DataFrame, span: int = 14, horizon: int = 14) -> DataFrame:

@@ -3,8 +3,8 @@
 Every request is one row and all of its work stays in that row: the text is
 tokenised into an array, each keyword phrase is matched against every start
 position with higher-order functions, and the page score is a fold over the
-request's keyword results. Nothing is shuffled, so the audit scales with the
-number of requests and handles whole texts of any length.
+request's keyword results. Texts are dealt out to the tasks by request, so long
+ones don't pile up in one of them.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import is_blank, round_half_even, safe_div, trunc_int
 
 TOKEN_PATTERN = "[a-z0-9]+"
-STOP_WORD_LIMIT = 100_000
 
 NO_TEXT = "No text provided"
 NO_KEYWORDS = "No keywords provided"
@@ -32,25 +31,19 @@ def tokens_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
-def stop_word_list(stop_words: DataFrame) -> list[str]:
-    """The stop-word list as Python strings; refuses a list too large to inline."""
-    rows = stop_words.select("word").limit(STOP_WORD_LIMIT + 1).collect()
-    if len(rows) > STOP_WORD_LIMIT:
-        raise ValueError(f"stop-word list exceeds {STOP_WORD_LIMIT} words")
-    return sorted({r.word for r in rows if r.word is not None})
+def without_stop_words(tokens: Column, stop_words: Column) -> Column:
+    return F.filter(tokens, lambda t: ~F.array_contains(stop_words, t))
 
 
-def without_stop_words(tokens: Column, words: list[str]) -> Column:
-    if not words:
-        return tokens
-    return F.filter(tokens, lambda t: ~t.isin(words))
+def _with_stop_words(requests: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Add ``_stop``, the words of the stop-word table, read once as a scalar subquery."""
+    return requests.withColumn("_stop", stop_words.select(F.collect_set("word")).scalar())
 
 
-def text_tokens(requests: DataFrame, words: list[str]) -> DataFrame:
-    tokens = tokens_of(F.col("body_text"))
-    out = requests.select("request_id", tokens.alias("tokens"))
-    out = out.withColumn("tokens_nostop", without_stop_words(F.col("tokens"), words))
-    return out.select(
+def text_tokens(requests: DataFrame, stop_words: DataFrame) -> DataFrame:
+    rows = requests.select("request_id", tokens_of(F.col("body_text")).alias("tokens")).repartition("request_id")
+    rows = _with_stop_words(rows, stop_words).withColumn("tokens_nostop", without_stop_words(F.col("tokens"), F.col("_stop")))
+    return rows.select(
         "request_id", "tokens", F.size("tokens").alias("token_count"), "tokens_nostop",
         F.size("tokens_nostop").alias("nostop_count"),
     )
@@ -91,27 +84,12 @@ def density_score(d: Column) -> tuple[Column, Column, Column]:
     return score.cast("int"), zone, severity
 
 
-def spread(requests: DataFrame) -> DataFrame:
-    """Give every core work: a small request table read as few splits is hash-spread.
-
-    Large inputs arrive as many splits already and are left as they are (no shuffle).
-    """
-    cores = requests.sparkSession.sparkContext.defaultParallelism
-    if requests.rdd.getNumPartitions() < cores:
-        return requests.repartition(cores, "request_id")
-    return requests
-
-
-def audited(requests: DataFrame, words: list[str]) -> DataFrame:
+def audited(requests: DataFrame, stop_words: DataFrame) -> DataFrame:
     """One row per request with its searched tokens and its request-level error."""
-    requests = spread(requests)
-    tokens = tokens_of(F.col("body_text"))
-    base = requests.select(
-        "request_id", "shop_id", "body_text", "keywords", "remove_stopwords", tokens.alias("_tokens")
-    ).withColumn(
-        "_searched",
-        F.when(F.col("remove_stopwords"), without_stop_words(F.col("_tokens"), words)).otherwise(F.col("_tokens")),
-    )
+    columns = ["request_id", "shop_id", "body_text", "keywords", "remove_stopwords"]
+    rows = _with_stop_words(requests.select(*columns).repartition("request_id"), stop_words).withColumn("_tokens", tokens_of(F.col("body_text")))
+    searched = F.when(F.col("remove_stopwords"), without_stop_words(F.col("_tokens"), F.col("_stop"))).otherwise(F.col("_tokens"))
+    base = rows.withColumn("_searched", searched).drop("_stop")
     return base.withColumn("error", request_error(F.col("body_text"), F.col("keywords"), F.col("_searched")))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import diagnostics, forecast, series
 from shoplens.plans.series import daily_revenue, feature_matrix, shared_daily_revenue
+from shoplens.sources import tables
 from shoplens.sources.storage import fresh_folder
 
 SMA_WINDOW = 7
@@ -85,3 +86,18 @@ def feature_run(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     series.lag_correlation(features).write.mode("overwrite").parquet(f"{out}/lag_correlation")
     series.ema_forecast(series.with_ema(daily, (14,)), 14).write.mode("overwrite").parquet(f"{out}/ema_forecast")
     return features
+
+
+def forecast_requests_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Answer every queued forecast request with its own horizon, smoothing span and season length.
+
+    Refused requests and each model's error per request are written beside the answers.
+    """
+    out = out_dir or fresh_folder(spark, "forecast_requests_run")
+    daily = shared_daily_revenue(spark, folder)
+    requests = forecast.check_requests(tables.read_table(spark, folder, "forecast_requests"), daily)
+    requests.filter("reason IS NOT NULL").write.mode("overwrite").parquet(f"{out}/refused")
+    forecast.answer_requests(requests, daily, SMA_WINDOW).write.mode("overwrite").parquet(f"{out}/answers")
+    answers = spark.read.parquet(f"{out}/answers")
+    forecast.request_errors(answers).write.mode("overwrite").parquet(f"{out}/model_mae")
+    return answers

@@ -2,16 +2,17 @@
 
 ``folder`` holds one Parquet dataset per table (``shop_lines.parquet``,
 ``stock_levels.parquet``, ...). Each function reads what it needs, builds one
-lazy plan and returns it; nothing is collected.
+lazy plan and returns it; nothing is collected. ``stock_upsert`` also writes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import demand, product, repair
 from shoplens.sources import tables
-from shoplens.sources.storage import ensure_checkpoint_dir
+from shoplens.sources.storage import ensure_checkpoint_dir, fresh_folder, path_exists
 
 # Dashboard defaults: the large tenant over the whole stored period.
 DEFAULT_SHOP = 1
@@ -24,9 +25,19 @@ def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
     return repair.clean_lines(tables.sale_lines(spark, folder))
 
 
-def stock_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Current stock table: one row per product, the latest upload wins."""
-    return repair.current_stock(tables.stock_levels(spark, folder))
+def stock_upsert(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Merge the uploaded stock rows into the stored stock table; the latest upload of a product wins.
+
+    ``store`` is the table's folder. Only rows newer than the stored ones are added,
+    so a replay adds none. Returns the current table.
+    """
+    target = store or fresh_folder(spark, "stock_upsert")
+    new = current_stock(spark, folder)
+    if path_exists(spark, target):
+        stored = repair.current_stock(spark.read.parquet(target)).select("product_id", F.col("updated_at").alias("_stored_at"))
+        new = new.join(stored, "product_id", "left").filter("_stored_at IS NULL OR updated_at > _stored_at").drop("_stored_at")
+    new.select(*tables.STOCK_COLUMNS).write.mode("append").parquet(target)
+    return repair.current_stock(spark.read.parquet(target))
 
 
 def current_stock(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,9 +94,15 @@ def safety_stock(spark: SparkSession, folder: str, lead_time_days: int = 7, serv
 
 
 def reorder_point(spark: SparkSession, folder: str, lead_time_days: int = 7, service_level_z: float = 1.65) -> DataFrame:
-    stock = repaired_stock(spark, folder)
-    mad = demand.demand_mad(shared_daily(spark, folder), stock)
-    return demand.reorder_point(mad, stock, lead_time_days, service_level_z)
+    mad = demand.demand_mad(shared_daily(spark, folder), repaired_stock(spark, folder), demand.STOCK_STATE)
+    return demand.reorder_point(mad, lead_time_days, service_level_z)
+
+
+def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days each stock item lasts at its average demand, most urgent first."""
+    daily = shared_daily(spark, folder)
+    mad = demand.demand_mad(daily, repaired_stock(spark, folder), demand.STOCK_STATE)
+    return demand.cover_days(demand.reorder_point(mad), daily)
 
 
 def demand_extremes(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ SEARCH_TEXT = "loaf"
 
 
 def health_vector(spark: SparkSession, folder: str) -> DataFrame:
-    return health.health_vector(sales.stock_upsert(spark, folder))
+    return health.health_vector(sales.current_stock(spark, folder))
 
 
 def wellness_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,11 +35,11 @@ def health_search(
 
 
 def stock_vs_rop(spark: SparkSession, folder: str) -> DataFrame:
-    return health.stock_vs_rop(sales.reorder_point(spark, folder), health_vector(spark, folder))
+    return health.stock_vs_rop(sales.reorder_point(spark, folder))
 
 
 def digest_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return health.digest_alerts(priority_alerts(spark, folder))
+    return health.digest_alerts(health_vector(spark, folder))
 
 
 def health_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -10,13 +10,11 @@ from shoplens.sources.storage import fresh_folder
 
 
 def _audit(spark: SparkSession, folder: str) -> DataFrame:
-    words = text_audit.stop_word_list(tables.read_table(spark, folder, "stop_words"))
-    return text_audit.audited(tables.read_table(spark, folder, "audit_requests"), words)
+    return text_audit.audited(tables.read_table(spark, folder, "audit_requests"), tables.read_table(spark, folder, "stop_words"))
 
 
 def text_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    words = text_audit.stop_word_list(tables.read_table(spark, folder, "stop_words"))
-    return text_audit.text_tokens(tables.read_table(spark, folder, "audit_requests"), words)
+    return text_audit.text_tokens(tables.read_table(spark, folder, "audit_requests"), tables.read_table(spark, folder, "stop_words"))
 
 
 def phrase_matches(spark: SparkSession, folder: str) -> DataFrame:

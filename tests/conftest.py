@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 SHOP_TABLES = [
     "shops", "shoppers", "shop_lines", "stock_levels", "market_feed", "retail_feed",
-    "app_events", "audit_requests", "stop_words", "currency_rates",
+    "app_events", "audit_requests", "stop_words", "currency_rates", "sale_files", "forecast_requests",
 ]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -73,7 +74,7 @@ def test_catalog_runs_from_the_command_line(spark, tiny_dir, capsys):
     from shoplens.__main__ import main
     from shoplens.catalog import REPORTS
 
-    assert len(REPORTS) == 91 and all(callable(fn) for fn in REPORTS.values())
+    assert len(REPORTS) == 98 and all(callable(fn) for fn in REPORTS.values())
     assert main(["run", "shop_kpis", "--tables", tiny_dir, "--show", "2"]) == 0
     assert "avg_order_value" in capsys.readouterr().out
 
@@ -86,7 +87,7 @@ def test_shared_folder_falls_back_to_the_warehouse(spark, monkeypatch):
             return default if key == storage.CHECKPOINT_KEY else spark.conf.get(key)
 
     class Context:
-        folder = None
+        folder, master = None, "local[2]"
 
         def getCheckpointDir(self):
             return self.folder
@@ -101,6 +102,9 @@ def test_shared_folder_falls_back_to_the_warehouse(spark, monkeypatch):
     fake = Session()
     folder = storage.shared_folder(fake)
     assert folder.endswith("/shoplens-checkpoints") and fake.sparkContext.folder == folder
+    fake.sparkContext.folder, fake.sparkContext.master = None, "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        storage.shared_folder(fake)
 
 
 def test_command_line_passes_report_parameters(spark, tiny_dir, capsys):

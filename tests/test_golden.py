@@ -12,12 +12,10 @@ from shoplens.operators import basket, demand, product, rfm, series
 
 def test_safety_stock_and_reorder_point(spark):
     mad = spark.createDataFrame(
-        [(1, 1, "a", "c", 0.567, 0.932, 1.0, 1.6), (1, 2, "b", "c", 1.122, 1.585, 1.0, 1.4)],
+        [(1, 1, "a", "c", 0.567, 0.932, 1.0, 1.6, 13, 10), (1, 2, "b", "c", 1.122, 1.585, 1.0, 1.4, 2, 10)],
         "shop_id long, product_id long, product_name string, category string, avg_daily_demand double, mad double, "
-        "std_demand double, demand_cv double")
-    stock = spark.createDataFrame([(1, 1, 13, 10), (1, 2, 2, 10)],
-                                  "shop_id long, product_id long, current_stock int, reorder_level int")
-    rows = {r["product_id"]: r for r in demand.reorder_point(mad, stock).collect()}
+        "std_demand double, demand_cv double, current_stock int, reorder_level int")
+    rows = {r["product_id"]: r for r in demand.reorder_point(mad).collect()}
     a, b = rows[1], rows[2]
     assert (a["safety_stock"], a["safety_stock_low"], a["safety_stock_high"], a["rop"], a["order_now"]) == (4.1, 3.2, 5.1, 8.1, 0)
     assert (b["safety_stock"], b["rop"], b["order_now"], b["units_below_rop"]) == (6.9, 14.8, 1, 12.8)
@@ -37,6 +35,24 @@ def test_product_metrics_example(spark):
     assert row["num_transactions"] == 21 and row["total_units_sold"] == 51
 
 
+def test_filtered_metrics_take_the_day_span_of_the_whole_set(spark):
+    # The product without a stock row sold ten days before the other one.
+    working = spark.createDataFrame(
+        [(1, 1, dt.date(2024, 1, 10), 2, 20.0), (1, 2, dt.date(2024, 1, 1), 1, 5.0)],
+        "shop_id long, product_id long, sale_date date, quantity int, line_total double")
+    stock = spark.createDataFrame([(1, 1, "Tea", "Food", 1.0, 2.0, 3)], "shop_id long, product_id long, product_name string, "
+                                  "category string, cost_price double, retail_price double, current_stock int")
+    assert product.product_metrics_filtered(working, stock).first()["revenue_per_day"] == 2.0
+
+
+def test_support_at_the_threshold_counts(spark):
+    # 7 of 100 receipts: 0.07 * 100 is a little more than 7 in doubles.
+    rows = [(1, f"r{r}", p) for r in range(100) for p in ([1, 2] if r < 7 else [3 + r])]
+    clean = spark.createDataFrame(rows, "shop_id long, transaction_id string, product_id long")
+    assert basket.basket_pairs(clean, 0.07).count() == 1
+    assert basket.frequent_itemsets(clean, 0.07).filter("size = 2").count() == 1
+
+
 def test_basket_example(spark):
     # 300 receipts: product 1 in 26, product 2 in 30, both in 7.
     rows = []

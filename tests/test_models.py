@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import basket, diagnostics, forecast, quality
-from shoplens.plans import customers, models, quality as quality_plans
+from shoplens.plans import customers, models, quality as quality_plans, runs
 
 
 def _lines(spark, baskets):
@@ -56,6 +56,9 @@ def test_vif_equals_regression_without_constant():
         resid = x[:, j] - others @ beta
         r2 = 1 - resid @ resid / (x[:, j] @ x[:, j])
         assert vifs[j] == pytest.approx(round(1 / (1 - r2), 2), abs=0.011)
+    # Large amounts beside small ones change nothing.
+    unit = np.array([3e6, 1.0, 1e-3, 1e6])
+    assert diagnostics.vif_from_gram(g * np.outer(unit, unit)) == pytest.approx(vifs, abs=0.011)
     dependent = np.column_stack([x[:, 0], x[:, 1], x[:, 0] + x[:, 1]])
     assert diagnostics.vif_from_gram(dependent.T @ dependent) == [None, None, None]
 
@@ -104,7 +107,7 @@ def test_holt_winters_rows_satisfy_the_equations(spark, small_dir):
         assert row["value"] == pytest.approx(level + h * trend + season[idx - 1 + m], rel=1e-6)
     l0, b0, s0 = forecast.start_values(y, m)
     base, *_ = forecast.hw_run(y, m, *forecast.BASELINE, l0, b0, s0)
-    assert sse <= float(np.sum((base[:, 0] - y) ** 2)) + 1e-6
+    assert sse <= float(np.sum((base - y) ** 2)) + 1e-6
 
 
 def test_model_winner_prefers_the_earlier_model_on_ties(spark):
@@ -148,9 +151,37 @@ def test_feature_run_writes_all_parts(spark, small_dir, tmp_path):
 @pytest.mark.parametrize("name", [
     "adf_test", "vif", "holt_winters", "model_mae", "model_winner", "forecast_service_run", "basket_fpgrowth",
     "approx_stock_p99", "approx_category_median", "rate_window_audit", "rate_window_stream", "quoted_csv_export",
+    "csv_upload_run", "full_digest_run", "forecast_requests_run",
 ])
 def test_reports_without_sql_run_on_the_odd_tables(spark, odd_dir, name):
     from shoplens.catalog import REPORTS
 
     result = REPORTS[name](spark, odd_dir)
     assert result.count() >= 0 and len(result.columns) > 0
+
+
+def test_forecast_requests_use_their_own_parameters(spark, small_dir, tmp_path):
+    out = str(tmp_path / "requests")
+    answers = models.forecast_requests_run(spark, small_dir, out_dir=out)
+    requests = spark.read.parquet(f"{small_dir}/forecast_requests.parquet").fillna({"forecast_days": 14, "ema_span": 7, "seasonal_period": 7})
+    refused = {r["request_id"] for r in spark.read.parquet(f"{out}/refused").collect()}
+    ahead = {r["request_id"]: r["count"] for r in answers.filter("kind = 'forecast'").groupBy("request_id").count().collect()}
+    fitted = {r["request_id"] for r in answers.filter("hw_ok").select("request_id").distinct().collect()}
+    for r in requests.collect():
+        bad = min(r["forecast_days"], r["ema_span"], r["seasonal_period"]) < 1
+        assert bad <= (r["request_id"] in refused)
+        assert ahead.get(r["request_id"]) == (r["forecast_days"] if r["request_id"] in fitted else None)
+    assert answers.filter("kind = 'history' AND (sma IS NULL OR ema IS NULL OR actual IS NULL)").count() == 0
+
+
+def test_full_digest_agrees_with_the_weekly_one(spark, small_dir, tmp_path):
+    log = str(tmp_path / "log")
+    full = {r["shop_id"]: r for r in runs.full_digest_run(spark, small_dir, out_dir=str(tmp_path / "full"), log=log).collect()}
+    weekly = runs.weekly_digest(spark, small_dir, out_dir=str(tmp_path / "weekly"), log=str(tmp_path / "weekly_log")).filter("week_start = '2024-12-23'")
+    shared = ["store_name", "week_end", "total_orders", "at_risk_customers", "alert_count", "revenue_change_pct", "subject"]
+    rows = weekly.collect()
+    assert rows and all(full[r["shop_id"]][c] == r[c] for r in rows for c in shared)
+    assert all(len(r["priority_alerts"]) == min(5, r["alert_count"]) for r in full.values())
+    logged = spark.read.parquet(log).count()
+    runs.full_digest_run(spark, small_dir, out_dir=str(tmp_path / "again"), log=log)
+    assert spark.read.parquet(log).count() == 2 * logged > 0

@@ -11,7 +11,8 @@ JOBS = {
     "health_run", "forecast_service_run", "feature_run", "text_audit_run", "clean_stock_run", "unify_feeds",
     "sale_upload_ingest", "shop_profile_check", "quoted_csv_export", "event_ingest_stream",
     "event_counters_stream", "calls_per_window", "rate_window_stream", "weekly_digest", "dashboard_refresh", "replenishment_run",
-    "model_mae",
+    "model_mae", "stock_upsert", "clean_report", "csv_upload_run", "full_digest_run", "forecast_requests_run", "all_sales_run",
+    "customer_contacts_run",
 }
 
 
@@ -46,8 +47,16 @@ def test_dashboard_shop_filter_passes_the_dedup_window_into_the_scan(spark, tiny
     assert "EqualTo(shop_id,1)" in scan and "GreaterThan(quantity,0)" in scan
 
 
-def test_multi_branch_reports_read_the_sale_lines_once(spark, tiny_dir):
-    for name in ["reorder_point", "product_metrics", "basket_kpis", "rfm_segments", "model_winner", "item_support"]:
-        plan = _plan(REPORTS[name](spark, tiny_dir))
-        scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "transaction_id" in line]
-        assert len(scans) <= 1, name
+@pytest.mark.parametrize("name", [
+    "reorder_point", "product_metrics", "basket_kpis", "basket_top", "rfm_segments", "model_winner", "item_support",
+    "impute_category_median", "weekly_digest",
+])
+def test_multi_branch_reports_read_the_sale_lines_once(spark, tiny_dir, monkeypatch, name):
+    """Scans of the sale lines in the final plan and in what was saved on the way to it."""
+    plans = []
+    for method in ("checkpoint", "collect"):
+        original = getattr(type(spark.range(1)), method)
+        monkeypatch.setattr(type(spark.range(1)), method, lambda df, *a, _f=original, **k: (plans.append(_plan(df)), _f(df, *a, **k))[1])
+    plans.append(_plan(REPORTS[name](spark, tiny_dir)))
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan parquet" in line and "transaction_id" in line]
+    assert len(scans) <= 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from shoplens.operators import mapping, quality
+from shoplens.sources.store import stored_rows
 
 SCHEMA = (
     "product_id long, shop_id long, sku string, product_name string, category string, supplier string, "
@@ -84,16 +85,18 @@ def test_unify_report_counts_each_step(spark, tiny_dir, tmp_path):
     assert report["retail_rows_mapped"] == retail.filter("quantity > 0").count()
     assert report["retail_returns_dropped"] == retail.filter("NOT (quantity > 0)").count()
     assert report["unified_rows"] == unified.count()
+    assert report["repeats_dropped"] == report["market_rows_mapped"] + report["retail_rows_mapped"] - report["undated_dropped"] - report["unified_rows"]
 
 
 def test_upload_job_is_idempotent_and_reports_per_shop(spark, tiny_dir, tmp_path):
     from shoplens.plans import ingest as ingest_plans
 
-    store = str(tmp_path / "stored")
-    first = ingest_plans.sale_upload_ingest(spark, tiny_dir, store=store, out_dir=str(tmp_path / "a"))
+    table = str(tmp_path / "stored")
+    first = ingest_plans.sale_upload_ingest(spark, tiny_dir, table=table, out_dir=str(tmp_path / "a"))
     n = first.count()
-    again = ingest_plans.sale_upload_ingest(spark, tiny_dir, store=store, out_dir=str(tmp_path / "b"))
-    assert again.count() == n
+    assert dict(first.dtypes)["shop_id"] == "bigint"
+    again = ingest_plans.sale_upload_ingest(spark, tiny_dir, table=table, out_dir=str(tmp_path / "b"))
+    assert again.count() == n == stored_rows(spark, table).count()
     report = spark.read.parquet(str(tmp_path / "b" / "report"))
     assert report.agg({"rows_accepted": "sum"}).collect()[0][0] == n
     rejected = spark.read.parquet(str(tmp_path / "b" / "rejected")).count()
@@ -115,6 +118,11 @@ def test_replenishment_stops_before_writing_when_columns_are_missing(spark, tiny
     out = tmp_path / "out"
     with pytest.raises(ValueError, match="quantity, uploaded_at|uploaded_at"):
         runs.replenishment_run(spark, str(tables), out_dir=str(out))
+    stock = tmp_path / "stock"
+    spark.read.parquet(f"{tiny_dir}/shop_lines.parquet").write.parquet(str(stock / "shop_lines.parquet"))
+    spark.read.parquet(f"{tiny_dir}/stock_levels.parquet").drop("category").write.parquet(str(stock / "stock_levels.parquet"))
+    with pytest.raises(ValueError, match="stock_levels.*category"):
+        runs.replenishment_run(spark, str(stock), out_dir=str(out))
     assert not os.path.exists(out)
     # Without the optional customer list the job runs.
     full = tmp_path / "full"

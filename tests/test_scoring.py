@@ -28,6 +28,11 @@ def test_health_examples(spark):
     assert well[1]["formula"] == "μ = (1/7) × Σ h_i = 47.6"
 
 
+def test_a_huge_stock_count_scores_the_least(spark):
+    df = spark.createDataFrame([(2_000_000_000, 10)], "current_stock int, reorder_level int")
+    assert df.select(*health.score_and_status(F.col("current_stock"), F.col("reorder_level"))).first()[:] == (50, "OVERSTOCK")
+
+
 def test_overstock_truncation_follows_double_arithmetic(spark):
     xs = list(range(101, 500))
     df = spark.createDataFrame([(1, x, x, 10) for x in xs], "shop_id long, product_id long, current_stock int, reorder_level int")
@@ -49,7 +54,7 @@ def _audit(spark, body, keywords, remove=False, stop=("the", "a")):
     # Invented request rows for the test.
     req = spark.createDataFrame([(1, 7, body, keywords, remove)],
                                 "request_id long, shop_id long, body_text string, keywords array<string>, remove_stopwords boolean")
-    return text_audit.audited(req, list(stop))
+    return text_audit.audited(req, spark.createDataFrame([(w,) for w in stop], "word string"))
 
 
 def test_overlapping_matches_and_positions(spark):
