@@ -44,7 +44,8 @@ SKETCH = 64
 #: A bucket of more sets is split again.
 SMALL_BUCKET = 1_000
 #: Sketches that agree on so large a share link to a leader, or make a set the leader's follower.
-NEAR, FOLLOWS = 0.55, 0.9
+#: What is similar to a follower is at most 0.2 + 0.2 from its leader, and a sketch errs by 0.1 at most.
+NEAR, FOLLOWS = 0.5, 0.8
 #: Sets of a neighbourhood are compared exactly in blocks of this many.
 BLOCK = 512
 _COLUMNS = 4096
@@ -123,25 +124,45 @@ def _split(rows: Iterator[tuple], depth: int) -> Iterator[tuple[int, int]]:
 
 
 def _link(rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
-    """Links (set, leader) between sets with similar sketches; holds the leaders and a block of sets."""
-    leaders, leader_ids = np.zeros((0, SKETCH), np.uint8), []
+    """Links that join sets with similar sketches, as few as hold them together.
+
+    Holds the leaders and a block of sets. Each set is linked to the first leader near
+    it; where it is near a second one, both leaders are linked, once.
+    """
+    leaders: list[np.ndarray] = []
+    ids: list[int] = []  # of the leaders
+    group: list[int] = []  # of the leaders, as a forest
+
+    def root(k: int) -> int:
+        while group[k] != k:
+            group[k] = group[group[k]]
+            k = group[k]
+        return k
+
+    def meet(k: int, sketches: np.ndarray, own: list[int], first: np.ndarray, free: np.ndarray) -> Iterator[tuple[int, int]]:
+        alike = (sketches == leaders[k]).mean(axis=1)
+        free &= alike < FOLLOWS
+        near = np.flatnonzero(alike >= NEAR)
+        for other in np.unique(first[near]).tolist():
+            if other >= 0 and root(other) != root(k):
+                group[root(k)] = root(other)
+                yield ids[k], ids[other]
+        new = near[first[near] < 0]
+        first[new] = k
+        yield from ((own[i], ids[k]) for i in new.tolist() if own[i] != ids[k])
+
     while block := list(islice(rows, 4 * BLOCK)):
-        ids = [row[2] for row in block]
+        own = [row[2] for row in block]
         sketches = np.frombuffer(b"".join(row[3] for row in block), np.uint8).reshape(-1, SKETCH)
-        free = np.ones(len(ids), bool)
-        for leader, leader_id in zip(leaders, leader_ids):
-            alike = (sketches == leader).mean(axis=1)
-            free &= alike < FOLLOWS
-            yield from ((ids[i], leader_id) for i in np.flatnonzero(alike >= NEAR))
-        new = []
+        first, free = np.full(len(own), -1), np.ones(len(own), bool)
+        for k in range(len(leaders)):
+            yield from meet(k, sketches, own, first, free)
         while free.any():
-            first = int(free.argmax())
-            alike = (sketches == sketches[first]).mean(axis=1)
-            free &= alike < FOLLOWS
-            new.append(first)
-            yield from ((ids[i], ids[first]) for i in np.flatnonzero(alike >= NEAR) if i != first)
-        leaders = np.concatenate([leaders, sketches[new]])
-        leader_ids += [ids[i] for i in new]
+            at = int(free.argmax())
+            leaders.append(sketches[at])
+            ids.append(own[at])
+            group.append(len(group))
+            yield from meet(len(leaders) - 1, sketches, own, first, free)
 
 
 def _find_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
