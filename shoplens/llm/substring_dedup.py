@@ -11,6 +11,9 @@ both onto cover positions at once, so two equal runs always share an anchor at t
 same place inside. Only where an anchor occurs twice are the runs around it hashed
 and compared.
 
+A document whose words all equal an earlier document's needs no such comparison: it
+loses all of them. Texts are shuffled once, compressed, and read at both joins.
+
 Equal hashes that meet within one part of a task's input are settled there, and only
 one of them is shuffled by its hash; the others travel under random keys. So a
 phrase that fills a third of the corpus does not gather in one task.
@@ -27,6 +30,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +43,8 @@ PERIOD, COVER = 13, (0, 1, 3, 9)
 ANCHOR = WINDOW - PERIOD + 1
 
 _IN_COVER = np.isin(np.arange(PERIOD), COVER)
+#: Place of a row that stands for a whole document.
+_WHOLE = -1
 _PLACES = "hash long, doc_id long, place int, settled boolean"
 
 
@@ -52,7 +58,7 @@ def _places(hashes: np.ndarray, doc_ids: np.ndarray, places: np.ndarray, all_rep
     keys = np.where(new, hashes, words.mix(hashes + np.arange(len(hashes), dtype=np.uint64) + doc_ids.view(np.uint64)))
     if all_repeats and len(new):
         group = np.cumsum(new) - 1
-        settled = np.bincount(group, weights=settled)[group] > 0
+        settled |= (np.bincount(group, weights=settled)[group] > 0) & (places != _WHOLE)
     return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(doc_ids), pa.array(places, pa.int32()), pa.array(settled)], ["hash", "doc_id", "place", "settled"])
 
 
@@ -64,6 +70,8 @@ def _differs_from_first(new: np.ndarray, doc_ids: np.ndarray, places: np.ndarray
 def _repeats(rows: DataFrame, all_repeats: bool) -> DataFrame:
     """(doc_id, place) of the rows whose hash an earlier row has, or any other row with ``all_repeats``.
 
+    Whole documents are given out only after an equal one.
+
     Rows pass in order of their hashes; a task holds one batch and the first row of a hash.
     """
 
@@ -82,7 +90,7 @@ def _repeats(rows: DataFrame, all_repeats: bool) -> DataFrame:
             found = settled | (~new & _differs_from_first(new, doc_ids, places))
             if all_repeats:
                 group = np.cumsum(new) - 1
-                found |= new & (np.bincount(group, weights=found & ~new)[group] > 0)
+                found |= new & (np.bincount(group, weights=found & ~new)[group] > 0) & (places != _WHOLE)
             given = found.copy()
             if head and head[3]:
                 given[0] = False
@@ -93,34 +101,52 @@ def _repeats(rows: DataFrame, all_repeats: bool) -> DataFrame:
     return rows.repartition("hash").sortWithinPartitions("hash", "doc_id", "place").mapInArrow(run, "doc_id long, place int")
 
 
-def remove_repeated_runs(documents: DataFrame) -> DataFrame:
-    """(doc_id, text, n_words, n_removed): the words that stay, joined by single spaces."""
-    ensure_library_on_workers(documents.sparkSession)
-    texts = documents.selectExpr("CAST(doc_id AS LONG) AS doc_id", "text")
-
-    def anchors(batches):
-        for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for first, part in words.text_parts(batch.column(1)):
-                hashes, borders = words.word_hashes(part)
-                lengths = np.diff(borders)
-                place = np.arange(len(hashes)) - np.repeat(borders[:-1], lengths)
-                fits = words.inside(borders, ANCHOR)
-                long_enough = np.repeat(lengths >= WINDOW, lengths)[: len(fits)]
-                at = np.flatnonzero(fits & long_enough & _IN_COVER[place[: len(fits)] % PERIOD])
-                yield _places(words.windows(hashes, ANCHOR)[at], np.repeat(ids[first : first + len(part)], lengths)[at], place[at], True)
-
-    known = texts.filter("doc_id IS NOT NULL")
-    shared = _repeats(known.mapInArrow(anchors, _PLACES), True).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-
-    def runs(batches):
-        for batch in batches:
-            ids, places = batch.column(0).to_numpy(), batch.column(2)
-            for first, part in words.text_parts(batch.column(1)):
+def _compress(batches):
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        packed = [pack((x.as_py() or "").encode()) for x in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "packed"])
+
+
+def _texts(batch: pa.RecordBatch):
+    """Rows of (doc_id, packed, places) with their texts unpacked, some at a time."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for first in range(0, len(batch), 512):
+        rows = batch.slice(first, 512)
+        yield rows, [unpack(x.as_py()) for x in rows.column(1)]
+
+
+def _find_anchors(batches):
+    for batch in batches:
+        ids = batch.column(0).to_numpy()
+        for first, part in words.text_parts(batch.column(1)):
+            hashes, borders = words.word_hashes(part)
+            lengths = np.diff(borders)
+            place = np.arange(len(hashes)) - np.repeat(borders[:-1], lengths)
+            fits = words.inside(borders, ANCHOR)
+            long_enough = lengths >= WINDOW
+            at = np.flatnonzero(fits & np.repeat(long_enough, lengths)[: len(fits)] & _IN_COVER[place[: len(fits)] % PERIOD])
+            sums = np.append(np.uint64(0), np.cumsum(words.mix(hashes + place.astype(np.uint64)), dtype=np.uint64))
+            whole = words.mix((sums[borders[1:]] - sums[borders[:-1]]) ^ words.mix(lengths.astype(np.uint64)))[long_enough]
+            own = ids[first : first + len(part)]
+            yield _places(
+                np.append(words.windows(hashes, ANCHOR)[at], whole), np.append(np.repeat(own, lengths)[at], own[long_enough]),
+                np.append(place[at], np.full(len(whole), _WHOLE)), True,
+            )
+
+
+def _find_runs(batches):
+    """The runs around shared anchors; a copy of a whole earlier document gives one settled row."""
+    for batch in batches:
+        for rows, texts in _texts(batch.filter(batch.column(2).is_valid())):
+            ids, shared = rows.column(0).to_numpy(), [x.values.to_numpy() for x in rows.column(2)]
+            copy = np.array([_WHOLE in places for places in shared], bool)
+            column = pa.array([b"" if c else t for c, t in zip(copy, texts)], pa.binary()).cast(pa.string())
+            for first, part in words.text_parts(column):
                 hashes, borders = words.word_hashes(part)
                 near = np.zeros(len(hashes) + 1, np.int32)
-                for row in range(len(part)):
-                    at = borders[row] + places[first + row].values.to_numpy()
+                for row in np.flatnonzero(np.diff(borders)):
+                    at = borders[row] + shared[first + row]
                     np.add.at(near, np.maximum(at - (WINDOW - ANCHOR), borders[row]), 1)
                     np.add.at(near, at + 1, -1)
                 fits = words.inside(borders, WINDOW)
@@ -128,24 +154,39 @@ def remove_repeated_runs(documents: DataFrame) -> DataFrame:
                 lengths = np.diff(borders)
                 place = np.arange(len(hashes)) - np.repeat(borders[:-1], lengths)
                 yield _places(words.windows(hashes, WINDOW)[at], np.repeat(ids[first : first + len(part)], lengths)[at], place[at], False)
+            n = int(copy.sum())
+            keys = words.mix(ids[copy].view(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids[copy]), pa.array(np.full(n, _WHOLE), pa.int32()), pa.array(np.ones(n, bool))], ["hash", "doc_id", "place", "settled"])
 
-    candidates = known.join(shared, "doc_id").select("doc_id", "text", "places").mapInArrow(runs, _PLACES)
-    later = _repeats(candidates, False).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
-    def cut(batches):
-        for batch in batches:
+def _cut(batches):
+    for batch in batches:
+        for rows, texts in _texts(batch):
             out = []
-            for text, places in zip(batch.column(1), batch.column(2)):
-                found = (text.as_py() or "").encode().split()  # bytes split at ASCII white space only
+            for text, places in zip(texts, rows.column(2)):
+                found = text.split()  # bytes split at ASCII white space only
                 n = len(found)
                 if places.is_valid:
-                    marks = np.zeros(n + 1, np.int32)
                     at = places.values.to_numpy()
-                    np.add.at(marks, at, 1)
-                    np.add.at(marks, at + WINDOW, -1)
+                    marks = np.zeros(n + 1, np.int32)
+                    np.add.at(marks, np.maximum(at, 0), 1)
+                    np.add.at(marks, np.where(at == _WHOLE, n, at + WINDOW), -1)
                     found = list(compress(found, (np.cumsum(marks)[:n] == 0).tolist()))
                 out.append((b" ".join(found).decode(), n, n - len(found)))
-            text, n, removed = zip(*out) if out else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(text, pa.string()), pa.array(n, pa.int64()), pa.array(removed, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
+            text, n, removed = zip(*out)
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(text, pa.string()), pa.array(n, pa.int64()), pa.array(removed, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
+
+
+def remove_repeated_runs(documents: DataFrame) -> DataFrame:
+    """(doc_id, text, n_words, n_removed): the words that stay, joined by single spaces."""
+    ensure_library_on_workers(documents.sparkSession)
+    texts = documents.selectExpr("CAST(doc_id AS LONG) AS doc_id", "text")
+    packed = texts.mapInArrow(_compress, "doc_id long, packed binary")
+
+    def beside_texts(places: DataFrame) -> DataFrame:
+        """Both joins have the same left side, which Spark shuffles once."""
+        return packed.join(places.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "doc_id", "left").select("doc_id", "packed", "places")
 
-    return texts.join(later, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
+    anchors = texts.filter("doc_id IS NOT NULL").mapInArrow(_find_anchors, _PLACES)
+    runs = beside_texts(_repeats(anchors, True)).mapInArrow(_find_runs, _PLACES)
+    return beside_texts(_repeats(runs, False)).mapInArrow(_cut, "doc_id long, text string, n_words long, n_removed long")
