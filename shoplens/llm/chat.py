@@ -119,7 +119,9 @@ def format_chats(events: DataFrame, learned_roles: tuple[str, ...] = LEARNED_ROL
     ensure_library_on_workers(events.sparkSession)
     kind = dict(events.dtypes)["conv_id"]
     id_type = pa.string() if kind == "string" else pa.int64()
-    out = pa.schema([("conv_id", id_type), ("message", pa.int64()), ("part", pa.int64()), ("formatted", pa.string()), ("loss_start", pa.int64()), ("loss_end", pa.int64())])
+    out = pa.schema([
+        ("conv_id", id_type), ("message", pa.int64()), ("part", pa.int64()), ("formatted", pa.string()), ("loss_start", pa.int64()), ("loss_end", pa.int64()),
+    ])
 
     def run(batches):
         def rendered():
@@ -149,7 +151,11 @@ def digest_chats(rendered: DataFrame) -> DataFrame:
     front to back, so each is read by one task, message by message: its memory
     holds a few messages, however long the conversation.
     """
-    out = pa.schema([("conv_id", pa.string() if dict(rendered.dtypes)["conv_id"] == "string" else pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
+    id_type = dict(rendered.dtypes)["conv_id"]
+    out = pa.schema([
+        ("conv_id", pa.string() if id_type == "string" else pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
+        ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()),
+    ])
 
     def run(batches):
         def digests():
@@ -177,5 +183,5 @@ def digest_chats(rendered: DataFrame) -> DataFrame:
         rendered.repartition("conv_id")
         .sortWithinPartitions("conv_id", "message", "part")
         .select("conv_id", "formatted", "loss_start", "loss_end")
-        .mapInArrow(run, f"conv_id {dict(rendered.dtypes)['conv_id']}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+        .mapInArrow(run, f"conv_id {id_type}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
     )

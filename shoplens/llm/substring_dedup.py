@@ -59,7 +59,12 @@ def _places(hashes: np.ndarray, doc_ids: np.ndarray, places: np.ndarray, all_rep
     if all_repeats and len(new):
         group = np.cumsum(new) - 1
         settled |= (np.bincount(group, weights=settled)[group] > 0) & (places != _WHOLE)
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(doc_ids), pa.array(places, pa.int32()), pa.array(settled)], ["hash", "doc_id", "place", "settled"])
+    return _rows(keys, doc_ids, places, settled)
+
+
+def _rows(keys: np.ndarray, doc_ids: np.ndarray, places: np.ndarray, settled: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array(keys.view(np.int64)), pa.array(doc_ids), pa.array(places, pa.int32()), pa.array(settled)]
+    return pa.RecordBatch.from_arrays(columns, ["hash", "doc_id", "place", "settled"])
 
 
 def _differs_from_first(new: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -154,9 +159,7 @@ def _find_runs(batches):
                 lengths = np.diff(borders)
                 place = np.arange(len(hashes)) - np.repeat(borders[:-1], lengths)
                 yield _places(words.windows(hashes, WINDOW)[at], np.repeat(ids[first : first + len(part)], lengths)[at], place[at], False)
-            n = int(copy.sum())
-            keys = words.mix(ids[copy].view(np.uint64)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids[copy]), pa.array(np.full(n, _WHOLE), pa.int32()), pa.array(np.ones(n, bool))], ["hash", "doc_id", "place", "settled"])
+            yield _rows(words.mix(ids[copy].view(np.uint64)), ids[copy], np.full(copy.sum(), _WHOLE), np.ones(copy.sum(), bool))
 
 
 def _cut(batches):
@@ -173,8 +176,8 @@ def _cut(batches):
                     np.add.at(marks, np.where(at == _WHOLE, n, at + WINDOW), -1)
                     found = list(compress(found, (np.cumsum(marks)[:n] == 0).tolist()))
                 out.append((b" ".join(found).decode(), n, n - len(found)))
-            text, n, removed = zip(*out)
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(text, pa.string()), pa.array(n, pa.int64()), pa.array(removed, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
+            columns = [pa.array(x, t) for x, t in zip(zip(*out), (pa.string(), pa.int64(), pa.int64()))]
+            yield pa.RecordBatch.from_arrays([rows.column(0), *columns], ["doc_id", "text", "n_words", "n_removed"])
 
 
 def remove_repeated_runs(documents: DataFrame) -> DataFrame:

@@ -51,7 +51,10 @@ def encode(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def usable(vectors: DataFrame) -> DataFrame:
     """(vec_id, embedding) of the vectors that can be compared."""
-    sound = F.expr("size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity')) AND exists(embedding, x -> x <> 0)")
+    sound = F.expr(
+        "size(embedding) > 0 AND exists(embedding, x -> x <> 0) "
+        "AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))"
+    )
     return vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).filter("vec_id IS NOT NULL").filter(sound)
 
 
@@ -65,8 +68,9 @@ def build_index(vectors: DataFrame) -> DataFrame:
             for rows, stacked in _by_dimension(batch.column(1)):
                 turn = turns.setdefault(stacked.shape[1], rotation(stacked.shape[1]))
                 codes, lengths, own = encode(stacked, turn)
+                packed = pa.array([c.tobytes() for c in codes], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(lengths, pa.float64()), pa.array(own, pa.float64())],
+                    [*(c.take(rows) for c in batch.columns), packed, pa.array(lengths, pa.float64()), pa.array(own, pa.float64())],
                     ["vec_id", "embedding", "code", "length", "own_product"],
                 )
 
