@@ -37,8 +37,10 @@ CHAIN_WORDS = 256
 #: Learning reads about so many labelled documents, none longer than MAX_CHARS.
 MAX_ROWS = 6_000
 MAX_CHARS = 20_000
-#: So many sentences are looked at in each step of learning, besides those with toxic words.
+#: At most so many clean sentences are looked at in each step of learning.
 LEARN_CHAINS = 12_000
+#: About so many features may look toxic by chance.
+CHANCE_FEATURES = 20
 
 _NOT_LETTER = np.ones(256, bool)
 _NOT_LETTER[65:91] = _NOT_LETTER[97:123] = _NOT_LETTER[128:] = False
@@ -181,12 +183,21 @@ def learn(texts: pa.Array, toxic: np.ndarray, steps: int = 50) -> Model:
         pairs = np.unique(row[single].astype(np.int64) * len(toxic) + of_text[single])  # a document counts once
         counts += [np.bincount(pairs[toxic[pairs % len(toxic)] == k] // len(toxic), minlength=FEATURES) for k in (False, True)]
     ratio = np.log((counts[1] + 0.1) / toxic.sum()) - np.log((counts[0] + 0.1) / (~toxic).sum())
-    telling = (counts[1] >= 4) & (ratio >= 3.5)
+    # A rare feature may stand in toxic documents alone by chance; ask for so many that few do.
+    share, df = toxic.mean(), counts.sum(axis=0)
+    least = next(m for m in range(2, 100) if (df >= m).sum() * share**m < CHANCE_FEATURES)
+    telling = (counts[1] >= least) & (ratio >= 3.5)
     tags = telling[chains.features].any(axis=0) & toxic[of_text]
 
-    # Every chain with a toxic word, and clean ones at even distances.
+    # Every chain with a toxic word, and clean ones at even distances: of all, and of those
+    # with a word that shares a feature with a toxic one.
     has_toxic = np.logical_or.reduceat(tags, chains.chains[:-1])
-    chosen = np.union1d(np.flatnonzero(has_toxic), np.linspace(0, len(has_toxic) - 1, LEARN_CHAINS).astype(np.int64))
+    of_toxic = np.zeros(FEATURES, bool)
+    of_toxic[chains.features[:, tags]] = True
+    alike = np.flatnonzero(np.logical_or.reduceat(of_toxic[chains.features].any(axis=0), chains.chains[:-1]) & ~has_toxic)
+    chosen = np.unique(np.concatenate([np.flatnonzero(has_toxic), *[
+        x[np.linspace(0, len(x) - 1, min(len(x), LEARN_CHAINS // 2)).astype(np.int64)] for x in (alike, np.arange(len(has_toxic)))
+    ]]))
     lengths = np.diff(chains.chains)[chosen]
     borders = np.append(0, np.cumsum(lengths))
     word = np.arange(borders[-1]) + np.repeat(chains.chains[chosen] - borders[:-1], lengths)
@@ -242,11 +253,29 @@ def training_rows(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_R
 
 
 def fit_model(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Model:
-    """Learn from a bounded sample of the labelled documents."""
-    rows = training_rows(documents, labels, max_rows).toArrow()
-    text = rows.column("text").combine_chunks()
-    text = pa.concat_arrays(text.chunks) if isinstance(text, pa.ChunkedArray) else text
-    return learn(text, rows.column("toxic").to_numpy() > 0)
+    """Learn from a bounded sample of the labelled documents, in one task.
+
+    Only the weights that were learned come back to the driver.
+    """
+    ensure_library_on_workers(documents.sparkSession)
+
+    def fit(batches):
+        rows = pa.Table.from_batches(list(batches), pa.schema([("text", pa.string()), ("toxic", pa.int32())])).combine_chunks()
+        text = rows.column("text").chunks or [pa.array([], pa.string())]
+        model = learn(pa.concat_arrays(text), rows.column("toxic").to_numpy() > 0)
+        kept = np.flatnonzero(model.weights)
+        features, weights = pa.array([kept], pa.list_(pa.int32())), pa.array([model.weights[kept]], pa.list_(pa.float32()))
+        scalars = pa.array([[model.begins, model.goes_on, model.slope, model.shift]], pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([features, weights, scalars], ["features", "weights", "scalars"])
+
+    sample = training_rows(documents, labels, max_rows).selectExpr("text", "CAST(toxic AS INT) AS toxic")
+    learned = sample.repartition(1).mapInArrow(fit, "features array<int>, weights array<float>, scalars array<double>").toArrow()
+    model = Model()
+    if learned.num_rows:
+        features, weights, scalars = (learned.column(i).chunk(0).values.to_numpy() for i in range(3))
+        model.weights[features] = weights
+        model.begins, model.goes_on, model.slope, model.shift = scalars.tolist()
+    return model
 
 
 def score_documents(documents: DataFrame, model: Model, spans: bool = False) -> DataFrame:
