@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.ranking import exact_rank
 from shoplens.functions.shipping import ensure_library_on_workers
 from shoplens.llm import words
+from shoplens.sources.storage import ensure_checkpoint_dir
 
 BUCKETS = 1 << 14
 TEXT_NGRAMS = 100
@@ -102,6 +103,8 @@ def log_weights(documents: DataFrame, target_ids: DataFrame, max_target_rows: in
 
 def resample(weights: DataFrame, n: int, seed: int = SEED) -> DataFrame:
     """Draw ``n`` rows of (doc_id, log_weight) without replacement: Gumbel top-k."""
+    ensure_checkpoint_dir(weights.sparkSession)
+    weights = weights.checkpoint()  # ranking reads them twice
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     noisy = weights.withColumn("noisy_weight", F.col("log_weight") - F.log(-F.log(uniform))).withColumn("_all", F.lit(0))
     return exact_rank(noisy, ["_all"], [F.desc("noisy_weight"), F.col("doc_id")]).filter(F.col("rank") <= n).drop("_all")
