@@ -179,6 +179,14 @@ def test_repeated_chunks_are_cut_once(spark, documents, corpus):
         first.setdefault(text, doc_id)
 
 
+def test_a_copy_with_an_empty_line_more_protects_no_other(spark):
+    passage = [f"line {i} of the passage" for i in range(12)]
+    spaced = "\n".join(passage).replace("\n", "\n\n")
+    texts = spark.createDataFrame([(1, "\n".join(passage)), (2, spaced), (3, "\n".join(passage))], "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_chunks(texts).collect()}
+    assert out[1] == "\n".join(passage) and not out[2].strip() and not out[3].strip()
+
+
 def test_chunk_borders_move_with_the_content():
     lines = [f"line {i}" for i in range(400)]
     def chunks(rows):
