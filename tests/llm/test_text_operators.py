@@ -187,6 +187,30 @@ def test_a_copy_with_an_empty_line_more_protects_no_other(spark):
     assert out[1] == "\n".join(passage) and not out[2].strip() and not out[3].strip()
 
 
+def test_repeated_pairs_of_lines_equal_brute_force(spark):
+    rng = random.Random(12)
+    shared = [[f"shared {i}, line {k}" for k in range(rng.choice([2, 2, 3, 5]))] for i in range(15)]
+    texts = []
+    for i in range(150):
+        own = [[f"text {i}, line {k}"] for k in range(5)]
+        lines = [line for part in rng.sample(own + rng.sample(shared, 3), 8) for line in part]
+        texts.append((i, lines + ["la"] * rng.choice([0, 0, 3, 5])))
+    seen: dict[tuple[str, str], tuple[int, int]] = {}
+    expected = {}
+    for i, lines in texts:
+        gone = set()
+        for k, pair in enumerate(zip(lines, lines[1:])):
+            first = seen.setdefault(pair, (i, k))
+            if first[0] != i or k > first[1] + 1:
+                gone |= {k, k + 1}
+        expected[i] = [line for k, line in enumerate(lines) if k not in gone]
+    rows = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in texts], "doc_id long, text string").repartition(7)
+    for id_type in ("long", "string"):
+        ids = F.col("doc_id") if id_type == "long" else F.lpad(F.col("doc_id").cast("string"), 4, "0")
+        out = line_dedup.remove_repeated_chunks(rows.withColumn("doc_id", ids)).collect()
+        assert {int(r["doc_id"]): [x for x in r["text"].split("\n") if x] for r in out} == expected
+
+
 def test_chunk_borders_move_with_the_content():
     lines = [f"line {i}" for i in range(400)]
     def chunks(rows):
