@@ -15,7 +15,7 @@ best among its own vectors, and these few are merged. More queries than
 Defined cases: vectors that are null, empty or zero, or hold null or non-finite
 components, take no part; vectors are compared with those of equal dimension;
 equal scores go to the smaller ``vec_id``; a repeated ``vec_id`` counts as one
-vector, and its own query never finds it.
+vector with the best of its scores, and its own query never finds it.
 """
 
 from __future__ import annotations
@@ -100,11 +100,13 @@ class _Best:
         query = np.concatenate([query, np.repeat(touched, k)])
         vec_id = np.concatenate([vec_id, self.ids[first + touched].ravel()])
         score = np.concatenate([score, self.scores[first + touched].ravel()])
-        order = np.lexsort((vec_id, -score, query))
+        order = np.lexsort((-score, vec_id, query))
         query, vec_id, score = query[order], vec_id[order], score[order]
         new = np.ones(len(query), bool)
         new[1:] = (query[1:] != query[:-1]) | (vec_id[1:] != vec_id[:-1]) | np.isinf(score[1:])
         query, vec_id, score = query[new], vec_id[new], score[new]
+        order = np.lexsort((vec_id, -score, query))
+        query, vec_id, score = query[order], vec_id[order], score[order]
         place = np.arange(len(query)) - np.searchsorted(query, query)
         kept = place < k
         self.ids[first + query[kept], place[kept]] = vec_id[kept]
@@ -121,7 +123,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, certainty: float =
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
     found = reduce(DataFrame.unionAll, [_search_block(index, queries.filter(block == b).toArrow(), k, certainty) for b in range(blocks)])
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _search_block(index: DataFrame, queries: pa.Table, k: int, certainty: float) -> DataFrame:
@@ -159,13 +162,17 @@ def _compare(part: pa.RecordBatch, stacked: np.ndarray, own: np.ndarray, vectors
     scale = (length / product / np.sqrt(bits)).astype(np.float32)
     error = (certainty * length * np.sqrt(np.maximum(1 - product**2, 0) / (bits - 1)) / product).astype(np.float32)
     k = best.scores.shape[1]
+    by_id = np.argsort(vec_ids, kind="stable")
+    firsts = np.unique(vec_ids[by_id], return_index=True)[1]  # rows of one vec_id count once for the bound
     for q in range(0, len(own), _QUERIES):
         estimate = (turned[q : q + _QUERIES] @ signs.T) * scale
         size = np.linalg.norm(vectors[q : q + _QUERIES], axis=1)
         least = best.scores[q : q + _QUERIES, -1] / size
-        if len(vec_ids) > k + 1:  # one may be the query itself
-            lower = np.partition(estimate - error, len(vec_ids) - k - 1, axis=1)[:, len(vec_ids) - k - 1]
-            least = np.maximum(least, lower)
+        if len(firsts) > k + 1:  # one may be the query itself
+            lower = estimate - error
+            if len(firsts) < len(vec_ids):
+                lower = np.maximum.reduceat(lower[:, by_id], firsts, axis=1)
+            least = np.maximum(least, np.partition(lower, len(firsts) - k - 1, axis=1)[:, len(firsts) - k - 1])
         query, row = np.nonzero(estimate + error >= least[:, None].astype(np.float32) - 1e-6)
         other = own[q + query] != vec_ids[row]
         query, row = query[other], row[other]

@@ -161,6 +161,19 @@ def test_nearest_vectors(spark):
     assert found[100] == [(i, pytest.approx(exact[100] @ exact[100])) for i in range(101, 106)] or exact[100] @ exact[100] < max(exact @ exact[100])
 
 
+def test_a_vector_stored_many_times_hides_no_other(spark):
+    vectors = np.random.default_rng(6).standard_normal((300, 24)).astype(np.float32)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + [rows[7]] * 150, "vec_id long, embedding array<float>").coalesce(1)
+    found: dict[int, list] = {}
+    for r in vector_search.search(vector_search.build_index(table), table, k=5).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    scores = vectors.astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1)[:, :5].tolist()
+    assert found[7] == best[7] and sum(len(set(found[i]) & set(best[i])) for i in range(300)) >= 0.99 * 1500
+
+
 def test_repeated_chunks_are_cut_once(spark, documents, corpus):
     out = {r["doc_id"]: r for r in line_dedup.remove_repeated_chunks(documents).collect()}
     assert len(out) == len(corpus) and set(next(iter(out.values())).asDict()) == set(documents.columns)
