@@ -14,7 +14,7 @@ every task in blocks of at most ``BLOCK_WORDS`` words, one pass for each.
 
 Words are runs of letters and digits, in lower case. Defined cases: null and empty
 texts hold no passage; repeated documents are reported each; items of fewer
-than ``SPAN`` words can't be found; an item with a null id is reported under null.
+than ``SHORTEST_ITEM`` words can't be found; an item with a null id is reported under null.
 """
 
 from __future__ import annotations
@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 from shoplens.functions.shipping import ensure_library_on_workers
 from shoplens.llm import words
 
-#: Which words a seed looks at.
-MASKS = ("1110110111", "1101101111", "1111011011")
-SPAN = len(MASKS[0])
+#: Which words a seed looks at. Every stretch that counts as a passage holds one of these seeds,
+#: wherever its replaced words stand.
+MASKS = ("11101111", "1010011111")
+SHORTEST_ITEM = 10
 MIN_WORDS = 12
 MAX_REPLACED = 0.2
 BLOCK_WORDS = 2_000_000
@@ -49,7 +50,7 @@ def word_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def seed_hashes(ids: np.ndarray, mask: str) -> np.ndarray:
-    """A hash of the looked-at words of each run of SPAN words."""
+    """A hash of the looked-at words of each run as long as the mask."""
     n = max(len(ids) - len(mask) + 1, 0)
     out = np.full(n, int(mask, 2), np.uint64)
     for k, looked_at in enumerate(mask):
@@ -63,11 +64,16 @@ class SeedIndex:
 
     def __init__(self, items: pa.Array):
         self.ids, self.borders = word_ids(items)
-        hashes = [seed_hashes(self.ids, mask) for mask in MASKS]
-        at = np.flatnonzero(words.inside(self.borders, SPAN))
-        self.seeds = np.concatenate([h[at] for h in hashes]) if len(at) else np.zeros(0, np.uint64)
+        lengths = np.diff(self.borders)
+        long_enough = np.repeat(lengths >= SHORTEST_ITEM, lengths)
+        seeds, places = [], []
+        for mask in MASKS:
+            ok = words.inside(self.borders, len(mask))
+            places.append(np.flatnonzero(ok & long_enough[: len(ok)]))
+            seeds.append(seed_hashes(self.ids, mask)[places[-1]])
+        self.seeds, self.places = np.concatenate(seeds), np.concatenate(places)
         order = np.argsort(self.seeds, kind="stable")
-        self.seeds, self.places = self.seeds[order], np.tile(at, len(MASKS))[order]
+        self.seeds, self.places = self.seeds[order], self.places[order]
         bits = max(16, int(len(self.seeds) * 16).bit_length())
         self.shift = np.uint64(64 - bits)
         self.maybe = np.zeros(1 << bits, bool)  # most words of a corpus are no seed; this tells at one glance
@@ -75,11 +81,10 @@ class SeedIndex:
 
     def hits(self, ids: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of places (word of the texts, word of the items) that share a seed."""
-        ok = words.inside(borders, SPAN)
         found: list[tuple[np.ndarray, np.ndarray]] = []
         for mask in MASKS:
             hashes = seed_hashes(ids, mask)
-            at = np.flatnonzero(self.maybe[hashes >> self.shift] & ok)
+            at = np.flatnonzero(self.maybe[hashes >> self.shift] & words.inside(borders, len(mask)))
             low = np.searchsorted(self.seeds, hashes[at], side="left")
             n = np.searchsorted(self.seeds, hashes[at], side="right") - low
             at, low, n = at[n > 0], low[n > 0], n[n > 0]

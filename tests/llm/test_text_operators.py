@@ -6,6 +6,7 @@ All texts are made up for these tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -263,6 +264,23 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert decontamination.find_passages(documents, benchmark.limit(0)).count() == 0
 
 
+def test_every_passage_within_the_tolerance_has_a_seed():
+    rng = random.Random(9)
+    cases = [(n, gone) for n in range(10, 21) for r in range(n // 5 + 1) for gone in itertools.combinations(range(n), r)]
+    cases += [(n, tuple(range(first, n, 5))) for n in (16, 40, 200) for first in range(5)]
+    cases += [(n, tuple(sorted(rng.sample(range(n), n // 5)))) for n in range(21, 60) for _ in range(100)]
+    for n in sorted({n for n, _ in cases}):
+        item = [f"w{k}" for k in range(n)]
+        index = decontamination.SeedIndex(pa.array([" ".join(item)]))
+        own = [set(gone) for m, gone in cases if m == n]
+        found = decontamination.passages(*decontamination.word_ids(pa.array([" ".join("XX" if k in gone else w for k, w in enumerate(item)) for gone in own])), index)
+        for i, gone in enumerate(own):
+            equal = np.array([k not in gone for k in range(n)])
+            a, b = decontamination.best_stretch(equal)
+            held = b - a >= min(12, 0.8 * n) and equal[a:b].mean() >= 0.8
+            assert ((i, 0) in found) == held, (n, gone)
+
+
 def test_packing_keeps_every_token_once(spark, documents, corpus):
     from tokenizers import Tokenizer
 
