@@ -10,7 +10,8 @@ double precision.
 
 The query set is laid against all vectors in blocks: each task keeps the queries'
 best among its own vectors, and these few are merged. More queries than
-``QUERY_BLOCK`` are searched in several passes.
+``QUERY_BLOCK`` are searched in several passes, each of which saves its result before
+the next one's queries are fetched.
 
 Defined cases: vectors that are null, empty or zero, or hold null or non-finite
 components, take no part; vectors are compared with those of equal dimension;
@@ -20,14 +21,13 @@ vector with the best of its scores, and its own query never finds it.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.shipping import ensure_library_on_workers
+from shoplens.sources.storage import fresh_folder
 
 BITS = 256
 #: Width of the error bound in deviations; 3 misses about one in a thousand.
@@ -121,10 +121,13 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, certainty: float =
     queries = usable(queries).dropDuplicates(["vec_id"])
     blocks = max(1, -(-queries.count() // QUERY_BLOCK) * 2 - 1)  # hashed blocks differ in size
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-    found = reduce(DataFrame.unionAll, [_search_block(index, queries.filter(block == b).toArrow(), k, certainty) for b in range(blocks)])
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    folder = fresh_folder(index.sparkSession, "nearest-vectors")
+    for b in range(blocks):  # one block's vectors at a time pass through the driver
+        found = _search_block(index, queries.filter(block == b).toArrow(), k, certainty)
+        found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))
+        found.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").write.parquet(f"{folder}/{b}")
+    return index.sparkSession.read.schema("query_id long, rank int, vec_id long, score double").parquet(*[f"{folder}/{b}" for b in range(blocks)])
 
 
 def _search_block(index: DataFrame, queries: pa.Table, k: int, certainty: float) -> DataFrame:

@@ -5,10 +5,12 @@ All texts are made up for these tests.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import itertools
 import os
 import random
+import weakref
 import zlib
 
 import numpy as np
@@ -175,6 +177,25 @@ def test_a_vector_stored_many_times_hides_no_other(spark):
     assert found[7] == best[7] and sum(len(set(found[i]) & set(best[i])) for i in range(300)) >= 0.99 * 1500
 
 
+def test_queries_are_searched_one_block_at_a_time(spark, monkeypatch):
+    vectors = np.random.default_rng(7).standard_normal((90, 8))
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    index = vector_search.build_index(table)
+    whole = vector_search.search(index, table, k=3).collect()
+    search_block, searches = vector_search._search_block, []
+
+    def watched(*args):
+        gc.collect()
+        assert sum(search() is not None for search in searches) <= 1  # the last one's name may still be bound
+        found = search_block(*args)
+        searches.append(weakref.ref(found))
+        return found
+
+    monkeypatch.setattr(vector_search, "_search_block", watched)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 30)
+    assert sorted(vector_search.search(index, table, k=3).collect()) == sorted(whole) and len(searches) == 5
+
+
 def test_repeated_chunks_are_cut_once(spark, documents, corpus):
     out = {r["doc_id"]: r for r in line_dedup.remove_repeated_chunks(documents).collect()}
     assert len(out) == len(corpus) and set(next(iter(out.values())).asDict()) == set(documents.columns)
