@@ -20,9 +20,6 @@ repeated documents are packed each; extra columns are ignored.
 
 from __future__ import annotations
 
-import base64
-import os
-import re
 from collections import deque
 from collections.abc import Iterator
 
@@ -32,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from shoplens.functions.shipping import ensure_library_on_workers
+from shoplens.llm.vocabularies import byte_bpe_encoder, read_vocabulary
 
 TIERS = (1024, 512, 256, 128)
 END_TOKEN = 0
@@ -39,43 +37,21 @@ STEP_TOKENS = 16_384
 #: A task packs when it holds so many tokens.
 POOL_TOKENS = 1 << 20
 
-#: How byte-level BPE splits a text into words before merging.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A space between a character and a letter always begins a word, so a text may be cut there.
-_CUT = re.compile(r"(?<=\S)(?= [^\W\d_])")
-_CUT_CHARS = 1 << 20
-
 _SCHEMA = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()),
     ("sequence_id", pa.int64()), ("offset", pa.int64()), ("sequence_length", pa.int64()), ("step_group", pa.int64()),
 ])
-_encoders: dict[int, object] = {}
 
 
 def vocabulary(folder: str | None = None) -> bytes:
-    """Ranks of the byte-level BPE vocabulary in ``folder`` (default: the setting TOKENIZER_DIR)."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        return file.read()
-
-
-def encoder(ranks: bytes):
-    """A function from text to token ids; kept for the life of the process."""
-    import tiktoken
-
-    key = hash(ranks)
-    if key not in _encoders:
-        pairs = (line.split() for line in ranks.splitlines() if line)
-        _encoders[key] = tiktoken.Encoding("byte-bpe", pat_str=WORD_PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
-    encode = _encoders[key].encode_ordinary
+    """The byte-level BPE vocabulary in ``folder`` (default: the setting TOKENIZER_DIR)."""
+    return read_vocabulary("byte_bpe_50k.json", folder)
 
-    def ids(text: str) -> np.ndarray:
-        parts, at = [], 0
-        while len(text) - at > _CUT_CHARS and (cut := _CUT.search(text, at + _CUT_CHARS)):
-            parts.append(np.array(encode(text[at : cut.start()]), np.uint32))
-            at = cut.start()
-        return np.concatenate([*parts, np.array(encode(text[at:]), np.uint32), np.array([END_TOKEN], np.uint32)])
 
-    return ids
+def encoder(vocabulary: bytes):
+    """A function from text to its token ids and the end token; special tokens in a text are themselves."""
+    encode = byte_bpe_encoder(vocabulary, special=True)
+    return lambda text: np.append(encode(text), np.uint32(END_TOKEN))
 
 
 class Packer:
@@ -170,7 +146,7 @@ class Packer:
         self.next_sequence += 1
 
 
-def pack_documents(documents: DataFrame, ranks: bytes, tiers: tuple[int, ...] = TIERS, step_tokens: int = STEP_TOKENS) -> DataFrame:
+def pack_documents(documents: DataFrame, vocabulary: bytes, tiers: tuple[int, ...] = TIERS, step_tokens: int = STEP_TOKENS) -> DataFrame:
     """Tokenise and pack (doc_id, text).
 
     One row per piece: ``start`` (tokens of its document before it), ``length``,
@@ -181,7 +157,7 @@ def pack_documents(documents: DataFrame, ranks: bytes, tiers: tuple[int, ...] =
     ensure_library_on_workers(documents.sparkSession)
 
     def run(batches):
-        encode = encoder(ranks)
+        encode = encoder(vocabulary)
         packer = Packer(TaskContext.get().partitionId(), tiers, step_tokens)
 
         def rows():

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
-    decontamination, jaccard_join, line_dedup, packing, page_text, quality_sampling, substring_dedup, toxicity, vector_search,
+    centroid_clustering, decontamination, jaccard_join, line_dedup, packing, page_text,
+    personal_data, quality_sampling, substring_dedup, token_alignment, toxicity, vector_search, vocabularies,
 )
 from shoplens.sources.tables import read_table
 
@@ -77,3 +78,33 @@ def repeated_runs_removed(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of similar texts that each document belongs to, and its number of links."""
     return jaccard_join.similar_groups(read_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector of 64 components with its cluster and distance, after three rounds with 16 centroids."""
+    return centroid_clustering.cluster_vectors(read_table(spark, folder, "embeddings")).drop("centroid")
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    names = "byte_bpe_50k.json", "piece_bpe_32k.model"
+    return token_alignment.align_documents(read_table(spark, folder, "documents"), *map(vocabularies.read_vocabulary, names))
+
+
+def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and places of personal data in every document.
+
+    ``base_sha256`` fingerprints the mail addresses, IP addresses, cards and telephone
+    numbers; ``spans`` lists these and all other kinds as kind:start:end.
+    """
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("personal_data", lambda s: s["kind"].isin(personal_data.BASE_KINDS))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("personal_data", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans"),
+    )

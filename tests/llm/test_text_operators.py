@@ -306,8 +306,7 @@ def test_packing_keeps_every_token_once(spark, documents, corpus):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = [*corpus, (500, "a <|endoftext|> b\u00a0 \U0001f600  c\n\n d's"), (501, "word, " * 200_000)]
+    texts = [*corpus, (500, "a <|endoftext|> b\u00a0 \U0001f600  c\n\n d's"), (501, "word, " * 200_000), (502, "x" + " " * 1_000_000)]
     source = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
     pieces = packing.pack_documents(source, packing.vocabulary()).toPandas()
     for doc_id, text in texts:
