@@ -5,7 +5,7 @@ Each takes ``(spark, folder of tables)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
@@ -98,13 +98,15 @@ def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
     numbers; ``spans`` lists these and all other kinds as kind:start:end.
     """
     found = personal_data.find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
-    base = F.filter("personal_data", lambda s: s["kind"].isin(personal_data.BASE_KINDS))
 
-    def listed(spans):
+    def of(*kinds: str) -> Column:
+        return F.filter("personal_data", lambda s: s["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select(
         "doc_id",
-        *(F.size(F.filter("personal_data", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.BASE_KINDS),
-        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans"),
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE_KINDS),
+        F.sha2(listed(of(*personal_data.BASE_KINDS)), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans"),
     )
