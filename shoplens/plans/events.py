@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.sources import tables
 from shoplens.sources.storage import fresh_folder
-from shoplens.streaming import events, limiter
+from shoplens.streaming import events, limiter, live_limiter
 
 
 def _source(folder: str) -> str:
@@ -48,5 +48,5 @@ def rate_window_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_window_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out, checkpoint = _dirs(spark, "rate_window_stream", out_dir)
-    events.replay_limiter_stream(spark, _source(folder), out, checkpoint)
-    return events.read_batches(spark, f"{out}/audit", events.AUDIT_SCHEMA)
+    live_limiter.replay_limiter_stream(spark, _source(folder), out, checkpoint, complete=True)
+    return events.read_batches(spark, f"{out}/audit", live_limiter.AUDIT_SCHEMA)

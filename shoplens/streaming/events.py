@@ -14,13 +14,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shoplens.functions.shipping import ensure_library_on_workers
 from shoplens.sources.storage import path_exists
 from shoplens.streaming.limiter import DEFAULT_LENGTH_SECONDS, DEFAULT_LIMIT
 
@@ -34,7 +30,6 @@ VALID_SCHEMA = (
     "event_id long, received_at timestamp, sent_at timestamp, client_ip string, user_id string, "
     "event string, properties string"
 )
-AUDIT_SCHEMA = "event_id long, client_ip string, received_at timestamp, window_start timestamp, allowed boolean"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -109,10 +104,11 @@ def _run_distinct(spark: SparkSession, source: str, out: str, checkpoint: str, p
         finally:
             new.unpersist()
 
-    _start(event_stream(spark, source), checkpoint, write)
+    run_stream(event_stream(spark, source), checkpoint, write)
 
 
-def _start(stream: DataFrame, checkpoint: str, write) -> None:
+def run_stream(stream: DataFrame, checkpoint: str, write) -> None:
+    """Hand ``write`` every micro-batch; ends when all available files are read."""
     query = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -185,51 +181,3 @@ def final_windows(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.parquet(f"{folder}/windows").withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1")
         .select("client_ip", "window_start", "window_end", "calls", "over_limit")
     )
-
-
-# ---- request limiter with keyed state --------------------------------------------------------
-
-STATE_SCHEMA = "start long, count long"
-_CALL_SCHEMA = "event_id long, client_ip string, at long, window long, allowed boolean"
-
-
-def _replay_stateful(limit: int, length: int):
-    """Fold a client's calls of one batch, in time order, from the state that earlier batches left."""
-
-    def run(key, batches, state: GroupState):
-        start, count = state.get if state.exists else (-(1 << 62), 0)
-        calls = pd.concat(list(batches), ignore_index=True).sort_values(["at", "event_id"])
-        window, allowed = np.empty(len(calls), np.int64), np.empty(len(calls), bool)
-        for i, at in enumerate(calls["at"].tolist()):
-            if at - start >= length:
-                start, count = at, 0
-            allowed[i] = count < limit
-            count += int(allowed[i])
-            window[i] = start
-        state.update((start, count))
-        yield calls.assign(window=window, allowed=allowed)
-
-    return run
-
-
-def replay_limiter_stream(
-    spark: SparkSession, source: str, out: str, checkpoint: str,
-    limit: int = DEFAULT_LIMIT, length_seconds: int = DEFAULT_LENGTH_SECONDS,
-) -> None:
-    """The limiter as a stream: per client address, (count, window start) is keyed state.
-
-    For live traffic: calls must arrive in time order across micro-batches.
-    ``limiter.rate_window_audit`` replays a log in any order.
-    """
-    ensure_library_on_workers(spark)
-    calls = event_stream(spark, source).dropDuplicates(["event_id"]).select("event_id", "client_ip", F.unix_micros("received_at").alias("at"))
-    decided = calls.groupBy("client_ip").applyInPandasWithState(
-        _replay_stateful(limit, length_seconds * 1_000_000), _CALL_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "event_id", "client_ip", F.timestamp_micros("at").alias("received_at"), F.timestamp_micros("window").alias("window_start"), "allowed"
-        ).write.mode("overwrite").parquet(f"{out}/audit/batch_id={batch_id}")
-
-    _start(decided, checkpoint, write)

@@ -6,11 +6,12 @@ import datetime as dt
 import os
 import random
 
+import pytest
 
 from shoplens.plans import ingest as ingest_plans
 from shoplens.plans import sales
 from shoplens.sources import ingest, store
-from shoplens.streaming import events, limiter
+from shoplens.streaming import events, limiter, live_limiter
 
 
 def _brute_force_limiter(calls, limit, length):
@@ -31,29 +32,46 @@ def _brute_force_limiter(calls, limit, length):
     return out
 
 
-def test_limiter_replay_batch_stream_and_brute_force_agree(spark, tmp_path):
-    rng = random.Random(2)
-    base = dt.datetime(2024, 6, 1)
-    rows, t = [], base
+def _call_log(seed: int) -> list[tuple]:
+    """Made-up calls (id, time, client): busy and quiet clients, pauses, equal times, redelivered copies."""
+    rng = random.Random(seed)
+    rows, t = [], dt.datetime(2024, 6, 1)
     for eid in range(1500):
         ip = "198.51.100.7" if rng.random() < 0.6 else f"203.0.113.{rng.randint(1, 5)}"
-        t = t + dt.timedelta(seconds=rng.choice([0.2, 0.5, 1, 3, 30, 90]))
+        t = t + dt.timedelta(seconds=rng.choice([0, 0.2, 0.5, 1, 3] + [30, 90] * (seed % 2)))
         rows.append((eid, t, ip))
-    rows += rows[:40]  # redelivered copies
-    df = spark.createDataFrame(
-        [(e, ts, None, ip, None, "page_view", "{}") for e, ts, ip in rows],
-        "event_id long, received_at timestamp, sent_at timestamp, client_ip string, user_id string, "
-        "event string, properties string",
-    )
-    src = str(tmp_path / "events")
-    df.write.parquet(src)
+    return rows + rows[:40]
+
+
+def _save_calls(spark, rows, path):
+    spark.createDataFrame([(e, ts, None, ip, None, "page_view", "{}") for e, ts, ip in rows], EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+@pytest.mark.parametrize(("seed", "blocks"), [(2, 12), (3, None), (4, 40)])
+def test_limiter_replay_equals_the_limiter(spark, tmp_path, seed, blocks):
+    rows, src = _call_log(seed), str(tmp_path / "events")
+    _save_calls(spark, rows, src)
+    expected = _brute_force_limiter([(e, ip, ts) for e, ts, ip in rows], 5, 10)
+    batch = limiter.rate_window_audit(spark.read.parquet(src), limit=5, length_seconds=10, blocks=blocks).collect()
+    assert len(batch) == len(expected) and {r["event_id"]: (r["window_start"], r["allowed"]) for r in batch} == expected
+
+
+def test_limiter_stream_takes_files_in_any_order_and_sets_late_calls_aside(spark, tmp_path):
+    rows, src, out = _call_log(4), str(tmp_path / "events"), str(tmp_path / "stream")
     expected = _brute_force_limiter([(e, ip, ts) for e, ts, ip in rows], 5, 10)
-    batch = limiter.rate_window_audit(spark.read.parquet(src), limit=5, length_seconds=10).collect()
-    assert {r["event_id"]: (r["window_start"], r["allowed"]) for r in batch} == expected
-    out = str(tmp_path / "stream")
-    events.replay_limiter_stream(spark, src, out, f"{out}/_checkpoint", limit=5, length_seconds=10)
-    stream = events.read_batches(spark, f"{out}/audit", events.AUDIT_SCHEMA).collect()
-    assert {r["event_id"]: (r["window_start"], r["allowed"]) for r in stream} == expected
+    run = {"limit": 5, "length_seconds": 10, "delay": "2 hours"}
+    for part in (rows[1000:], rows[:500]):  # the later calls come first
+        _save_calls(spark, part, src)
+        live_limiter.replay_limiter_stream(spark, src, out, f"{out}/_checkpoint", **run)
+    _save_calls(spark, rows[500:1000], src)
+    live_limiter.replay_limiter_stream(spark, src, out, f"{out}/_checkpoint", **run, complete=True)
+    stream = events.read_batches(spark, f"{out}/audit", live_limiter.AUDIT_SCHEMA).collect()
+    assert len(stream) == len(expected) and {r["event_id"]: (r["window_start"], r["allowed"]) for r in stream} == expected
+    _save_calls(spark, [(9999, dt.datetime(2024, 6, 1), "203.0.113.1")], src)
+    live_limiter.replay_limiter_stream(spark, src, out, f"{out}/_checkpoint", **run)
+    late = events.read_batches(spark, f"{out}/late", live_limiter.LATE_SCHEMA).collect()
+    assert [(r.event_id, r.client_ip) for r in late] == [(9999, "203.0.113.1")]
+    assert events.read_batches(spark, f"{out}/audit", live_limiter.AUDIT_SCHEMA).count() == len(expected)
 
 
 def _events(spark, rows, path):
