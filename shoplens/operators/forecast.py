@@ -1,14 +1,15 @@
 """Forecasting per shop: additive Holt-Winters, model errors and the winning model.
 
-Each shop's daily series (one value per day) is fitted in ``applyInPandas``:
-the smoothing parameters are searched on a grid, all grid points at once as
-numpy vectors, so one pass over the days sums up every candidate's error. The grid
-contains the baseline parameters (0.2, 0.1, 0.1), so the chosen fit is never
-worse than that baseline.
+Each shop's daily series (one value per day) is fitted in ``applyInPandas``. For given
+smoothing parameters the best start values follow from a linear problem, so only the
+three parameters are searched, many at once as numpy vectors. The search begins with
+the baseline parameters (0.2, 0.1, 0.1) among others, so the fit is never worse.
 """
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,8 +19,11 @@ from shoplens.functions.shipping import ensure_library_on_workers
 
 HORIZON = 14
 MAX_PERIOD = 7
-GRID = np.round(np.arange(0.0, 1.0001, 0.05), 2)
 BASELINE = (0.2, 0.1, 0.1)
+WIDE_GRID = (0.0, 0.1, 0.3, 0.6, 1.0)
+FIRST_STEP, LAST_STEP = 0.1, 0.02
+#: Numbers that a fit holds at once.
+FIT_NUMBERS = 4_000_000
 
 HW_SCHEMA = (
     "shop_id long, day date, kind string, actual double, value double, hw_ok boolean, alpha double, "
@@ -34,17 +38,22 @@ def start_values(y: np.ndarray, m: int) -> tuple[float, float, np.ndarray]:
 
 
 def hw_steps(y: np.ndarray, m: int, a, b, g, level0: float, trend0: float, season0: np.ndarray):
-    """Run the recursions for vectors of (a, b, g); yields the fitted values of each day, then the end state."""
+    """Run the recursions for vectors of (a, b, g); yields the fitted values of each day, then the end state.
+
+    Sales and start values may be one for all vectors or one for each.
+    """
     a, b, g = (np.atleast_1d(np.asarray(v, dtype=float)) for v in (a, b, g))
-    level, trend = np.full(len(a), level0), np.full(len(a), trend0)
-    season = np.repeat(season0.reshape(m, 1), len(a), axis=1)  # row t mod m holds the season of day t
+    level, trend = np.zeros(len(a)) + level0, np.zeros(len(a)) + trend0
+    season = np.zeros((m, len(a))) + season0.reshape(m, -1)  # row t mod m holds the season of day t
+    into_trend, into_season = a * b, g * (1 - a)  # the same recursions, written as corrections by the error
     for t, obs in enumerate(y):
-        s_old = season[t % m].copy()
-        yield level + trend + s_old
-        new_level = a * (obs - s_old) + (1 - a) * (level + trend)
-        trend = b * (new_level - level) + (1 - b) * trend
-        level = new_level
-        season[t % m] = g * (obs - level) + (1 - g) * s_old
+        before, seasonal = level + trend, season[t % m]
+        fitted = before + seasonal
+        yield fitted
+        error = obs - fitted
+        level = before + a * error
+        trend = trend + into_trend * error
+        season[t % m] = seasonal + into_season * error
     yield level, trend, np.roll(season, -(len(y) % m), axis=0)
 
 
@@ -54,31 +63,50 @@ def hw_run(y: np.ndarray, m: int, a: float, b: float, g: float, level0: float, t
     return np.array([f[0] for f in fitted]), float(level[0]), float(trend[0]), season[:, 0]
 
 
-def _best_on_grid(y, m, axes, level0, trend0, season0):
-    """The grid point with the least squared error, which is summed up day by day."""
-    a, b, g = (axis.ravel() for axis in np.meshgrid(*axes, indexing="ij"))
-    sse = np.zeros(len(a))
-    with np.errstate(over="ignore", invalid="ignore"):
-        for obs, fitted in zip(y, hw_steps(y, m, a, b, g, level0, trend0, season0)):
-            sse += (fitted - obs) ** 2
-    sse = np.where(np.isfinite(sse), sse, np.inf)
-    best = int(np.argmin(sse))
-    return (float(a[best]), float(b[best]), float(g[best])), float(sse[best])
+def _best_starts(y: np.ndarray, m: int, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every (alpha, beta, gamma): the start values with the least squared error, and that error.
+
+    Fitted values are linear in the start values. So one run with zero starts and
+    one with each start value at 1 and no sales give the least-squares problem.
+    """
+    wide, n = m + 3, len(y)
+    starts = np.empty((len(points), m + 2))
+    errors = np.full(len(points), np.inf)
+    together = max(1, FIT_NUMBERS // (n * wide))
+    for at in range(0, len(points), together):
+        part = points[at : at + together]
+        a, b, g = (np.repeat(part[:, k], wide) for k in range(3))
+        unit = np.tile(np.eye(wide)[1:], len(part))  # row k: start value k is 1 in column k + 1 of each point
+        sales = np.tile(np.eye(wide)[0], len(part))
+        with np.errstate(over="ignore", invalid="ignore"):
+            *fitted, _ = hw_steps(y[:, None] * sales, m, a, b, g, unit[0], unit[1], unit[2:])
+        runs = np.array(fitted).reshape(n, len(part), wide).transpose(1, 0, 2)
+        sound = np.flatnonzero(np.isfinite(runs).all(axis=(1, 2)))
+        rest, effect = y - runs[sound, :, 0], runs[sound, :, 1:]
+        turned = effect.transpose(0, 2, 1)
+        best = np.linalg.pinv(turned @ effect, hermitian=True) @ (turned @ rest[:, :, None])
+        starts[at + sound], errors[at + sound] = best[:, :, 0], ((rest - (effect @ best)[:, :, 0]) ** 2).sum(axis=1)
+    return starts, errors
 
 
 def fit_holt_winters(y: np.ndarray, m: int):
-    """Search (alpha, beta, gamma) by the sum of squared one-step errors.
+    """Fit (alpha, beta, gamma) and the start values together by the sum of squared one-step errors.
 
-    A 0.05 grid over [0, 1]^3 (which holds the baseline 0.2, 0.1, 0.1), then a
-    0.02 grid within 0.04 of its best point; the second step only keeps a
-    better fit.
+    From the best point of a wide grid, which holds the baseline parameters, the
+    search moves to the best neighbour and halves its step where there is none.
     """
-    level0, trend0, season0 = start_values(y, m)
-    coarse, coarse_sse = _best_on_grid(y, m, (GRID, GRID, GRID), level0, trend0, season0)
-    local = [np.round(np.clip(np.arange(c - 0.04, c + 0.0401, 0.02), 0.0, 1.0), 2) for c in coarse]
-    fine, fine_sse = _best_on_grid(y, m, [np.unique(axis) for axis in local], level0, trend0, season0)
-    best = fine if fine_sse < coarse_sse else coarse
-    return best, level0, trend0, season0
+    points = np.array([BASELINE, *itertools.product(WIDE_GRID, repeat=3)])
+    around, step = np.array([p for p in itertools.product((-1, 0, 1), repeat=3) if any(p)]), FIRST_STEP
+    best, best_start, least = None, None, np.finfo(float).max
+    while step >= LAST_STEP:
+        starts, errors = _best_starts(y, m, points)
+        k = int(np.argmin(errors))
+        if errors[k] < least * (1 - 1e-9):
+            best, best_start, least = points[k], starts[k], errors[k]
+        else:
+            step /= 2
+        points = np.unique(np.clip(best + step * around, 0.0, 1.0), axis=0)
+    return tuple(map(float, best)), float(best_start[0]), float(best_start[1]), best_start[2:]
 
 
 PARAMETERS = ["hw_ok", "alpha", "beta", "gamma", "level0", "trend0", "season0"]

@@ -3,21 +3,20 @@
 A series has one row per calendar day of the shop, so after the first
 aggregate a shop holds days, not sale lines: windows ordered by day inside a
 shop partition touch at most a few thousand rows each. Recursive smoothing
-(EMA) is not a window frame; it is one pass over each shop's days in pandas.
+(EMA) is not a window frame; it is folded over blocks of days.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import round_half_even
-from shoplens.functions.shipping import ensure_library_on_workers
 
 EMA_SPANS = (7, 14, 30)
+DAYS_PER_BLOCK = 32
 LAGS = tuple(range(1, 15))
 ROLLING = (7, 14)
 
@@ -43,15 +42,26 @@ def _alpha(span: int) -> float:
 
 
 def with_ema(daily: DataFrame, spans: tuple[int, ...] = EMA_SPANS) -> DataFrame:
-    """Add ema_<span>: e(1) = first revenue, e(t) = a x revenue(t) + (1 - a) x e(t - 1)."""
-    ensure_library_on_workers(daily.sparkSession)
+    """Add ema_<span>: e(1) = first revenue, e(t) = a x revenue(t) + (1 - a) x e(t - 1).
 
-    def smooth(shop: pd.DataFrame) -> pd.DataFrame:
-        shop = shop.sort_values("day")
-        return shop.assign(**{f"ema_{s}": shop["revenue"].ewm(alpha=_alpha(s), adjust=False).mean() for s in spans})
-
-    columns = "".join(f", ema_{s} double" for s in spans)
-    return daily.select("shop_id", "day", "revenue").groupBy("shop_id").applyInPandas(smooth, f"shop_id long, day date, revenue double{columns}")
+    A block of days turns the average before it, e, into decay x e + sum. These pairs
+    are combined over the blocks before a day's own, which then counts day by day.
+    """
+    def average(days: Column, span: int, before: Column) -> Column:
+        return F.aggregate(days, before, lambda e, d: e * (1 - _alpha(span)) + d["revenue"] * _alpha(span))
+
+    def carried(sums: Column, span: int) -> Column:
+        return F.aggregate(sums, F.col("_first"), lambda e, b: e * F.pow(F.lit(1 - _alpha(span)), b["days"]) + b[f"sum_{span}"])
+
+    block = F.floor(F.unix_date("day") / DAYS_PER_BLOCK)
+    blocks = daily.groupBy("shop_id", block.alias("_block")).agg(F.sort_array(F.collect_list(F.struct("day", "revenue"))).alias("_days"))
+    blocks = blocks.withColumn("_sums", F.struct(F.size("_days").alias("days"), *(average(F.col("_days"), s, F.lit(0.0)).alias(f"sum_{s}") for s in spans)))
+    so_far = Window.partitionBy("shop_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, 0)
+    blocks = blocks.select("shop_id", "_days", F.collect_list("_sums").over(so_far).alias("_sums"), F.first("_days").over(so_far)[0]["revenue"].alias("_first"))
+    earlier = F.slice("_sums", 1, F.size("_sums") - 1)
+    blocks = blocks.select("shop_id", "_days", *(carried(earlier, s).alias(f"_before_{s}") for s in spans))
+    days = blocks.select("*", F.posexplode("_days").alias("_at", "_day"))
+    return days.select("shop_id", "_day.day", "_day.revenue", *(average(F.slice("_days", 1, F.col("_at") + 1), s, F.col(f"_before_{s}")).alias(f"ema_{s}") for s in spans))
 
 
 def ema_forecast(ema: DataFrame, span: int = 14, horizon: int = 14) -> DataFrame:

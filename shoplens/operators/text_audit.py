@@ -1,10 +1,9 @@
 """Keyword-density audit of texts: tokens, phrase matches, density scores, page health.
 
-Every request is one row and all of its work stays in that row: the text is
-tokenised into an array, each keyword phrase is matched against every start
-position with higher-order functions, and the page score is a fold over the
-request's keyword results. Texts are dealt out to the tasks by request, so long
-ones don't pile up in one of them.
+Texts are tokenised where they are read, and their words are joined with the
+stop-word table. Then every request is one row again, and its phrases are matched
+inside it with higher-order functions. The page score is an average over the
+request's keyword results.
 """
 
 from __future__ import annotations
@@ -31,42 +30,50 @@ def tokens_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
-def without_stop_words(tokens: Column, stop_words: Column) -> Column:
-    return F.filter(tokens, lambda t: ~F.array_contains(stop_words, t))
+def _searched_rows(requests: DataFrame, stop_words: DataFrame, keep: list[Column | str]) -> DataFrame:
+    """``keep`` and the words of each text, ``tokens``, and those that are no stop words, ``tokens_nostop``.
 
-
-def _with_stop_words(requests: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Add ``_stop``, the words of the stop-word table, read once as a scalar subquery."""
-    return requests.withColumn("_stop", stop_words.select(F.collect_set("word")).scalar())
+    Words are compared with the stop-word table in a join, so that list may have any
+    length. A text's words come together again in their order; only words are shuffled.
+    """
+    texts = requests.select(F.monotonically_increasing_id().alias("_row"), *keep, tokens_of(F.col("body_text")).alias("_words"))
+    words = texts.select("*", F.posexplode_outer("_words").alias("_at", "_word")).drop("_words")
+    stops = stop_words.select(F.col("word").alias("_word")).distinct().withColumn("_stop", F.lit(True))
+    kept = [c for c in words.columns if c not in ("_at", "_word")]
+    listed = words.join(stops, "_word", "left").groupBy(*kept).agg(
+        F.sort_array(F.collect_list(F.when(F.col("_at").isNotNull(), F.struct("_at", "_word", F.col("_stop").isNull().alias("_counts"))))).alias("_words")
+    )
+    return listed.select(
+        *kept[1:], F.transform("_words", lambda w: w["_word"]).alias("tokens"),
+        F.transform(F.filter("_words", lambda w: w["_counts"]), lambda w: w["_word"]).alias("tokens_nostop"),
+    )
 
 
 def text_tokens(requests: DataFrame, stop_words: DataFrame) -> DataFrame:
-    rows = requests.select("request_id", tokens_of(F.col("body_text")).alias("tokens")).repartition("request_id")
-    rows = _with_stop_words(rows, stop_words).withColumn("tokens_nostop", without_stop_words(F.col("tokens"), F.col("_stop")))
-    return rows.select(
+    return _searched_rows(requests, stop_words, ["request_id"]).select(
         "request_id", "tokens", F.size("tokens").alias("token_count"), "tokens_nostop",
         F.size("tokens_nostop").alias("nostop_count"),
     )
 
 
-def request_error(body: Column, keywords: Column, searched: Column) -> Column:
+def request_error(blank: Column, keywords: Column, searched: Column) -> Column:
     return (
-        F.when(is_blank(body), NO_TEXT)
+        F.when(blank, NO_TEXT)
         .when(F.coalesce(F.size(keywords), F.lit(0)) <= 0, NO_KEYWORDS)
         .when(F.size(searched) == 0, NO_WORDS)
     )
 
 
-def match_positions(tokens: Column, phrase: Column) -> Column:
-    """0-based starts i where tokens[i .. i+n-1] equal the phrase; overlaps count."""
-    n = F.size(phrase)
-    first = F.try_element_at(phrase, F.lit(1))
-    starts = F.sequence(F.lit(0), F.size(tokens) - n)
-    # The first-token test short-circuits, so only real candidates are sliced.
-    found = F.filter(
-        starts, lambda i: (F.try_element_at(tokens, i + 1) == first) & (F.slice(tokens, i + 1, n) == phrase)
-    )
-    return F.when(F.size(tokens) >= n, found).otherwise(F.array().cast("array<int>"))
+def phrase_starts(tokens: Column, phrases: Column) -> Column:
+    """Where in the text each phrase may begin: 0-based places of the phrases' first words, as (at, word)."""
+    first = F.transform(phrases, lambda p: F.get(p, F.lit(0)))
+    return F.filter(F.transform(tokens, lambda word, at: F.struct(at.alias("at"), word.alias("word"))), lambda t: F.array_contains(first, t["word"]))
+
+
+def match_positions(tokens: Column, starts: Column, phrase: Column) -> Column:
+    """0-based places i among ``starts`` where tokens[i .. i+n-1] equal the phrase; overlaps count."""
+    found = F.filter(starts, lambda t: (t["word"] == F.get(phrase, F.lit(0))) & (F.slice(tokens, t["at"] + 1, F.size(phrase)) == phrase))
+    return F.transform(found, lambda t: t["at"])
 
 
 def density_score(d: Column) -> tuple[Column, Column, Column]:
@@ -86,41 +93,43 @@ def density_score(d: Column) -> tuple[Column, Column, Column]:
 
 def audited(requests: DataFrame, stop_words: DataFrame) -> DataFrame:
     """One row per request with its searched tokens and its request-level error."""
-    columns = ["request_id", "shop_id", "body_text", "keywords", "remove_stopwords"]
-    rows = _with_stop_words(requests.select(*columns).repartition("request_id"), stop_words).withColumn("_tokens", tokens_of(F.col("body_text")))
-    searched = F.when(F.col("remove_stopwords"), without_stop_words(F.col("_tokens"), F.col("_stop"))).otherwise(F.col("_tokens"))
-    base = rows.withColumn("_searched", searched).drop("_stop")
-    return base.withColumn("error", request_error(F.col("body_text"), F.col("keywords"), F.col("_searched")))
+    blank, length = is_blank("body_text").alias("_blank"), F.length("body_text").cast("int").alias("char_count")
+    rows = _searched_rows(requests, stop_words, ["request_id", "shop_id", "keywords", "remove_stopwords", blank, length])
+    searched = F.when(F.col("remove_stopwords"), F.col("tokens_nostop")).otherwise(F.col("tokens"))
+    base = rows.select("request_id", "shop_id", "keywords", "char_count", "_blank", searched.alias("_searched"))
+    return base.withColumn("error", request_error(F.col("_blank"), F.col("keywords"), F.col("_searched"))).drop("_blank")
 
 
 def keyword_results(audit: DataFrame) -> DataFrame:
     """One row per keyword of every request, plus one row for a request without any.
 
     Each row carries its request's error, character and token counts, so every
-    audit output can be derived from this compact table; the token arrays are
-    dropped once the positions are found. Each step is its own projection, so
-    a phrase is tokenised once and searched once.
+    audit output can be derived from this compact table. A text is searched once for
+    the first words of all its keywords; a keyword then looks at those places only,
+    before the keywords become rows, so no row but the request's holds the words.
     """
+    keywords = F.when(F.col("error").isNull(), F.col("keywords"))
     rows = audit.select(
-        "request_id", "shop_id", "error", "_searched",
-        F.length("body_text").cast("int").alias("char_count"),
-        F.size("_searched").cast("int").alias("token_count"),
-        F.posexplode_outer(F.when(F.col("error").isNull(), F.col("keywords"))).alias("keyword_index", "keyword"),
+        "request_id", "shop_id", "error", "_searched", "char_count", F.size("_searched").cast("int").alias("token_count"),
+        keywords.alias("_keywords"), F.transform(keywords, lambda k: F.coalesce(tokens_of(k), F.array().cast("array<string>"))).alias("_phrases"),
     )
-    rows = rows.withColumn("phrase", tokens_of(F.col("keyword"))).withColumn("blank", is_blank("keyword"))
-    rows = rows.withColumn("positions", match_positions(F.col("_searched"), F.col("phrase")))
+    rows = rows.withColumn("_starts", phrase_starts(F.col("_searched"), F.col("_phrases")))
+    found = F.transform("_phrases", lambda p, i: F.struct(
+        F.get("_keywords", i).alias("keyword"), p.alias("phrase"), match_positions(F.col("_searched"), F.col("_starts"), p).alias("positions")
+    ))
+    rows = rows.select("request_id", "shop_id", "error", "char_count", "token_count", F.posexplode_outer(found).alias("keyword_index", "_found"))
+    rows = rows.select(*rows.columns[:-1], "_found.*")
     count = F.size("positions")
-    searched = F.size("_searched")
     rows = rows.select(
         "request_id", "shop_id", "error", "char_count", "token_count",
         F.col("keyword_index").cast("int").alias("keyword_index"), "keyword",
-        (F.col("keyword").isNotNull() & F.col("blank")).alias("blank"),
+        (F.col("keyword").isNotNull() & is_blank("keyword")).alias("blank"),
         (F.size("phrase") == 0).alias("empty_phrase"),
         F.array_join("phrase", " ").alias("normalized_phrase"),
         F.size("phrase").cast("int").alias("n_gram_size"),
         count.cast("int").alias("match_count"), "positions",
-        searched.cast("int").alias("tokens_searched"),
-        round_half_even(safe_div(count, searched) * 100, 4).alias("density_pct"),
+        F.col("token_count").alias("tokens_searched"),
+        round_half_even(safe_div(count, F.col("token_count")) * 100, 4).alias("density_pct"),
     )
     score, zone, severity = density_score(F.col("density_pct"))
     return rows.withColumns({"score": score, "zone": zone, "severity": severity})

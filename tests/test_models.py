@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import itertools
 import math
 import random
+import random
 
 import numpy as np
 import pytest
@@ -36,6 +38,23 @@ def test_frequent_itemsets_equal_brute_force(spark):
     assert got == expected
 
 
+def test_frequent_sets_of_large_shops_span_several_bitmaps(spark, monkeypatch):
+    monkeypatch.setattr(basket, "RECEIPTS_PER_BLOCK", 50)
+    monkeypatch.setattr(basket, "SETS_TOGETHER", 3)
+    rng = random.Random(6)
+    lines = {(shop, f"t{r}", p) for shop in (1, 2) for r in range(300 * shop) for p in rng.sample(range(8), rng.randint(1, 6))}
+    got = {(r.shop_id, tuple(r["items"])): r.freq for r in basket.frequent_itemsets(spark.createDataFrame(list(lines), "shop_id long, transaction_id string, product_id long"), 0.1).collect()}
+    want = {}
+    for shop in (1, 2):
+        receipts = [{p for s, t, p in lines if s == shop and t == f"t{r}"} for r in range(300 * shop)]
+        for size in range(1, 9):
+            for items in itertools.combinations(range(8), size):
+                n = sum(set(items) <= r for r in receipts)
+                if n / len(receipts) >= 0.1:
+                    want[shop, items] = n
+    assert got == want
+
+
 def test_two_item_sets_equal_pair_counts(spark, small_dir):
     sets = customers.basket_fpgrowth(spark, small_dir, 0.01).filter("size = 2")
     pairs = customers.basket_pairs(spark, small_dir, 0.01)
@@ -110,6 +129,19 @@ def test_holt_winters_rows_satisfy_the_equations(spark, small_dir):
     assert sse <= float(np.sum((base - y) ** 2)) + 1e-6
 
 
+@pytest.mark.parametrize(("m", "days"), [(7, 120), (2, 5), (3, 6), (30, 90)])
+def test_holt_winters_fit_is_never_worse_than_a_fine_grid(m, days):
+    rng = np.random.default_rng(m)
+    t = np.arange(days)
+    for y in (50 + t + 20 * np.sin(t * 2 * np.pi / m) + rng.normal(0, 5, days), rng.poisson(0.3, days) * 100.0, np.full(days, 7.0), np.cumsum(rng.normal(0, 9, days))):
+        (a, b, g), level0, trend0, season0 = forecast.fit_holt_winters(y, m)
+        assert all(0 <= p <= 1 for p in (a, b, g))
+        fitted, *_ = forecast.hw_run(y, m, a, b, g, level0, trend0, season0)
+        axes = np.meshgrid(*[np.linspace(0, 1, 21)] * 3)
+        *grid, _ = forecast.hw_steps(y, m, *(x.ravel() for x in axes), *forecast.start_values(y, m))
+        assert ((fitted - y) ** 2).sum() <= ((np.array(grid) - y[:, None]) ** 2).sum(axis=0).min() * (1 + 1e-6) + 1e-6
+
+
 def test_model_winner_prefers_the_earlier_model_on_ties(spark):
     mae = spark.createDataFrame([(1, 3, 2.0, 2.0, 5.0), (2, 3, 4.0, None, 1.0), (3, 3, None, None, None)],
                                 "shop_id long, days int, mae_sma double, mae_ema double, mae_hw double")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -50,10 +51,12 @@ def test_density_examples(spark):
     assert [r[1] for r in out] == ["Under-Optimized", "Sweet Spot", "Sweet Spot", "Over-Stuffed", "Keyword Spam"]
 
 
+REQUEST = "request_id long, shop_id long, body_text string, keywords array<string>, remove_stopwords boolean"
+
+
 def _audit(spark, body, keywords, remove=False, stop=("the", "a")):
     # Invented request rows for the test.
-    req = spark.createDataFrame([(1, 7, body, keywords, remove)],
-                                "request_id long, shop_id long, body_text string, keywords array<string>, remove_stopwords boolean")
+    req = spark.createDataFrame([(1, 7, body, keywords, remove)], REQUEST)
     return text_audit.audited(req, spark.createDataFrame([(w,) for w in stop], "word string"))
 
 
@@ -115,3 +118,17 @@ def test_health_search_matching(spark):
     assert [r["product_id"] for r in health.health_search(scored, 1, "loaf").collect()] == [1]
     assert sorted(r["product_id"] for r in health.health_search(scored, 1, "").collect()) == [1, 2, 3]
     assert [r["product_id"] for r in health.health_search(scored, 1, "", "CRISIS").collect()] == [3]
+
+
+def test_long_stop_word_list_and_overlapping_phrases(spark):
+    text = "A-b a B! a b a the c " * 50 + "zz"
+    keywords = ["a b a", "A", "zz", "c a", "!!", " ", "a b a the c a", None]
+    requests = spark.createDataFrame([(1, 1, text, keywords, True), (2, 1, None, ["a"], True), (3, 1, "The", ["the"], False)], REQUEST)
+    stops = spark.range(200_000).selectExpr("concat('w', id) AS word").union(spark.createDataFrame([("the",), ("the",)], "word string"))
+    rows = text_audit.text_tokens(requests, stops).orderBy("request_id").collect()
+    words = re.findall("[a-z0-9]+", text.lower())
+    assert rows[0].tokens == words and rows[0].tokens_nostop == (left := [w for w in words if w != "the"])
+    assert [r.nostop_count for r in rows[1:]] == [0, 0] and rows[2].tokens == ["the"]
+    got = {r.keyword_index: r.positions for r in text_audit.phrase_matches(text_audit.audited(requests, stops)).filter("request_id = 1").collect()}
+    phrases = {i: re.findall("[a-z0-9]+", k.lower()) for i, k in enumerate(keywords) if k}
+    assert got == {i: [at for at in range(len(left)) if left[at : at + len(p)] == p] for i, p in phrases.items() if p}
