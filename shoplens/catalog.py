@@ -29,7 +29,7 @@ REPORTS = {
     "health_vector": stock.health_vector, "wellness_index": stock.wellness_index,
     "health_status_counts": stock.health_status_counts, "priority_alerts": stock.priority_alerts,
     "health_search": stock.health_search, "stock_vs_rop": stock.stock_vs_rop, "digest_alerts": stock.digest_alerts,
-    "health_run": stock.health_run,
+    "health_run": stock.health_run, "purchase_orders_run": stock.purchase_orders_run,
     # daily series, features, diagnostics, forecasts
     "daily_revenue": series.daily_revenue, "ema": series.ema, "ema_forecast": series.ema_forecast,
     "normalization": series.normalization, "calendar_features": series.calendar_features,
@@ -53,10 +53,11 @@ REPORTS = {
     # ingest
     "csv_upload_run": ingest.csv_upload_run, "sale_upload_ingest": ingest.sale_upload_ingest, "ingest_rejects": ingest.ingest_rejects,
     "shop_profile_check": ingest.shop_profile_check, "quoted_csv_export": ingest.quoted_csv_export,
+    "stock_upload_ingest": ingest.stock_upload_ingest, "first_report_run": ingest.first_report_run,
     # events
     "event_ingest_stream": events.event_ingest_stream, "event_counters_stream": events.event_counters_stream,
     "calls_per_window": events.calls_per_window, "rate_window_audit": events.rate_window_audit,
-    "rate_window_stream": events.rate_window_stream,
+    "rate_window_stream": events.rate_window_stream, "event_sessions": events.event_sessions,
     # jobs
     "full_digest_run": runs.full_digest_run, "weekly_digest": runs.weekly_digest, "dashboard_refresh": runs.dashboard_refresh,
     "replenishment_run": runs.replenishment_run,

@@ -34,3 +34,18 @@ SELECT shop_id, store_type, CAST(COALESCE(digest_day, 1) AS INTEGER) AS digest_d
        THEN 'store_type not allowed' END AS reason
 FROM shops"""
 
+
+
+STOCK_UPLOAD_INGEST_SQL = f"""
+WITH rounded AS (
+  SELECT DISTINCT * REPLACE ({round_sql("cost_price", 2)} AS cost_price, {round_sql("retail_price", 2)} AS retail_price,
+    COALESCE(current_stock, 0) AS current_stock, COALESCE(reorder_level, 10) AS reorder_level)
+  FROM stock_levels
+),
+fitting AS (
+  SELECT * FROM rounded
+  WHERE product_id IS NOT NULL AND COALESCE(abs(cost_price) < 1e8, TRUE) AND COALESCE(abs(retail_price) < 1e8, TRUE)
+)
+SELECT product_id, shop_id, sku, product_name, category, supplier, cost_price, retail_price, current_stock, reorder_level,
+  last_sold_date, active, updated_at
+FROM fitting QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC) = 1"""

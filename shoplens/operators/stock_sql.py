@@ -75,3 +75,12 @@ STOCK_VS_ROP_SQL = f"""WITH {REORDER_POINT_CTE}, {HEALTH_CTE[len(CURRENT_STOCK_C
 SELECT r.shop_id, r.product_id, r.product_name, r.current_stock, r.safety_stock, r.rop,
   r.current_stock - r.rop AS gap, h.health_status
 FROM rop_flags r LEFT JOIN health h USING (shop_id, product_id)"""
+
+
+PURCHASE_ORDERS_SQL = f"""WITH {REORDER_POINT_CTE},
+bought AS (
+  SELECT s.shop_id, trim(s.supplier) AS supplier, s.product_id, s.product_name, CAST(ceil(r.units_below_rop) AS BIGINT) AS quantity, s.cost_price AS unit_cost
+  FROM rop_flags r JOIN repaired s ON s.product_id = r.product_id
+  WHERE r.units_below_rop > 0 AND upper(trim(s.active)) <> 'NO'
+)
+SELECT *, quantity * unit_cost AS line_cost, SUM(quantity * unit_cost) OVER (PARTITION BY shop_id, supplier) AS order_cost FROM bought"""

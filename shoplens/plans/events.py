@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.operators import visits
 from shoplens.sources import tables
 from shoplens.sources.storage import fresh_folder
 from shoplens.streaming import events, limiter, live_limiter
@@ -50,3 +51,13 @@ def rate_window_stream(spark: SparkSession, folder: str, out_dir: str | None = N
     out, checkpoint = _dirs(spark, "rate_window_stream", out_dir)
     live_limiter.replay_limiter_stream(spark, _source(folder), out, checkpoint, complete=True)
     return events.read_batches(spark, f"{out}/audit", live_limiter.AUDIT_SCHEMA)
+
+
+def event_sessions(spark: SparkSession, folder: str, gap_seconds: int = visits.DEFAULT_GAP_SECONDS, out_dir: str | None = None) -> DataFrame:
+    """Visits per client from the valid events; the share with a signup per day is written beside them."""
+    out = out_dir or fresh_folder(spark, "event_sessions")
+    valid = events.valid_rows(events.with_reason(tables.read_table(spark, folder, "app_events").dropDuplicates(["event_id"])))
+    visits.visits(valid, gap_seconds).write.mode("overwrite").parquet(f"{out}/visits")
+    found = spark.read.parquet(f"{out}/visits")
+    visits.daily_conversion(found).write.mode("overwrite").parquet(f"{out}/days")
+    return found

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.operators import repair, shop_report
 from shoplens.plans import sales
 from shoplens.sources import ingest, sale_csv, store, tables
 from shoplens.sources.storage import ensure_checkpoint_dir, fresh_folder
@@ -30,9 +31,12 @@ def csv_upload_run(spark: SparkSession, folder: str, table: str | None = None, o
     Only a shop's last accepted file counts. A report of all files and the refused
     records with their reason are written beside the result.
     """
-    out = out_dir or fresh_folder(spark, "csv_upload_run")
+    return load_sale_files(tables.read_table(spark, folder, "sale_files"), table, out_dir or fresh_folder(spark, "csv_upload_run"))
+
+
+def load_sale_files(files: DataFrame, table: str | None, out: str) -> DataFrame:
+    spark = files.sparkSession
     ensure_checkpoint_dir(spark)
-    files = tables.read_table(spark, folder, "sale_files")
     parsed = sale_csv.parse_files(files).checkpoint()
     sale_csv.file_report(files, parsed).write.mode("overwrite").parquet(f"{out}/files")
     report = spark.read.parquet(f"{out}/files")
@@ -63,3 +67,32 @@ def quoted_csv_export(spark: SparkSession, folder: str, out_dir: str | None = No
     out = out_dir or fresh_folder(spark, "quoted_csv_export")
     ingest.export_quoted_csv(sales.current_stock(spark, folder), out)
     return spark.read.text(out)
+
+
+def stock_upload_ingest(spark: SparkSession, folder: str, table: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Check uploaded stock rows, quarantine those that can't be stored, and update the stored stock table.
+
+    ``table`` is that table's folder. Returns the current row of every stored product.
+    """
+    out = out_dir or fresh_folder(spark, "stock_upload_ingest")
+    checked = ingest.check_stock(tables.stock_levels(spark, folder))
+    checked.filter("reason IS NOT NULL").write.mode("overwrite").parquet(f"{out}/refused")
+    accepted = repair.current_stock(checked.filter("reason IS NULL"))
+    return sales.merge_stock(accepted, table or f"{out}/stored_stock")
+
+
+def first_report_run(spark: SparkSession, folder: str, fallback: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Headline figures of every shop from its uploaded file, else from the lines stored before.
+
+    A table that is absent is looked for in ``fallback``, and else counts as empty.
+    """
+    out = out_dir or fresh_folder(spark, "first_report_run")
+    folders = [f for f in (folder, fallback) if f]
+    files = tables.first_table(spark, folders, "sale_files", tables.SALE_FILE_SCHEMA)
+    lines = tables.first_table(spark, folders, "shop_lines", tables.SALE_LINE_SCHEMA)
+    uploaded = load_sale_files(files, None, out)
+    named = spark.read.parquet(f"{out}/files").filter("accepted").select("shop_id").distinct()
+    stored = repair.clean_lines(lines).join(named, "shop_id", "left_anti")
+    found = shop_report.uploaded_sales(uploaded).unionByName(shop_report.stored_sales(stored))
+    found.write.mode("overwrite").parquet(f"{out}/sales")
+    return shop_report.headline_figures(tables.shops(spark, folder), named, spark.read.parquet(f"{out}/sales"))

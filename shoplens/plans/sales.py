@@ -31,8 +31,12 @@ def stock_upsert(spark: SparkSession, folder: str, store: str | None = None) ->
     ``store`` is the table's folder. Only rows newer than the stored ones are added,
     so a replay adds none. Returns the current table.
     """
-    target = store or fresh_folder(spark, "stock_upsert")
-    new = current_stock(spark, folder)
+    return merge_stock(current_stock(spark, folder), store or fresh_folder(spark, "stock_upsert"))
+
+
+def merge_stock(new: DataFrame, target: str) -> DataFrame:
+    """Add the rows that are newer than the stored ones of their product; returns the current table."""
+    spark = new.sparkSession
     if path_exists(spark, target):
         stored = repair.current_stock(spark.read.parquet(target)).select("product_id", F.col("updated_at").alias("_stored_at"))
         new = new.join(stored, "product_id", "left").filter("_stored_at IS NULL OR updated_at > _stored_at").drop("_stored_at")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import health
+from shoplens.operators import health, purchasing
 from shoplens.plans import sales
 from shoplens.sources.storage import fresh_folder
 
@@ -55,3 +55,13 @@ def health_run(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     health.wellness_index(scored).write.mode("overwrite").parquet(f"{out}/wellness_index")
     health.priority_alerts(scored).write.mode("overwrite").parquet(f"{out}/priority_alerts")
     return scored
+
+
+def purchase_orders_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """What every shop should buy from which supplier; one order per shop and supplier is written beside the items."""
+    out = out_dir or fresh_folder(spark, "purchase_orders_run")
+    lines = purchasing.purchase_lines(sales.reorder_point(spark, folder), sales.repaired_stock(spark, folder))
+    lines.write.mode("overwrite").parquet(f"{out}/lines")
+    lines = spark.read.parquet(f"{out}/lines")
+    purchasing.orders(lines).write.mode("overwrite").parquet(f"{out}/orders")
+    return lines

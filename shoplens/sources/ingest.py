@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from shoplens.functions.columns import round_half_even, strict_date, trim_space, trim_strings
 from shoplens.sources.storage import ensure_checkpoint_dir
-from shoplens.sources.tables import SALE_LINE_COLUMNS
+from shoplens.sources.tables import SALE_LINE_COLUMNS, STOCK_COLUMNS
 
 # Stored amounts are numeric(10, 2): at most 8 digits before the decimal point.
 AMOUNT_LIMIT = 10.0**8
@@ -82,6 +82,21 @@ def shop_profile_check(shops: DataFrame) -> DataFrame:
     )
 
 
+def check_stock(stock: DataFrame) -> DataFrame:
+    """Uploaded stock rows as the stored table takes them, and ``reason`` where it refuses one.
+
+    Prices are rounded to cents; absent counts and reorder levels get their defaults.
+    """
+    prices = {c: round_half_even(c, 2) for c in ("cost_price", "retail_price")}
+    fits = {c: price.isNull() | (F.abs(price) < AMOUNT_LIMIT) for c, price in prices.items()}  # NaN is above any limit
+    reason = F.when(F.col("product_id").isNull(), "no product id")
+    for name, ok in fits.items():
+        reason = reason.when(~ok, f"{name} out of range")
+    return stock.select(*STOCK_COLUMNS, reason.alias("reason")).withColumns(
+        prices | {"current_stock": F.coalesce("current_stock", F.lit(0)), "reorder_level": F.coalesce("reorder_level", F.lit(int(DEFAULT_REORDER_LEVEL)))}
+    )
+
+
 # Stock rows as sent in JSON request bodies: {"rows": [{"Product_ID": ..., ...}]}. Rows are
 # read as maps, since a map tells a field that is JSON null from one that is absent.
 STOCK_REQUEST_SCHEMA = "shop_id long, rows array<map<string,string>>"

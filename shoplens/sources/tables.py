@@ -55,3 +55,20 @@ def optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame | N
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
+
+
+SALE_LINE_SCHEMA = (
+    "line_id long, shop_id long, transaction_id string, customer_id string, transaction_date string, transaction_time string, "
+    "product_id long, sku string, product_name string, category string, quantity int, unit_price double, discount double, "
+    "line_total double, currency string, store_type string, payment_method string, store_id string, uploaded_at timestamp"
+)
+SALE_FILE_SCHEMA = "file_id long, shop_id long, file_name string, uploaded_at timestamp, content string"
+
+
+def first_table(spark: SparkSession, folders: list[str], name: str, schema: str) -> DataFrame:
+    """The table from the first folder that has it; an empty one of ``schema`` if none does."""
+    for folder in folders:
+        table = optional_table(spark, folder, name)
+        if table is not None:
+            return table
+    return spark.createDataFrame([], schema)

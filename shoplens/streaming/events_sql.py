@@ -29,3 +29,18 @@ w AS (
 )
 SELECT client_ip, window_start, window_start + INTERVAL 60 SECOND AS window_end, calls, calls > 60 AS over_limit
 FROM w"""
+
+
+EVENT_SESSIONS_SQL = f"""WITH {VALID_EVENTS_CTE},
+gaps AS (
+  SELECT *, lower(trim(event)) AS name,
+    received_at - lag(received_at) OVER (PARTITION BY client_ip ORDER BY received_at, event_id) >= INTERVAL 30 MINUTE AS paused
+  FROM valid
+),
+numbered AS (
+  SELECT *, SUM(CASE WHEN paused THEN 1 ELSE 0 END) OVER (PARTITION BY client_ip ORDER BY received_at, event_id) AS visit FROM gaps
+)
+SELECT client_ip, MIN(received_at) AS visit_start, MAX(received_at) AS visit_end,
+  (epoch_us(MAX(received_at)) - epoch_us(MIN(received_at))) / 1e6 AS length_seconds, COUNT(*) AS events,
+  COUNT(*) FILTER (WHERE name = 'page_view') AS page_views, bool_or(name IN ('client_signup', 'business_client_signup')) AS signup
+FROM numbered GROUP BY client_ip, visit"""

@@ -7,10 +7,11 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.plans import ingest as ingest_plans
 from shoplens.plans import sales
-from shoplens.sources import ingest, store
+from shoplens.sources import ingest, store, tables
 from shoplens.streaming import events, limiter, live_limiter
 
 
@@ -162,6 +163,55 @@ def test_replacing_shops_keeps_the_others_and_clears_the_empty(spark, tmp_path):
     assert sorted(r["line_id"] for r in store.stored_rows(spark, table).collect()) == [2, 4]
 
 
+def test_compacted_table_keeps_its_rows_and_later_uploads(spark, tmp_path):
+    table, schema = str(tmp_path / "stored"), "line_id long, shop_id long, v string"
+
+    def upload(rows, shops):
+        store.replace_shops(spark.createDataFrame(rows, schema), spark.createDataFrame([(s,) for s in shops], "shop_id long"), table)
+
+    def stored(**one):
+        return sorted(r["line_id"] for r in store.stored_rows(spark, table, **one).collect())
+
+    for n in range(3):
+        upload([(n, 1, "a"), (10 + n, 2, "b")], [1, 2, 3])
+    store.compact(spark, table)
+    assert stored() == [2, 12] and stored(shop_id=2) == [12]
+    upload([(20, 3, "c")], [1, 3])
+    assert stored() == [12, 20] and stored(shop_id=1) == []
+    plan = store.stored_rows(spark, table, shop_id=2)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "shop_group" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
+
+
+def test_first_report_takes_uploads_then_stored_lines_then_nothing(spark, tmp_path):
+    # Made-up shops: 1 uploads a file, 2 has stored lines, 3 has neither, 4 uploads a file without valid rows.
+    folder, other, at = str(tmp_path / "new"), str(tmp_path / "old"), dt.datetime(2025, 1, 1)
+    spark.createDataFrame([(i,) for i in (1, 2, 3, 4)], "shop_id long").write.parquet(f"{folder}/shops.parquet")
+    content = "Transaction_Date,Transaction_ID,Product_ID,Product_Name,Quantity,Line_Total\n2024-01-02,a,7,,1,5\n2024-01-03,a,7,x,1,50\n2024-01-03,b,8,y,-1,9\n2024-01-04,b,9,z,,2\n"
+    files = [(1, 1, "s.csv", at, content), (2, 4, "s.csv", at, "Transaction_Date,Quantity\nnever,1\n")]
+    spark.createDataFrame(files, tables.SALE_FILE_SCHEMA).write.parquet(f"{folder}/sale_files.parquet")
+    got = {r.shop_id: r for r in ingest_plans.first_report_run(spark, folder).collect()}
+    assert [got[i].source for i in (1, 2, 3, 4)] == ["upload", "stored", "stored", "upload"]
+    assert tuple(got[1])[2:] == (2, 2, 0, 7.0, dt.date(2024, 1, 2), dt.date(2024, 1, 4), "7", "7")
+    assert all(tuple(got[i])[2:] == (0, 0, 0, 0.0, None, None, None, None) for i in (2, 3, 4))
+    line = (1, 2, "t", "c", "2024-02-01", "10:00", 5, "s", "Tea", "x", 2, 1.0, 0.0, 2.0, "USD", None, None, "1", at)
+    spark.createDataFrame([line], tables.SALE_LINE_SCHEMA).write.parquet(f"{other}/shop_lines.parquet")
+    row = ingest_plans.first_report_run(spark, folder, fallback=other).filter("shop_id = 2").first()
+    assert (row.source, row.lines, row.customers, row.revenue, row.top_product_name) == ("stored", 1, 1, 2.0, "Tea")
+
+
+def test_refused_stock_rows_leave_the_stored_ones(spark, tmp_path):
+    # Made-up stock uploads: a price that is no number, one too large, and a row without a product.
+    first, later = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    rows = [(1, 1.005, 2.0, None, None, first), (1, float("nan"), 2.0, 5, 5, later), (2, 1.0, 1e9, 1, 1, first), (None, 1.0, 1.0, 1, 1, first)]
+    source = spark.createDataFrame(rows, "product_id long, cost_price double, retail_price double, current_stock int, reorder_level int, updated_at timestamp")
+    texts = {c: F.lit("x") for c in ("sku", "product_name", "category", "supplier", "last_sold_date", "active")}
+    source.withColumns(texts | {"shop_id": F.lit(1).cast("long")}).write.parquet(str(tmp_path / "stock_levels.parquet"))
+    out = str(tmp_path / "out")
+    got = ingest_plans.stock_upload_ingest(spark, str(tmp_path), out_dir=out).collect()
+    assert [(r.product_id, r.cost_price, r.current_stock, r.reorder_level) for r in got] == [(1, 1.0, 0, 10)]
+    assert sorted(r.reason for r in spark.read.parquet(f"{out}/refused").collect()) == ["cost_price out of range", "no product id", "retail_price out of range"]
+
+
 def test_stock_merge_is_idempotent(spark, tiny_dir, tmp_path):
     table = str(tmp_path / "stock")
     first = sales.stock_upsert(spark, tiny_dir, store=table).count()
