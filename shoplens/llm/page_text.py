@@ -8,8 +8,9 @@ with an ``article`` or ``main`` element: how much likelier such a token is insid
 that element than outside.
 
 The region grows to the edges of the smallest element around it, so that short
-paragraphs at its ends stay. Inside it, blocks of elements that never hold main
-text (menus, forms, adverts, notices, comments) are left out.
+paragraphs at its ends stay. Inside it, elements that say they are something else
+(menus, forms, adverts, notices, comments) are left out, unless they hold the
+page's main element or most of its words: then the name is only that of a frame.
 
 Defined cases: null and empty pages, and pages without a positive word, give an
 empty text; unclosed elements end with the element around them; repeated pages
@@ -21,8 +22,10 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,9 +33,9 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.shipping import ensure_library_on_workers
 
-#: Learning reads about so many pages, none longer than MAX_CHARS.
+#: Learning reads about so many pages, whatever their length, and fewer if they exceed LEARN_CHARS together.
 MAX_PAGES = 1_000
-MAX_CHARS = 100_000
+LEARN_CHARS = 30_000_000
 
 #: Elements that never hold main text.
 NEVER_MAIN = frozenset("nav footer aside form menu dialog button select option label fieldset".split())
@@ -43,6 +46,10 @@ NEVER_MAIN_NAMES = frozenset(
     "navigation breadcrumb breadcrumbs footer header masthead share sharing social related recommended toolbar search login".split()
 )
 MAIN = frozenset(("article", "main"))
+#: Names of articles beside the main one.
+ASIDE_ARTICLES = frozenset("ad ads advert sponsored comment comments replies related recommended".split())
+#: Elements that hold other parts of a page; in their names the part before a hyphen counts too (``ad-slot``).
+CONTAINERS = frozenset("div section ul ol table article".split())
 #: Elements whose content is no text.
 RAW = frozenset("script style noscript template textarea iframe svg title object canvas".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -70,9 +77,11 @@ class Scores:
 class _Element:
     name: str
     names: tuple[str, ...]
-    barred: bool
+    parent: _Element | None
+    against: bool
     in_main: bool
     begins: int
+    barred: bool = False
 
 
 @dataclass
@@ -92,19 +101,40 @@ def _features(name: str, attributes: str) -> tuple[str, ...]:
     return tuple(found)
 
 
-def _is_barred(names: tuple[str, ...], parent: _Element) -> bool:
-    if parent.barred or names[0] in NEVER_MAIN or (names[0] == "header" and not parent.in_main):
+def _speaks_against(names: tuple[str, ...], parent: _Element) -> bool:
+    """Whether an element's own name or class says that it is no main text."""
+    name = names[0]
+    if name in NEVER_MAIN or (name == "header" and not parent.in_main):
         return True
-    if names[0] in ("html", "body", *MAIN):
+    if name in ("html", "body", "main"):
         return False
-    barred = {x for name in names[1:] for x in (name[1:], name[1:].split("-")[0])} & NEVER_MAIN_NAMES
+    barred = {x for n in names[1:] for x in (n[1:], n[1:].split("-")[0] if name in CONTAINERS else "")} & NEVER_MAIN_NAMES
+    if name == "article" and not parent.in_main:
+        return bool(barred & ASIDE_ARTICLES)
     return bool(barred - {"header"} if parent.in_main else barred)  # an article may have a heading part
 
 
+def _bar(tokens: list[_Token], elements: list[_Element], extent: dict[int, tuple[int, int]]) -> None:
+    """Bar what speaks against main text, with all that it holds.
+
+    An element that holds a main element, or most of the page's words, is the page's
+    frame, whatever it is called.
+    """
+    words = [0, *accumulate(t.words for t in tokens)]
+    mains = [e.begins for e in elements if e.name in MAIN and not e.against]
+    for element in elements:  # in page order, so parents come first
+        begin, end = extent[id(element)]
+        if element.against and not element.parent.barred:
+            at = bisect_right(mains, begin)
+            frame = (at < len(mains) and mains[at] < end and not element.in_main) or 2 * (words[end] - words[begin]) > words[-1]
+            element.against = not frame
+        element.barred = element.parent.barred or element.against
+
+
 def read_page(page: str) -> tuple[list[_Token], dict[int, tuple[int, int]]]:
     """The page's words and tags in order, and each element's first and last token."""
-    root = _Element("", (), False, False, 0)
-    stack, tokens, extent = [root], [], {}
+    root = _Element("", (), None, False, False, 0)
+    stack, tokens, extent, elements = [root], [], {}, []
     at, block = 0, 0
 
     def close(depth: int) -> None:
@@ -124,6 +154,8 @@ def read_page(page: str) -> tuple[list[_Token], dict[int, tuple[int, int]]]:
         if not name:
             continue
         name = name.lower()
+        if name == "svg" and attributes.endswith("/"):
+            continue
         if name in RAW and not closing:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
@@ -150,10 +182,12 @@ def read_page(page: str) -> tuple[list[_Token], dict[int, tuple[int, int]]]:
                     break
         names = _features(name, attributes)
         parent = stack[-1]
-        stack.append(_Element(name, names, _is_barred(names, parent), parent.in_main or name in MAIN, len(tokens)))
+        stack.append(_Element(name, names, parent, _speaks_against(names, parent), parent.in_main or name in MAIN, len(tokens)))
+        elements.append(stack[-1])
         tokens.append(_Token(stack[-1], 0, "", block))
     say(page[at:])
     close(1)
+    _bar(tokens, elements, extent)
     return tokens, extent
 
 
@@ -228,8 +262,9 @@ def learn(pages: list[str]) -> Scores:
 
 def fit_scores(pages: DataFrame, max_pages: int = MAX_PAGES) -> Scores:
     """Learn from about ``max_pages`` pages, chosen by a hash of their text."""
-    share = min(1.0, max_pages / max(pages.count(), 1))
-    rows = pages.filter((F.length("html") <= MAX_CHARS) & (F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(share * 1_000_000)))
+    n, chars = pages.agg(F.count("html"), F.coalesce(F.sum(F.length("html")), F.lit(0))).first()
+    share = min(1.0, max_pages / max(n, 1), LEARN_CHARS / max(chars, 1))
+    rows = pages.filter(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(share * 1_000_000))
     return learn([row.html for row in rows.select("html").distinct().limit(2 * max_pages).collect()])
 
 

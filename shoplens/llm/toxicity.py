@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +35,9 @@ FEATURES = 1 << 21
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 #: A longer run of words without a full stop or line break is cut into chains of this length.
 CHAIN_WORDS = 256
-#: Learning reads about so many labelled documents, none longer than MAX_CHARS.
+#: Learning reads about so many labelled documents, whatever their length, and fewer if they exceed LEARN_BYTES together.
 MAX_ROWS = 6_000
-MAX_CHARS = 20_000
+LEARN_BYTES = 64 << 20
 #: At most so many clean sentences are looked at in each step of learning.
 LEARN_CHAINS = 12_000
 #: About so many features may look toxic by chance.
@@ -172,7 +173,8 @@ def _first_of_copies(chains: Chains) -> np.ndarray:
 def learn(texts: pa.Array, toxic: np.ndarray, steps: int = 50) -> Model:
     """Fit a model to labelled texts."""
     model = Model()
-    if not toxic.any() or toxic.all():
+    if not toxic.any() or toxic.all():  # nothing to tell apart: every document gets the share of toxic labels
+        model.slope, model.shift = 0.0, float(np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 0.5)))
         return model
     chains = read_chains(texts)
     n_words = np.diff(chains.texts)
@@ -246,7 +248,7 @@ def training_rows(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_R
     share = min(1.0, max_rows / max(known.count(), 1))
     sample = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     return (
-        documents.select("doc_id", "text").filter(F.length("text") <= MAX_CHARS)
+        documents.select("doc_id", "text").filter("text IS NOT NULL")
         .join(F.broadcast(sample), "doc_id")  # its size is bounded by max_rows
         .select("text", "toxic")
     )
@@ -260,7 +262,15 @@ def fit_model(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS)
     ensure_library_on_workers(documents.sparkSession)
 
     def fit(batches):
-        rows = pa.Table.from_batches(list(batches), pa.schema([("text", pa.string()), ("toxic", pa.int32())])).combine_chunks()
+        held, size = [], 0
+        for batch in batches:
+            sizes = size + np.cumsum(pc.binary_length(batch.column(0)).to_numpy(zero_copy_only=False))
+            n = max(int(np.searchsorted(sizes, LEARN_BYTES, side="right")), int(not held))
+            held.append(batch.slice(0, n))
+            if n < len(batch):
+                break
+            size = int(sizes[-1]) if n else size
+        rows = pa.Table.from_batches(held, pa.schema([("text", pa.string()), ("toxic", pa.int32())])).combine_chunks()
         text = rows.column("text").chunks or [pa.array([], pa.string())]
         model = learn(pa.concat_arrays(text), rows.column("toxic").to_numpy() > 0)
         kept = np.flatnonzero(model.weights)
@@ -269,7 +279,7 @@ def fit_model(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS)
         yield pa.RecordBatch.from_arrays([features, weights, scalars], ["features", "weights", "scalars"])
 
     sample = training_rows(documents, labels, max_rows).selectExpr("text", "CAST(toxic AS INT) AS toxic")
-    learned = sample.repartition(1).mapInArrow(fit, "features array<int>, weights array<float>, scalars array<double>").toArrow()
+    learned = sample.repartition(1).sortWithinPartitions(F.xxhash64("text")).mapInArrow(fit, "features array<int>, weights array<float>, scalars array<double>").toArrow()
     model = Model()
     if learned.num_rows:
         features, weights, scalars = (learned.column(i).chunk(0).values.to_numpy() for i in range(3))

@@ -8,6 +8,7 @@ polynomial over its bytes, mixed at the end. All arithmetic wraps at 64 bits.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,8 @@ import pyarrow.compute as pc
 #: Text bytes handled at once; bounds the arrays of a task, whatever a batch holds.
 PART_BYTES = 4 << 20
 _BLOCK = 1 << 20
+#: Bytes of a word from which it is hashed by itself.
+LONG_WORD = 256
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -106,6 +109,9 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         s, e = starts[i:j] - a, ends[i:j] - a
         out[i:j] = mix((prefix[e] - prefix[s]) * _power_table(_BASE_INVERSE, len(block) + 1)[s])
         i = j
+    # In very long words the powers can cancel out, so those are hashed one by one.
+    for k in np.flatnonzero(ends - starts > LONG_WORD):
+        out[k] = int.from_bytes(hashlib.blake2b(data[starts[k] : ends[k]].tobytes(), digest_size=8).digest(), "little")
     return out
 
 

@@ -141,6 +141,53 @@ def test_page_text(spark):
     assert texts == [r["text"] for r in found] and texts.count(expected) >= 3 and texts.count("") >= 2
 
 
+def test_page_text_is_never_lost_to_the_name_of_a_frame():
+    lines = ["T", *["One two three four five six seven eight nine ten."] * 5, "Price up", "Appeal"]
+    body = "<h1>T</h1>" + f"<p>{lines[1]}</p>" * 5 + "<p class=share-price>Price up</p><p class='notice-of-appeal'>Appeal</p>"
+    junk, comment = "<nav><a>x</a></nav><div class=ad>buy buy now</div>", "<article class=comment>I like it a lot</article>"
+    scores = page_text.learn([f"<body>{junk}<article>{body}</article>"] * 3)
+    for page in (
+        "{junk}<article>{body}</article>", "{junk}<div class='sidebar-right'><article>{body}</article></div>", "{junk}<div id=search-results-page><article>{body}</article></div>",
+        "<form>{junk}<article>{body}</article><input></form>", "<form>{junk}<div>{body}</div></form>", "{junk}<article>{body}<div class=ad-slot>spam</div>{comment}</article>",
+        "{junk}<article>{body}</article><section id=comments>{comment}</section>", "{junk}<svg/><article>{body}</article>", "{junk}<svg><title>x</title></svg><article>{body}</article>",
+    ):
+        assert page_text.main_text("<body>" + page.format(junk=junk, body=body, comment=comment), scores) == "\n".join(lines), page
+
+
+def test_best_region_equals_trying_all():
+    rng = random.Random(1)
+    element = page_text._Element("p", ("p",), None, False, False, 0)
+    for _ in range(200):
+        tokens = [page_text._Token(element, n := rng.choice([0, 0, 1, 2]), "x" if n else "", 0) for _ in range(rng.randint(0, 14))]
+        scores = page_text.Scores(1.0, -1.7)
+        worth = [t.words * 1.0 if t.words else -1.7 for t in tokens]
+        begin, end = page_text.best_region(tokens, scores)
+        assert np.isclose(sum(worth[begin:end]), max([0.0, *(sum(worth[a:b]) for a in range(len(worth)) for b in range(a + 1, len(worth) + 1))]))
+
+
+def test_very_long_words_keep_their_hashes_apart():
+    word = "a"
+    while len(word) < 4096:  # the sequence in which the powers of a polynomial hash cancel out
+        word += word.translate(str.maketrans("ab", "ba"))
+    other = word.translate(str.maketrans("ab", "ba"))
+    hashes, _ = words.word_hashes(pa.array([f"{word} {other} {word}"]))
+    assert hashes[0] == hashes[2] != hashes[1]
+
+
+def test_toxicity_learns_from_long_documents_and_from_one_class():
+    rng = random.Random(2)
+    clean, rude = _words(rng, 4000), ["zzgrmpf", "xxblarg"]
+    texts = [" ".join(w + "." * (k % 9 == 0) for k, w in enumerate(rng.choices(clean, k=4500) + rude * (i % 2) * 3)) for i in range(80)]
+    toxic = np.arange(80) % 2 == 1
+    model = toxicity.learn(pa.array(texts), toxic)
+    chains = toxicity.read_chains(pa.array(texts))
+    scores = toxicity._score(toxicity._by_text(chains, toxicity.forward(toxicity._evidence(chains, model), chains.chains, model)[0]), model)
+    assert min(len(t) for t in texts) > 20_000 and ((scores >= 0.5) == toxic).mean() > 0.95
+    for only in (True, False):
+        model = toxicity.learn(pa.array(texts), np.full(80, only))
+        assert (toxicity._score(np.array([1e-9, 1.0]), model) >= 0.5).tolist() == [only, only]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((1500, 24)) * rng.uniform(0.5, 2, (1500, 1))
