@@ -276,12 +276,14 @@ def test_repeated_pairs_of_lines_equal_brute_force(spark):
     for i in range(150):
         own = [[f"text {i}, line {k}"] for k in range(5)]
         lines = [line for part in rng.sample(own + rng.sample(shared, 3), 8) for line in part]
-        texts.append((i, lines + ["la"] * rng.choice([0, 0, 3, 5])))
+        texts.append((i, lines + ["la la la"] * rng.choice([0, 0, 3, 5]) + ["  }", "}"]))
     seen: dict[tuple[str, str], tuple[int, int]] = {}
     expected = {}
     for i, lines in texts:
         gone = set()
         for k, pair in enumerate(zip(lines, lines[1:])):
+            if sum(c.isalnum() for c in "".join(pair)) < line_dedup.LEAST_LETTERS:
+                continue
             first = seen.setdefault(pair, (i, k))
             if first[0] != i or k > first[1] + 1:
                 gone |= {k, k + 1}
