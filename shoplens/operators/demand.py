@@ -170,7 +170,7 @@ def cover_days(rop: DataFrame, daily: DataFrame) -> DataFrame:
     """
     units = daily.groupBy("shop_id", "product_id").agg(F.sum("units").alias("_units"))
     days = shop_calendar(daily).select("shop_id", "total_days")
-    cover = safe_div(F.col("current_stock") * F.col("total_days"), "_units")
+    cover = safe_div(F.col("current_stock").cast("long") * F.col("total_days"), "_units")
     rows = rop.join(units, ["shop_id", "product_id"], "left").join(days, "shop_id", "left").withColumn("cover_days", cover)
     ranked = exact_rank(rows, ["shop_id"], [F.col("cover_days").asc_nulls_last(), F.col("product_id")], "urgency_rank")
     return ranked.select(

@@ -113,7 +113,7 @@ def uploaded_sales(clean_with_channel: DataFrame, rates: DataFrame) -> DataFrame
     """Clean sale lines in the combined form; ``amount_usd`` is null where the currency has no rate."""
     return clean_with_channel.join(rates.select("currency", "usd_rate"), "currency", "left").select(
         F.lit("upload").alias("source"), "shop_id", F.col("sale_date").alias("day"), "channel", "transaction_id",
-        F.col("product_id").cast("string").alias("product_id"), "quantity", "currency", (F.col("line_total") * F.col("usd_rate")).alias("amount_usd"),
+        F.col("product_id").cast("string").alias("product_id"), "quantity", "currency", (F.coalesce("line_total", F.lit(0.0)) * F.col("usd_rate")).alias("amount_usd"),
     )
 
 

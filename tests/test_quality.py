@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from shoplens.operators import mapping, quality
+from shoplens.operators import demand, mapping, quality
 from shoplens.sources.store import stored_rows
 
 SCHEMA = (
@@ -154,3 +154,10 @@ def test_health_job_outputs_agree(spark, tiny_dir, tmp_path):
     assert n == {r["shop_id"]: r["count"] for r in scored.groupBy("shop_id").count().collect()}
     expected = scored.filter(F.col("health_status").isin("CRISIS", "CRITICAL", "LOW")).count()
     assert alerts.count() == expected
+
+
+def test_cover_of_a_huge_stock_does_not_overflow(spark):
+    day = dt.date(2022, 1, 1)
+    rop = spark.createDataFrame([(1, 1, "x", 2_000_000, 1.0, 5.0, False)], "shop_id long, product_id long, product_name string, current_stock int, avg_daily_demand double, rop double, order_now boolean")
+    daily = spark.createDataFrame([(1, 1, day, 4, 1.0), (1, 1, day + dt.timedelta(days=1999), 4, 1.0)], "shop_id long, product_id long, sale_date date, units long, revenue double")
+    assert demand.cover_days(rop, daily).first()["cover_days"] == 2_000_000 * 2000 / 8
