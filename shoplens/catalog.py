@@ -24,7 +24,7 @@ REPORTS = {
     "rfm_segments": customers.rfm_segments, "rfm_segment_summary": customers.rfm_segment_summary,
     "at_risk_customers": customers.at_risk_customers,
     "basket_rules_by_category": customers.basket_rules_by_category,
-    "customer_contacts_run": customers.customer_contacts_run,
+    "customer_contacts_run": customers.customer_contacts_run, "customer_offers_run": customers.customer_offers_run,
     # inventory health
     "health_vector": stock.health_vector, "wellness_index": stock.wellness_index,
     "health_status_counts": stock.health_status_counts, "priority_alerts": stock.priority_alerts,
@@ -39,7 +39,7 @@ REPORTS = {
     "series_tail": series.series_tail, "adf_test": models.adf_test, "vif": models.vif,
     "holt_winters": models.holt_winters, "model_mae": models.model_mae, "model_winner": models.model_winner,
     "forecast_service_run": models.forecast_service_run, "feature_run": models.feature_run,
-    "forecast_requests_run": models.forecast_requests_run,
+    "forecast_requests_run": models.forecast_requests_run, "forecast_backtest_run": models.forecast_backtest_run,
     # keyword audit
     "text_tokens": text.text_tokens, "phrase_matches": text.phrase_matches, "keyword_density": text.keyword_density,
     "keyword_errors": text.keyword_errors, "text_audit_run": text.text_audit_run,
@@ -60,5 +60,5 @@ REPORTS = {
     "rate_window_stream": events.rate_window_stream, "event_sessions": events.event_sessions,
     # jobs
     "full_digest_run": runs.full_digest_run, "weekly_digest": runs.weekly_digest, "dashboard_refresh": runs.dashboard_refresh,
-    "replenishment_run": runs.replenishment_run,
+    "replenishment_run": runs.replenishment_run, "peer_benchmark_run": runs.peer_benchmark_run,
 }

@@ -170,3 +170,27 @@ CUSTOMER_CONTACTS_SQL = f"""WITH seg AS ({RFM_SEGMENTS_SQL})
 SELECT s.customer_id, s.shop_id, s.first_name, s.last_name, s.email, s.loyalty_tier, g.segment, g.last_purchase, g.recency_days,
   COALESCE(g.frequency, 0) AS frequency, COALESCE(g.monetary, 0.0) AS monetary
 FROM shoppers s LEFT JOIN seg g ON g.shop_id = s.shop_id AND g.customer_id = {trim_sql("s.customer_id")}"""
+
+CUSTOMER_OFFERS_SQL = f"""WITH {RECEIPTS_CTE},
+names AS (
+  SELECT shop_id, product_id, COALESCE(MIN(product_name), CAST(product_id AS VARCHAR)) AS product_name
+  FROM clean GROUP BY shop_id, product_id
+),
+bought AS (SELECT DISTINCT shop_id, customer_id, product_id FROM clean WHERE customer_id IS NOT NULL),
+together AS (
+  SELECT a.shop_id, a.product_id, b.product_id AS offered, COUNT(*) AS receipts
+  FROM ritems a JOIN ritems b ON a.shop_id = b.shop_id AND a.transaction_id = b.transaction_id AND a.product_id <> b.product_id
+  GROUP BY ALL
+),
+hints AS (
+  SELECT b.shop_id, b.customer_id, t.offered AS product_id, SUM(t.receipts / i.orders) AS total
+  FROM bought b JOIN together t USING (shop_id, product_id) JOIN isupport i USING (shop_id, product_id) GROUP BY ALL
+),
+scored AS (
+  SELECT h.shop_id, h.customer_id, h.product_id, {round_sql("h.total", 6)} AS score
+  FROM hints h ANTI JOIN bought b USING (shop_id, customer_id, product_id)
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY shop_id, customer_id ORDER BY score DESC, product_id) AS INTEGER) AS rank FROM scored
+)
+SELECT shop_id, customer_id, rank, product_id, product_name, score FROM ranked JOIN names USING (shop_id, product_id) WHERE rank <= 5"""

@@ -109,6 +109,11 @@ def fit_holt_winters(y: np.ndarray, m: int):
     return tuple(map(float, best)), float(best_start[0]), float(best_start[1]), best_start[2:]
 
 
+def _spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows by key over all shuffle partitions: fits cost far more than their few bytes let Spark expect."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 PARAMETERS = ["hw_ok", "alpha", "beta", "gamma", "level0", "trend0", "season0"]
 
 
@@ -143,7 +148,7 @@ def holt_winters(daily: DataFrame) -> DataFrame:
         out = fit_series(*_series_of(pdf), HORIZON, MAX_PERIOD)
         return out.assign(shop_id=int(pdf["shop_id"].iloc[0]))[["shop_id", "day", "kind", "actual", "value", *PARAMETERS]]
 
-    return daily.select("shop_id", "day", "revenue").groupBy("shop_id").applyInPandas(fit, HW_SCHEMA)
+    return _spread(daily.select("shop_id", "day", "revenue"), "shop_id").groupBy("shop_id").applyInPandas(fit, HW_SCHEMA)
 
 
 REQUEST_DEFAULTS = {"forecast_days": 14, "ema_span": 7, "seasonal_period": 7}
@@ -182,7 +187,7 @@ def answer_requests(requests: DataFrame, daily: DataFrame, sma_window: int = 7)
 
     asked = requests.filter("reason IS NULL")
     series = asked.select(*keys).distinct().join(daily.select("shop_id", "day", "revenue"), "shop_id")
-    answers = series.groupBy(*keys).applyInPandas(answer, (
+    answers = _spread(series, *keys).groupBy(*keys).applyInPandas(answer, (
         "shop_id long, forecast_days int, ema_span int, seasonal_period int, day date, kind string, actual double, sma double, ema double, "
         "hw double, hw_ok boolean, alpha double, beta double, gamma double, level0 double, trend0 double, season0 array<double>"
     ))
@@ -226,3 +231,46 @@ def model_winner(mae: DataFrame) -> DataFrame:
     known = F.filter(candidates, lambda c: c["mae"].isNotNull())
     best = F.array_min(known)
     return mae.select("shop_id", best["model"].alias("winner"), best["mae"].alias("best_mae"))
+
+
+BACKTEST_SCHEMA = (
+    "shop_id long, day date, cutoff date, actual double, sma double, ema double, hw double, hw_ok boolean, alpha double, "
+    "beta double, gamma double, level0 double, trend0 double, season0 array<double>"
+)
+
+
+def backtest(daily: DataFrame, horizon: int = HORIZON, sma_window: int = 7, ema_span: int = 14) -> DataFrame:
+    """Every past block of ``horizon`` days as each model would have forecast it from the days before.
+
+    Blocks are counted back from a shop's last day. The fits of one shop are spread over
+    tasks, each with the revenue up to the end of its block.
+    """
+    ensure_library_on_workers(daily.sparkSession)
+    shops = daily.groupBy("shop_id").agg(
+        F.min("day").alias("first_day"), F.transform(F.sort_array(F.collect_list(F.struct("day", "revenue"))), lambda d: d["revenue"]).alias("revenue")
+    )
+    known = F.size("revenue") - horizon
+    ends = shops.filter(known >= MIN_DAYS).withColumn("_known", F.explode(F.sequence(known, F.lit(MIN_DAYS), F.lit(-horizon))))
+    blocks = ends.select("shop_id", "first_day", "_known", F.slice("revenue", 1, F.col("_known") + horizon).alias("revenue"))
+
+    def forecast_blocks(batches):
+        for batch in batches:
+            for shop_id, first_day, known, revenue in batch.itertuples(index=False):
+                days = pd.date_range(first_day, periods=len(revenue)).date
+                past, later = np.asarray(revenue[:known], float), days[known:]
+                fit = fit_series(days[:known], past, horizon, MAX_PERIOD)
+                smoothed, left = pd.Series(past).ewm(span=ema_span, adjust=False).mean().iloc[-1], 1 - 2 / (ema_span + 1)
+                out = pd.DataFrame({
+                    "shop_id": shop_id, "day": later, "cutoff": days[known - 1], "actual": revenue[known:], "sma": past[-sma_window:].mean(),
+                    "ema": past[-1] + left ** np.arange(1, horizon + 1) * (smoothed - past[-1]),
+                })
+                ahead = fit[fit["kind"] == "forecast"].rename(columns={"value": "hw"}).reset_index(drop=True)
+                without = {**dict.fromkeys(["hw", *PARAMETERS]), "hw_ok": False}
+                yield out.assign(**(without if ahead.empty else {c: ahead[c] for c in without}))
+
+    return _spread(blocks, "shop_id", "_known").mapInPandas(forecast_blocks, BACKTEST_SCHEMA)
+
+
+def backtest_errors(blocks: DataFrame) -> DataFrame:
+    """Mean absolute error of each model per shop over all its forecast days."""
+    return blocks.groupBy("shop_id").agg(*[F.avg(F.abs(F.col("actual") - F.col(c))).alias(f"mae_{c}") for c in ("sma", "ema", "hw")])

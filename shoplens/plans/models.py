@@ -101,3 +101,16 @@ def forecast_requests_run(spark: SparkSession, folder: str, out_dir: str | None
     answers = spark.read.parquet(f"{out}/answers")
     forecast.request_errors(answers).write.mode("overwrite").parquet(f"{out}/model_mae")
     return answers
+
+
+def forecast_backtest_run(spark: SparkSession, folder: str, horizon: int = forecast.HORIZON, out_dir: str | None = None) -> DataFrame:
+    """Forecast every past fortnight from the days before it.
+
+    Each model's real error per shop and the shop's best model are written beside the forecasts.
+    """
+    out = out_dir or fresh_folder(spark, "forecast_backtest_run")
+    forecast.backtest(shared_daily_revenue(spark, folder), horizon, SMA_WINDOW).write.mode("overwrite").parquet(f"{out}/forecasts")
+    blocks = spark.read.parquet(f"{out}/forecasts")
+    forecast.backtest_errors(blocks).write.mode("overwrite").parquet(f"{out}/model_mae")
+    forecast.model_winner(spark.read.parquet(f"{out}/model_mae")).write.mode("overwrite").parquet(f"{out}/model_winner")
+    return blocks

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import require_columns
-from shoplens.operators import basket, demand, digest, health, product, repair, rfm, series, text_audit
-from shoplens.plans import sales
-from shoplens.sources import tables
+from shoplens.operators import basket, demand, digest, health, peers, product, repair, rfm, series, text_audit
+from shoplens.plans import quality, sales, stock
+from shoplens.sources import ingest, tables
 from shoplens.sources.storage import ensure_checkpoint_dir, fresh_folder, shared_folder
 
 DEFAULT_SHOP = 1
@@ -138,3 +138,19 @@ def replenishment_run(spark: SparkSession, folder: str, out_dir: str | None = No
         rfm.customer_contacts(segments, customers).write.mode("overwrite").parquet(f"{out}/customer_contacts")
     basket.basket_pairs(clean).write.mode("overwrite").parquet(f"{out}/product_pairs")
     return spark.read.parquet(f"{out}/inventory_metrics")
+
+
+def peer_benchmark_run(spark: SparkSession, folder: str, min_peers: int = peers.MIN_PEERS, out_dir: str | None = None) -> DataFrame:
+    """Every shop's revenue, order value, margin and stock wellness against other shops of its kind.
+
+    Shops without a valid store type can't be compared; they are listed beside the result.
+    """
+    out = out_dir or fresh_folder(spark, "peer_benchmark_run")
+    profiles = ingest.shop_profile_check(tables.shops(spark, folder))
+    of_a_kind = F.col("valid") & F.col("store_type").isNotNull()
+    profiles.filter(~of_a_kind).select("shop_id", "store_type").write.mode("overwrite").parquet(f"{out}/without_type")
+    figures = peers.shop_figures(
+        profiles.filter(of_a_kind), quality.all_sales_run(spark, folder), sales.margin_summary(spark, folder), stock.wellness_index(spark, folder)
+    )
+    figures.write.mode("overwrite").parquet(f"{out}/figures")
+    return peers.compare_with_peers(spark.read.parquet(f"{out}/figures"), min_peers)

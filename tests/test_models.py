@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import itertools
+import datetime as dt
 import itertools
 import math
 import random
-import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import basket, diagnostics, forecast, quality
+from shoplens.operators import basket, diagnostics, forecast, peers, quality
 from shoplens.plans import customers, models, quality as quality_plans, runs
 
 
@@ -217,3 +216,48 @@ def test_full_digest_agrees_with_the_weekly_one(spark, small_dir, tmp_path):
     logged = spark.read.parquet(log).count()
     runs.full_digest_run(spark, small_dir, out_dir=str(tmp_path / "again"), log=log)
     assert spark.read.parquet(log).count() == 2 * logged > 0
+
+
+def test_backtests_forecast_each_block_from_the_days_before(spark):
+    rng, start = np.random.default_rng(3), dt.date(2024, 1, 1)
+    lengths = {1: 45, 2: 17, 3: 16}  # shop 3 has only two days before its last block
+    rows = [(shop, start + dt.timedelta(days=i), float(rng.integers(0, 900))) for shop, n in lengths.items() for i in range(n)]
+    daily = spark.createDataFrame(rows, "shop_id long, day date, revenue double")
+    found = forecast.backtest(daily).orderBy("shop_id", "day").collect()
+    assert [(r["shop_id"], r["day"]) for r in found] == [r[:2] for r in rows if r[0] < 3 and r[1] >= start + dt.timedelta(days=3)]
+    assert [r["actual"] for r in found] == [r[2] for r in rows if r[0] < 3 and r[1] >= start + dt.timedelta(days=3)]
+    for shop, cutoff in {(r["shop_id"], r["cutoff"]) for r in found}:
+        block = [r for r in found if (r["shop_id"], r["cutoff"]) == (shop, cutoff)]
+        assert [(r["day"] - cutoff).days for r in block] == list(range(1, 15))
+        known = daily.filter((F.col("shop_id") == shop) & (F.col("day") <= cutoff))
+        hw = forecast.holt_winters(known).filter("kind = 'forecast'").orderBy("day").collect()
+        assert all(r["hw_ok"] == bool(hw) for r in block)
+        assert [r["hw"] for r in block] == (pytest.approx([r["value"] for r in hw]) if hw else [None] * 14)
+        assert [r["season0"] for r in block] == ([pytest.approx(r["season0"]) for r in hw] if hw else [None] * 14)
+        revenue = [r["revenue"] for r in known.orderBy("day").collect()]
+        average = revenue[0]
+        for value in revenue[1:]:
+            average = value * 2 / 15 + average * 13 / 15
+        for r in block:
+            average = revenue[-1] * 2 / 15 + average * 13 / 15
+            assert r["ema"] == pytest.approx(average) and r["sma"] == pytest.approx(np.mean(revenue[-7:]))
+
+
+def test_peers_leave_out_the_shop_itself(spark):
+    rng = random.Random(5)
+    rows = [(i, kind, "m", rng.choice([None, 1.0, 2.0, 3.0, 4.0, 9.0])) for i, kind in enumerate("a" * 30 + "b" * 11 + "c" * 4 + "d" * 3)]
+    out = peers.compare_with_peers(spark.createDataFrame(rows, "shop_id long, store_type string, metric string, value double")).collect()
+    assert len(out) == len(rows)
+    for r in out:
+        others = [v for i, kind, _, v in rows if kind == r["store_type"] and i != r["shop_id"] and v is not None]
+        assert r["peers"] == len(others)
+        assert r["peer_median"] == (float(np.median(others)) if len(others) >= 3 else None)
+        assert r["rank"] == (None if r["value"] is None else 1 + sum(v > r["value"] for v in others))
+
+
+def test_backtest_job_names_the_best_model(spark, odd_dir, tmp_path):
+    models.forecast_backtest_run(spark, odd_dir, out_dir=str(tmp_path))
+    errors = {r["shop_id"]: r for r in spark.read.parquet(f"{tmp_path}/model_mae").collect()}
+    winners = spark.read.parquet(f"{tmp_path}/model_winner").collect()
+    assert errors and len(winners) == len(errors)
+    assert all(w["best_mae"] == min(e for e in errors[w["shop_id"]][1:] if e is not None) for w in winners)
