@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 
 from shoplens.sources.storage import ensure_checkpoint_dir
 
+#: A sketch's error in rank is at most 1 / SKETCH_ACCURACY of a group. Brackets reach beyond that by two
+#: rows or more on both sides; groups of up to SKETCH_ACCURACY rows are one bracket as a whole.
+SKETCH_ACCURACY = 10_000
+BRACKET = 3 / SKETCH_ACCURACY
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -79,36 +84,40 @@ def exact_quantiles(
     """Per group, the q-quantiles of the non-null values with linear interpolation.
 
     Position q x (n - 1) between the sorted values, as numpy's default method and
-    Spark's ``percentile``. One exact ranking serves every q; only the rows at
-    the wanted positions are kept, so no group's values are gathered in one
-    place. Output: group columns, one column per q, and ``n``.
+    Spark's ``percentile``. Rows are not sorted: a first pass brackets each quantile
+    by a sketch of known error, a second one counts the rows between the brackets
+    and the distinct values inside them. Only these counts are shuffled and put in
+    order. Output: group columns, one column per q, and ``n``.
     """
-    values = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).filter(
-        F.col("_v").isNotNull()
+    values = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    ends = [min(max(q + side * BRACKET, 0.0), 1.0) for q in qs for side in (-1, 1)]
+    brackets = values.groupBy(*[F.col(c).alias(f"_g_{c}") for c in group_cols]).agg(
+        F.when(F.count(F.lit(1)) > SKETCH_ACCURACY, F.percentile_approx("_v", ends, SKETCH_ACCURACY))
+        .otherwise(F.array(*[F.min("_v"), F.max("_v")] * len(qs))).alias("_ends")
+    )
+    same_group = reduce(lambda acc, c: acc & F.col(c).eqNullSafe(F.col(f"_g_{c}")), group_cols, F.lit(True))
+    # A value inside a bracket counts for itself; one outside counts as lying behind the last bracket below it.
+    below = [F.when(F.col("_v") >= F.col("_ends")[2 * j], F.least("_v", F.col("_ends")[2 * j + 1])) for j in range(len(qs))]
+    at = F.array_max(F.array(*below))
+    counts = values.join(brackets, same_group).withColumn("_at", at).groupBy(
+        *group_cols, "_at", (F.col("_at").isNull() | (F.col("_at") < F.col("_v"))).alias("_behind")
+    ).agg(F.count(F.lit(1)).alias("_rows"))
+    in_order = Window.partitionBy(*group_cols).orderBy(F.asc_nulls_first("_at"), "_behind")
+    placed = counts.withColumns({"_past": F.sum("_rows").over(in_order), "n": F.sum("_rows").over(Window.partitionBy(*group_cols))})
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((F.col("_past") - F.col("_rows") <= position) & (position < F.col("_past")), F.col("_at")))
+
+    positions = [F.lit(float(q)) * (F.col("n") - 1) for q in qs]
+    found = placed.groupBy(*group_cols, "n").agg(
+        *[value_at(F.floor(p)).alias(f"_lo{j}") for j, p in enumerate(positions)],
+        *[value_at(F.ceil(p)).alias(f"_hi{j}") for j, p in enumerate(positions)],
+    )
+    return found.select(
+        *group_cols,
+        *[(F.col(f"_lo{j}") + (F.col(f"_hi{j}") - F.col(f"_lo{j}")) * (p - F.floor(p))).alias(out_cols[j]) for j, p in enumerate(positions)],
+        "n",
     )
-    ranked = exact_rank(
-        values.withColumn("_tie", F.monotonically_increasing_id()),
-        group_cols,
-        ["_v", "_tie"],
-        rank_col="_k",
-        size_col="_n",
-    ).withColumn("_i", F.col("_k") - 1)
-    positions = [F.lit(float(q)) * (F.col("_n") - 1) for q in qs]
-    wanted = F.lit(False)
-    for pos in positions:
-        wanted = wanted | (F.col("_i") == F.floor(pos)) | (F.col("_i") == F.ceil(pos))
-    aggs = [F.first("_n").alias("n")]
-    for j, pos in enumerate(positions):
-        aggs.append(F.min(F.when(F.col("_i") == F.floor(pos), F.col("_v"))).alias(f"_lo{j}"))
-        aggs.append(F.min(F.when(F.col("_i") == F.ceil(pos), F.col("_v"))).alias(f"_hi{j}"))
-    agg = ranked.filter(wanted).groupBy(*group_cols).agg(*aggs)
-    outs = []
-    for j, (q, name) in enumerate(zip(qs, out_cols)):
-        pos = F.lit(float(q)) * (F.col("n") - 1)
-        frac = pos - F.floor(pos)
-        lo, hi = F.col(f"_lo{j}"), F.col(f"_hi{j}")
-        outs.append((lo + (hi - lo) * frac).alias(name))
-    return agg.select(*group_cols, *outs, "n")
 
 
 def exact_quantile(

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import round_exact, round_half_even, strict_date, strict_stamp_parts
+from shoplens.functions import ranking
 from shoplens.functions.ranking import exact_quantiles, exact_rank
 
 
@@ -115,3 +116,23 @@ def test_command_line_passes_report_parameters(spark, tiny_dir, capsys):
     assert main(["run", "top_products", "--tables", tiny_dir, "--param", "n=3", "--show", "50"]) == 0
     out = capsys.readouterr().out
     assert "|4   |" not in out and "rank" in out
+
+
+@pytest.mark.parametrize("accuracy", [100, 1000])
+def test_quantiles_of_large_groups_are_exact(spark, monkeypatch, accuracy):
+    monkeypatch.setattr(ranking, "SKETCH_ACCURACY", accuracy)
+    monkeypatch.setattr(ranking, "BRACKET", 3 / accuracy)
+    rng = np.random.default_rng(accuracy)
+    groups = {
+        None: rng.normal(size=20_011), "ties": rng.integers(0, 4, 15_000).astype(float), "far": np.exp(rng.normal(0, 40, 9_999)),
+        "edge": np.arange(accuracy + 1.0), "two": np.array([1.0, 4.0]), "one": np.array([7.0]), "same": np.full(3_000, -2.5),
+    }
+    rows = [(g, v) for g, values in groups.items() for v in values.tolist()] + [("one", None), ("void", None)]
+    rng.shuffle(rows)
+    qs = [0.0, 1 / 3, 0.5, 0.501, 0.99, 1.0]
+    df = spark.createDataFrame([(g, None if v is None else float(v)) for g, v in rows], "g string, v double").repartition(16)
+    out = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", qs, [f"q{i}" for i in range(len(qs))]).collect()}
+    assert out.keys() == groups.keys()
+    for g, values in groups.items():
+        assert out[g]["n"] == len(values)
+        assert [out[g][f"q{i}"] for i in range(len(qs))] == pytest.approx(np.quantile(values, qs).tolist(), rel=1e-12)
