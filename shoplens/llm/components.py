@@ -8,9 +8,21 @@ from pyspark.sql import functions as F
 from shoplens.sources.storage import ensure_checkpoint_dir
 
 
-def _least(links: DataFrame) -> DataFrame:
-    """Each ``a`` with its least ``b``, or itself if that is less."""
-    return links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+#: An id with more than this share of all links is joined without a shuffle.
+HOT_SHARE = 0.001
+
+
+def _with_least(links: DataFrame, total: int) -> DataFrame:
+    """Links (a, b), of which there are at most ``total``, with the least id around each ``a``, or itself if that is less.
+
+    Under 1 / HOT_SHARE ids can have more than that share of the links. These few are
+    sent to every task, so that their links stay where they lie.
+    """
+    least = links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count(F.lit(1)).alias("_links"))
+    is_hot = F.col("_links") > HOT_SHARE * total
+    hot = F.broadcast(least.filter(is_hot).select("a", "least"))
+    others = links.join(hot, "a", "left_anti").join(least.filter(~is_hot).select("a", "least"), "a")
+    return links.join(hot, "a").unionByName(others)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -22,15 +34,15 @@ def components(links: DataFrame) -> DataFrame:
     checksum show when nothing changes any more.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct()
-    before = None
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct().checkpoint()
+    before, total = None, 2 * edges.count()
     while True:
         both = edges.union(edges.select("b", "a"))
-        large = both.join(_least(both), "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        small = large.join(_least(large), "a")
+        large = _with_least(both, total).filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        small = _with_least(large, total)
         edges = small.select("b", "least").union(small.select("a", "least")).toDF("a", "b").filter("a <> b").distinct().checkpoint()
         state = tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if state == before or not state[0]:
             break
-        before = state
+        before, total = state, 2 * state[0]
     return edges.union(edges.select("b", "b").distinct()).toDF("id", "component")

@@ -13,8 +13,11 @@ Documents are read where they lie and never shuffled. The benchmark is sent to
 every task in blocks of at most ``BLOCK_WORDS`` words, one pass for each.
 
 Words are runs of letters and digits, in lower case. Defined cases: null and empty
-texts hold no passage; repeated documents are reported each; items of fewer
-than ``SHORTEST_ITEM`` words can't be found; an item with a null id is reported under null.
+texts hold no passage; repeated documents are reported each; an item with a null id
+is reported under null. Items of fewer than ``SHORTEST_ITEM`` words are found where all
+their words stand in a row, those of fewer than ``SHORTEST_PART`` only where they are the
+whole document, since such a few words stand in unrelated texts too; items without words
+are never found.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ from shoplens.llm import words
 #: wherever its replaced words stand.
 MASKS = ("11101111", "1010011111")
 SHORTEST_ITEM = 10
+SHORTEST_PART = 5
 MIN_WORDS = 12
 MAX_REPLACED = 0.2
 BLOCK_WORDS = 2_000_000
@@ -65,11 +69,12 @@ class SeedIndex:
     def __init__(self, items: pa.Array):
         self.ids, self.borders = word_ids(items)
         lengths = np.diff(self.borders)
-        long_enough = np.repeat(lengths >= SHORTEST_ITEM, lengths)
+        self.masks = [*MASKS, *("1" * n for n in np.unique(lengths[(lengths > 0) & (lengths < SHORTEST_ITEM)]))]
         seeds, places = [], []
-        for mask in MASKS:
+        for mask in self.masks:
             ok = words.inside(self.borders, len(mask))
-            places.append(np.flatnonzero(ok & long_enough[: len(ok)]))
+            has_seeds = lengths >= SHORTEST_ITEM if mask in MASKS else lengths == len(mask)
+            places.append(np.flatnonzero(ok & np.repeat(has_seeds, lengths)[: len(ok)]))
             seeds.append(seed_hashes(self.ids, mask)[places[-1]])
         self.seeds, self.places = np.concatenate(seeds), np.concatenate(places)
         order = np.argsort(self.seeds, kind="stable")
@@ -82,9 +87,11 @@ class SeedIndex:
     def hits(self, ids: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of places (word of the texts, word of the items) that share a seed."""
         found: list[tuple[np.ndarray, np.ndarray]] = []
-        for mask in MASKS:
+        for mask in self.masks:
             hashes = seed_hashes(ids, mask)
             at = np.flatnonzero(self.maybe[hashes >> self.shift] & words.inside(borders, len(mask)))
+            if len(mask) < SHORTEST_PART:
+                at = at[np.diff(borders)[np.searchsorted(borders, at, side="right") - 1] == len(mask)]
             low = np.searchsorted(self.seeds, hashes[at], side="left")
             n = np.searchsorted(self.seeds, hashes[at], side="right") - low
             at, low, n = at[n > 0], low[n > 0], n[n > 0]

@@ -8,8 +8,9 @@ shared part of both sets is at least ``SIMILARITY`` of their union.
    sampled token with a chance equal to their similarity. In each of ``RUNS`` runs,
    sets are split on the first two sampled tokens, and a bucket that is still large is
    split on the next ones, recursively. In a bucket, sets are compared by sketches of
-   ``SKETCH`` sampled tokens. Repeated runs bring the recall for pairs at the threshold
-   above 0.999.
+   ``SKETCH`` sampled tokens. Runs are repeated until a pair at the threshold is found
+   with a chance of ``RECALL``: each further split lowers a run's chance, so sets in large
+   buckets take part in more runs.
 3. What a bucket yields are links to a few leaders, not pairs: a set very like a
    leader needs no place of its own, since whatever is similar to it is near the
    leader too. Connected links make up neighbourhoods.
@@ -24,6 +25,7 @@ text; rows without ``doc_id`` are left out of groups; extra columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
@@ -40,6 +42,7 @@ from shoplens.sources.storage import ensure_checkpoint_dir
 SHINGLE = 5
 SIMILARITY = 0.8
 RUNS, DEPTH = 8, 6
+RECALL = 0.999
 SKETCH = 64
 #: A bucket of more sets is split again.
 SMALL_BUCKET = 1_000
@@ -97,13 +100,23 @@ def text_classes(documents: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, same long, sketch binary")
 
 
-def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per set and run: the bucket of its first two tokens, further tokens to split on, and a sketch."""
+def _log_missed(splits: int) -> float:
+    """Logarithm of the chance that a run misses a pair at the threshold, after splits on so many tokens."""
+    return float(np.log1p(-(SIMILARITY**splits)))
+
+
+def _paths(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
+    """A row per set and run: the bucket of its first two tokens, further tokens to split on, and a sketch.
+
+    Each turn of ``RUNS`` runs takes the sampled tokens in another order.
+    """
+    order = np.random.default_rng(turn).permutation(SKETCH)
     for batch in batches:
         if not len(batch):
             continue
         tokens = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(-1, SKETCH)
         short = pa.array([s.tobytes() for s in tokens.astype(np.uint8)], pa.binary())
+        tokens = tokens[:, order]
         for run in range(RUNS):
             own = tokens[:, run * SKETCH // RUNS :][:, :DEPTH].astype(np.uint64)
             bucket = words.mix(words.mix(own[:, 0] + np.uint64(run << 32)) + own[:, 1])
@@ -111,19 +124,25 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(bucket.view(np.int64)), path, batch.column(0), short], ["bucket", "path", "id", "sketch"])
 
 
-def _split(rows: Iterator[tuple], depth: int) -> Iterator[tuple[int, int]]:
-    """Links within a bucket of (bucket, path, id, sketch), sorted by path; large ones are split first."""
+def _split(rows: Iterator[tuple], depth: int) -> Iterator[tuple[int, int, float]]:
+    """Links within a bucket of (bucket, path, id, sketch), sorted by path; large ones are split first.
+
+    Every set of a split bucket also gets a link to itself, with what the splits cost it in recall.
+    """
     head = list(islice(rows, SMALL_BUCKET))
+    lost = _log_missed(2 + depth) - _log_missed(2)
     if len(head) == 1:
+        if lost:
+            yield head[0][2], head[0][2], lost
         return
     if len(head) < SMALL_BUCKET or depth == DEPTH - 2:
-        yield from _link(chain(head, rows))
+        yield from _link(chain(head, rows), lost)
         return
     for _, part in groupby(chain(head, rows), key=lambda row: row[1][4 * depth : 4 * depth + 4]):
         yield from _split(part, depth + 1)
 
 
-def _link(rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
+def _link(rows: Iterator[tuple], lost: float) -> Iterator[tuple[int, int, float]]:
     """Links that join sets with similar sketches, as few as hold them together.
 
     Holds the leaders and a block of sets. Each set is linked to the first leader near
@@ -139,20 +158,22 @@ def _link(rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
             k = group[k]
         return k
 
-    def meet(k: int, sketches: np.ndarray, own: list[int], first: np.ndarray, free: np.ndarray) -> Iterator[tuple[int, int]]:
+    def meet(k: int, sketches: np.ndarray, own: list[int], first: np.ndarray, free: np.ndarray) -> Iterator[tuple[int, int, float]]:
         alike = (sketches == leaders[k]).mean(axis=1)
         free &= alike < FOLLOWS
         near = np.flatnonzero(alike >= NEAR)
         for other in np.unique(first[near]).tolist():
             if other >= 0 and root(other) != root(k):
                 group[root(k)] = root(other)
-                yield ids[k], ids[other]
+                yield ids[k], ids[other], 0.0
         new = near[first[near] < 0]
         first[new] = k
-        yield from ((own[i], ids[k]) for i in new.tolist() if own[i] != ids[k])
+        yield from ((own[i], ids[k], 0.0) for i in new.tolist() if own[i] != ids[k])
 
     while block := list(islice(rows, 4 * BLOCK)):
         own = [row[2] for row in block]
+        if lost:
+            yield from ((i, i, lost) for i in own)
         sketches = np.frombuffer(b"".join(row[3] for row in block), np.uint8).reshape(-1, SKETCH)
         first, free = np.full(len(own), -1), np.ones(len(own), bool)
         for k in range(len(leaders)):
@@ -169,7 +190,7 @@ def _find_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns)) for batch in batches)
     links = chain.from_iterable(_split(bucket, 0) for _, bucket in groupby(rows, key=itemgetter(0)))
     while found := list(islice(links, 50_000)):
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], ["a", "b", "lost"])
 
 
 def shared_counts(shingles: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -225,6 +246,24 @@ def _forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         label = least
 
 
+def _near_sets(texts: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Links (a, b) that join sets with similar sketches; runs go on for the sets that need more of them."""
+    turns: list[DataFrame] = []
+    sets = firsts.select("first", "sketch")
+    while True:
+        turn = len(turns)
+        buckets = sets.mapInArrow(lambda batches: _paths(batches, turn), "bucket long, path binary, id long, sketch binary")
+        turns.append(
+            buckets.repartition("bucket").sortWithinPartitions("bucket", "path", "id").mapInArrow(_find_links, "a long, b long, lost double").checkpoint()
+        )
+        found = reduce(DataFrame.unionAll, turns)
+        allowed = float(np.log(1 - RECALL)) - len(turns) * RUNS * _log_missed(2)
+        short = found.filter("a = b").groupBy(F.col("a").alias("doc_id")).agg(F.sum("lost").alias("lost")).filter(F.col("lost") > allowed)
+        if short.isEmpty():
+            return found.filter("a <> b").select("a", "b")
+        sets = texts.join(short, "doc_id").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("first"), "sketch")
+
+
 def similar_groups(documents: DataFrame) -> DataFrame:
     """(doc_id, class_id, n_links) of every document.
 
@@ -236,11 +275,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(spark)
     texts = text_classes(documents).checkpoint()
     firsts = texts.groupBy("same").agg(F.min("doc_id").alias("first"), F.first("sketch").alias("sketch"))
-    near = (
-        firsts.select("first", "sketch").mapInArrow(_paths, "bucket long, path binary, id long, sketch binary")
-        .repartition("bucket").sortWithinPartitions("bucket", "path", "id").mapInArrow(_find_links, "a long, b long").checkpoint()
-    )
-    around = components(near)
+    around = components(_near_sets(texts, firsts))
     blocks = around.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     members = around.join(blocks, "component").select("id", "component", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
 

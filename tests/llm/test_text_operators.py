@@ -334,6 +334,17 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert decontamination.find_passages(documents, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    items = [(1, "too short"), (2, "Which river crosses the old town?"), (3, "..."), (4, "yes")]
+    texts = {
+        1: "Too short!", 2: "this text is too short", 3: "He asked: which river crosses the old town", 4: "which river crosses the new town",
+        5: "yes", 6: "yes yes", 7: "...", 8: "river crosses the old town",
+    }
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = decontamination.find_passages(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 0, 2, 2), (3, 2, 2, 6, 6), (5, 4, 0, 1, 1)]
+
+
 def test_every_passage_within_the_tolerance_has_a_seed():
     rng = random.Random(9)
     cases = [(n, gone) for n in range(10, 21) for r in range(n // 5 + 1) for gone in itertools.combinations(range(n), r)]
@@ -391,7 +402,7 @@ def test_similar_groups_equal_brute_force(spark, corpus):
     rng = random.Random(6)
     base = _words(rng, 150)
     near = []
-    for i in range(700):  # more near copies than one block or small bucket holds
+    for i in range(1_200):  # more near copies than one block or small bucket holds
         copy = list(base)
         copy[rng.randint(0, 149)] = f"w{i}"
         near.append((1000 + i, " ".join(copy)))
