@@ -2,7 +2,7 @@
 
 Rules run in a fixed order and each count is taken when its rule runs, on
 the rows as the earlier rules left them. Category medians and the per-shop
-99th percentile are exact quantiles computed with a distributed ranking, so
+99th percentile are exact quantiles found by counting, without a sort, so
 a shop or category of any size is never gathered into one task.
 """
 
