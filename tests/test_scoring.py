@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import re
 
 from pyspark.sql import functions as F
 
-from shoplens.operators import health, rfm, text_audit
+from shoplens.operators import health, offers, rfm, text_audit
 
 
 def test_health_examples(spark):
@@ -132,3 +133,25 @@ def test_long_stop_word_list_and_overlapping_phrases(spark):
     got = {r.keyword_index: r.positions for r in text_audit.phrase_matches(text_audit.audited(requests, stops)).filter("request_id = 1").collect()}
     phrases = {i: re.findall("[a-z0-9]+", k.lower()) for i, k in enumerate(keywords) if k}
     assert got == {i: [at for at in range(len(left)) if left[at : at + len(p)] == p] for i, p in phrases.items() if p}
+
+
+def test_offers_are_the_same_however_customers_and_products_are_dealt(spark, monkeypatch):
+    rng = random.Random(4)
+    receipts = [(rng.choice([1, 2]), f"r{i}", rng.choice([None, *"abcdefgh"]), rng.sample(range(12), rng.choice([1, 2, 3, 6]))) for i in range(90)]
+    rows = [(shop, receipt, customer, product, f"p{product}") for shop, receipt, customer, products in receipts for product in products]
+    monkeypatch.setattr(offers, "CUSTOMERS_TOGETHER", 3)
+    monkeypatch.setattr(offers, "PRODUCTS_TOGETHER", 4)
+    lines = spark.createDataFrame(rows, "shop_id long, transaction_id string, customer_id string, product_id long, product_name string")
+    found = {(r["shop_id"], r["customer_id"], r["rank"]): (r["product_id"], r["score"]) for r in offers.customer_offers(lines, 3).collect()}
+    expected = {}
+    for shop, customer in {(s, c) for s, _, c, _ in receipts if c}:
+        bought = {p for s, _, c, products in receipts if (s, c) == (shop, customer) for p in products}
+        scores = {}
+        for p in bought:
+            holding = [products for s, _, _, products in receipts if s == shop and p in products]
+            for x in range(12):
+                if x not in bought and (both := sum(x in products for products in holding)):
+                    scores[x] = scores.get(x, 0) + both / len(holding)
+        best = sorted((-round(score, 6), x) for x, score in scores.items())[:3]
+        expected |= {(shop, customer, rank): (x, -score) for rank, (score, x) in enumerate(best, 1)}
+    assert found == expected
