@@ -12,6 +12,7 @@ import itertools
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,16 +118,22 @@ def _spread(df: DataFrame, *keys: str) -> DataFrame:
 PARAMETERS = ["hw_ok", "alpha", "beta", "gamma", "level0", "trend0", "season0"]
 
 
+def fit_and_forecast(y: np.ndarray, m: int, horizon: int):
+    """Best parameters, start values (level, trend, seasons), fitted values and forecast of one series."""
+    (a, b, g), level0, trend0, season0 = fit_holt_winters(y, m)
+    fitted, level, trend, season = hw_run(y, m, a, b, g, level0, trend0, season0)
+    ahead = np.arange(1, horizon + 1)
+    return (a, b, g), level0, trend0, season0, fitted, level + ahead * trend + season[(ahead - 1) % m]
+
+
 def fit_series(days: np.ndarray, y: np.ndarray, horizon: int, max_period: int) -> pd.DataFrame:
     """Fitted values of a daily series and its forecast; without a fit, days with null values."""
     m = min(max_period, len(y) // 2)
     if m < 2:
         out = pd.DataFrame({"day": days, "kind": "fitted", "actual": y, "value": np.nan})
         return out.assign(**{**dict.fromkeys(PARAMETERS), "hw_ok": False})
-    (a, b, g), level0, trend0, season0 = fit_holt_winters(y, m)
-    fitted, level, trend, season = hw_run(y, m, a, b, g, level0, trend0, season0)
+    (a, b, g), level0, trend0, season0, fitted, forecast = fit_and_forecast(y, m, horizon)
     ahead = np.arange(1, horizon + 1)
-    forecast = level + ahead * trend + season[(ahead - 1) % m]
     out = pd.DataFrame({
         "day": np.concatenate([days, [days[-1] + pd.Timedelta(days=int(h)) for h in ahead]]),
         "kind": ["fitted"] * len(y) + ["forecast"] * horizon,
@@ -239,36 +246,162 @@ BACKTEST_SCHEMA = (
 )
 
 
+#: The search's points lie on a lattice with this many steps from 0 to 1, the last search step being one of them.
+LATTICE = 40
+#: Fits that are searched together.
+FITS_TOGETHER = 2_000
+
+
+def _lattice_codes(points: np.ndarray) -> np.ndarray:
+    return points @ np.array([(LATTICE + 1) ** 2, LATTICE + 1, 1])
+
+
+def _lattice_points(codes: np.ndarray) -> np.ndarray:
+    return np.stack(np.unravel_index(codes, (LATTICE + 1,) * 3), axis=-1)
+
+
+def _least_errors(sales: np.ndarray, m: int, series: np.ndarray, known: np.ndarray, fit: np.ndarray, codes: np.ndarray):
+    """Each fit's best among its points: code, squared error and the normal equations of its start values.
+
+    Point ``codes[i]`` is tried for fit ``fit[i]``, which knows the first ``known`` days of its
+    series. One run over a whole series serves all its fits, since sums up to a day are sums of a prefix.
+    """
+    n, wide = len(sales), m + 2
+    best, least = np.zeros(len(series), np.int64), np.full(len(series), np.inf)
+    grams, moments = np.zeros((len(series), wide, wide)), np.zeros((len(series), wide))
+    order = np.argsort(codes, kind="stable")
+    fit, codes = fit[order], codes[order]
+    runs, run = np.unique(codes * sales.shape[1] + series[fit], return_inverse=True)  # one per point and series
+    of_point, of_series = np.divmod(runs, sales.shape[1])
+    points, first = np.unique(of_point, return_index=True)
+    first = np.append(first, len(runs))
+    numbers = np.append(0, np.cumsum(wide * (wide + 1) + np.diff(first) * (wide + 1))) * n
+    i = 0
+    while i < len(points):
+        j = max(i + 1, int(np.searchsorted(numbers, numbers[i] + 2 * FIT_NUMBERS, side="right")) - 1)
+        mine, count = slice(first[i], first[j]), j - i
+        a, b, g = (_lattice_points(np.append(np.repeat(points[i:j], wide), of_point[mine])) / LATTICE).T
+        unit = np.concatenate([np.tile(np.eye(wide), count), np.zeros((wide, first[j] - first[i]))], axis=1)
+        own = sales[:, of_series[mine]]
+        with np.errstate(all="ignore"):
+            *fitted, _ = hw_steps(np.concatenate([np.zeros((n, count * wide)), own], axis=1), m, a, b, g, unit[0], unit[1], unit[2:])
+            fitted = np.array(fitted)
+            effect, rest = fitted[:, : count * wide].reshape(n, count, wide), own - fitted[:, count * wide :]
+            gram = np.cumsum(effect[:, :, :, None] * effect[:, :, None, :], axis=0)
+            moment = np.cumsum(effect[:, np.searchsorted(points[i:j], of_point[mine])] * rest[:, :, None], axis=0)
+            square = np.cumsum(rest**2, axis=0)
+            at = np.flatnonzero((run >= first[i]) & (run < first[j]))
+            day, column = known[fit[at]] - 1, run[at] - first[i]
+            gram, moment, square = gram[day, np.searchsorted(points[i:j], codes[at])], moment[day, column], square[day, column]
+            scale = np.sqrt(np.maximum(np.einsum("kii->ki", gram), 1e-300))
+            even, aim = gram / (scale[:, :, None] * scale[:, None, :]), moment / scale
+            sound = np.isfinite(even).all(axis=(1, 2)) & np.isfinite(aim).all(axis=1) & np.isfinite(square)
+            even[~sound], aim[~sound] = 0, 0
+            found = np.linalg.solve(even + 1e-12 * np.eye(wide) + np.eye(wide) * ~sound[:, None, None], aim[:, :, None])[:, :, 0]
+            # Below this share of the square, the difference is but rounding.
+            error = np.where(sound, np.maximum(square - (aim * found).sum(axis=1), 1e-12 * square), np.inf)
+        ranked = np.lexsort((codes[at], error, fit[at]))
+        ranked = ranked[np.unique(fit[at][ranked], return_index=True)[1]]
+        ranked = ranked[error[ranked] < least[fit[at][ranked]]]
+        better = fit[at][ranked]
+        best[better], least[better], grams[better], moments[better] = codes[at][ranked], error[ranked], gram[ranked], moment[ranked]
+        i = j
+    return best, least, grams, moments
+
+
+def fit_prefixes(sales: np.ndarray, m: int, series: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The search of ``fit_holt_winters`` for many beginnings of series at once: their parameters and start values.
+
+    Fit i knows the first ``known[i]`` days of column ``series[i]`` of ``sales``.
+    """
+    fits = len(series)
+    grid = np.unique(_lattice_codes(np.rint(np.array([BASELINE, *itertools.product(WIDE_GRID, repeat=3)]) * LATTICE).astype(np.int64)))
+    around = np.array([p for p in itertools.product((-1, 0, 1), repeat=3) if any(p)])
+    fit, codes = np.repeat(np.arange(fits), len(grid)), np.tile(grid, fits)
+    best, least, step = np.zeros(fits, np.int64), np.full(fits, np.finfo(float).max), np.full(fits, round(FIRST_STEP * LATTICE))
+    grams, moments = np.zeros((fits, m + 2, m + 2)), np.zeros((fits, m + 2))
+    tried = np.zeros(0, np.int64)
+    while step.any():
+        found, errors, *equations = _least_errors(sales, m, series, known, fit, codes)
+        better = errors < least * (1 - 1e-9)
+        best[better], least[better], grams[better], moments[better] = found[better], errors[better], equations[0][better], equations[1][better]
+        step[~better] //= 2
+        tried = np.concatenate([tried, fit * (LATTICE + 1) ** 3 + codes])
+        open_fits = np.flatnonzero(step)
+        near = np.clip(_lattice_points(best[open_fits])[:, None] + step[open_fits, None, None] * around, 0, LATTICE)
+        new = np.setdiff1d(open_fits[:, None] * (LATTICE + 1) ** 3 + _lattice_codes(near), tried)
+        fit, codes = np.divmod(new, (LATTICE + 1) ** 3)
+    starts = (np.linalg.pinv(grams, hermitian=True) @ moments[:, :, None])[:, :, 0]
+    return _lattice_points(best) / LATTICE, starts
+
+
+def _forecast_prefixes(sales: np.ndarray, series: np.ndarray, known: np.ndarray, horizon: int):
+    """(forecasts, parameters and start values) of each fit; None where the days are too few."""
+    ahead, found = np.full((len(series), horizon), np.nan), [None] * len(series)
+    whole = known >= 2 * MAX_PERIOD
+    for i in np.flatnonzero(~whole & (known >= 4)):
+        (a, b, g), level0, trend0, season0, _, ahead[i] = fit_and_forecast(sales[: known[i], series[i]], int(known[i]) // 2, horizon)
+        found[i] = (a, b, g, level0, trend0, season0)
+    if whole.any():
+        at = np.flatnonzero(whole)
+        points, starts = fit_prefixes(sales, MAX_PERIOD, series[at], known[at])
+        days = sales[:, series[at]]
+        steps = hw_steps(days, MAX_PERIOD, *points.T, starts[:, 0], starts[:, 1], starts[:, 2:].T)
+        for t, fitted in zip(range(len(days)), steps):
+            later = t >= known[at]
+            days[t, later] = fitted[later]  # an expected day changes no state, so the run goes on as the forecast
+        ahead[at] = days[known[at][:, None] + np.arange(horizon), np.arange(len(at))[:, None]]
+        for i, point, start in zip(at, points, starts):
+            found[i] = (*point, start[0], start[1], start[2:])
+    return ahead, found
+
+
 def backtest(daily: DataFrame, horizon: int = HORIZON, sma_window: int = 7, ema_span: int = 14) -> DataFrame:
     """Every past block of ``horizon`` days as each model would have forecast it from the days before.
 
-    Blocks are counted back from a shop's last day. The fits of one shop are spread over
-    tasks, each with the revenue up to the end of its block.
+    Blocks are counted back from a shop's last day. All blocks of a shop are fitted together.
     """
     ensure_library_on_workers(daily.sparkSession)
     shops = daily.groupBy("shop_id").agg(
         F.min("day").alias("first_day"), F.transform(F.sort_array(F.collect_list(F.struct("day", "revenue"))), lambda d: d["revenue"]).alias("revenue")
-    )
-    known = F.size("revenue") - horizon
-    ends = shops.filter(known >= MIN_DAYS).withColumn("_known", F.explode(F.sequence(known, F.lit(MIN_DAYS), F.lit(-horizon))))
-    blocks = ends.select("shop_id", "first_day", "_known", F.slice("revenue", 1, F.col("_known") + horizon).alias("revenue"))
+    ).filter(F.size("revenue") - horizon >= MIN_DAYS)
 
-    def forecast_blocks(batches):
+    def forecast_shops(batches):
         for batch in batches:
-            for shop_id, first_day, known, revenue in batch.itertuples(index=False):
-                days = pd.date_range(first_day, periods=len(revenue)).date
-                past, later = np.asarray(revenue[:known], float), days[known:]
-                fit = fit_series(days[:known], past, horizon, MAX_PERIOD)
-                smoothed, left = pd.Series(past).ewm(span=ema_span, adjust=False).mean().iloc[-1], 1 - 2 / (ema_span + 1)
-                out = pd.DataFrame({
-                    "shop_id": shop_id, "day": later, "cutoff": days[known - 1], "actual": revenue[known:], "sma": past[-sma_window:].mean(),
-                    "ema": past[-1] + left ** np.arange(1, horizon + 1) * (smoothed - past[-1]),
-                })
-                ahead = fit[fit["kind"] == "forecast"].rename(columns={"value": "hw"}).reset_index(drop=True)
-                without = {**dict.fromkeys(["hw", *PARAMETERS]), "hw_ok": False}
-                yield out.assign(**(without if ahead.empty else {c: ahead[c] for c in without}))
-
-    return _spread(blocks, "shop_id", "_known").mapInPandas(forecast_blocks, BACKTEST_SCHEMA)
+            ids, first_days = batch.column(0).to_numpy(), batch.column(1).cast(pa.int32()).to_numpy()
+            revenue = [r.values.to_numpy() for r in batch.column(2)]
+            cutoffs = [np.arange(len(r) - horizon, MIN_DAYS - 1, -horizon) for r in revenue]
+            done, i = np.append(0, np.cumsum([len(c) for c in cutoffs])), 0
+            while i < len(ids):
+                j = max(i + 1, int(np.searchsorted(done, done[i] + FITS_TOGETHER, side="right")) - 1)
+                yield forecast_group(ids[i:j], first_days[i:j], revenue[i:j], cutoffs[i:j])
+                i = j
+
+    def forecast_group(ids, first_days, revenue, cutoffs):
+        sales = np.zeros((max(map(len, revenue)), len(ids)))
+        smoothed = np.zeros_like(sales)
+        for k, r in enumerate(revenue):
+            sales[: len(r), k], smoothed[: len(r), k] = r, pd.Series(r).ewm(span=ema_span, adjust=False).mean()
+        series, known = np.repeat(np.arange(len(ids)), [len(c) for c in cutoffs]), np.concatenate(cutoffs)
+        hw, found = _forecast_prefixes(sales, series, known, horizon)
+        last = sales[known - 1, series]
+        left = (1 - 2 / (ema_span + 1)) ** np.arange(1, horizon + 1)
+        ema = last[:, None] + left * (smoothed[known - 1, series] - last)[:, None]
+        sma = [sales[max(0, n - sma_window) : n, k].mean() for k, n in zip(series, known)]
+        cutoff = first_days[series] + known - 1
+        day = np.arange(horizon)
+        fit_of_row = pa.array(np.repeat(np.arange(len(series)), horizon))
+        ok = np.array([f is not None for f in found])
+        per_fit = [pa.array([f and f[k] for f in found], pa.float64()) for k in range(5)]
+        per_fit.append(pa.array([f and f[5] for f in found], pa.list_(pa.float64())))
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.repeat(ids[series], horizon)), pa.array((cutoff[:, None] + 1 + day).ravel().astype(np.int32)).cast(pa.date32()),
+            pa.array(np.repeat(cutoff, horizon).astype(np.int32)).cast(pa.date32()), pa.array(sales[known[:, None] + day, series[:, None]].ravel()),
+            pa.array(np.repeat(sma, horizon)), pa.array(ema.ravel()), pa.array(hw.ravel(), mask=np.repeat(~ok, horizon)), pa.array(np.repeat(ok, horizon)),
+            *[values.take(fit_of_row) for values in per_fit],
+        ], ["shop_id", "day", "cutoff", "actual", "sma", "ema", "hw", *PARAMETERS])
+
+    return _spread(shops, "shop_id").mapInArrow(forecast_shops, BACKTEST_SCHEMA)
 
 
 def backtest_errors(blocks: DataFrame) -> DataFrame:

@@ -243,6 +243,16 @@ def test_backtests_forecast_each_block_from_the_days_before(spark):
             assert r["ema"] == pytest.approx(average) and r["sma"] == pytest.approx(np.mean(revenue[-7:]))
 
 
+def test_beginnings_of_series_are_fitted_together():
+    rng = np.random.default_rng(8)
+    sales = rng.integers(0, 900, (60, 3)).astype(float)
+    series, known = np.repeat(np.arange(3), 4), np.tile([14, 25, 39, 60], 3)
+    points, starts = forecast.fit_prefixes(sales, 7, series, known)
+    for k, n, point, start in zip(series, known, points, starts):
+        alone, level0, trend0, season0 = forecast.fit_holt_winters(sales[:n, k], 7)
+        assert point == pytest.approx(alone) and start == pytest.approx([level0, trend0, *season0])
+
+
 def test_peers_leave_out_the_shop_itself(spark):
     rng = random.Random(5)
     rows = [(i, kind, "m", rng.choice([None, 1.0, 2.0, 3.0, 4.0, 9.0])) for i, kind in enumerate("a" * 30 + "b" * 11 + "c" * 4 + "d" * 3)]
