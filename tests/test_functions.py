@@ -75,7 +75,7 @@ def test_catalog_runs_from_the_command_line(spark, tiny_dir, capsys):
     from shoplens.__main__ import main
     from shoplens.catalog import REPORTS
 
-    assert len(REPORTS) == 102 and all(callable(fn) for fn in REPORTS.values())
+    assert len(REPORTS) == 105 and all(callable(fn) for fn in REPORTS.values())
     assert main(["run", "shop_kpis", "--tables", tiny_dir, "--show", "2"]) == 0
     assert "avg_order_value" in capsys.readouterr().out
 
