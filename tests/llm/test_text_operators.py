@@ -303,6 +303,22 @@ def test_chunk_borders_move_with_the_content():
     assert len(whole & shifted) > 0.9 * len(whole) and len(whole) > 60
 
 
+def test_passages_of_one_hash_are_compared_by_their_bytes():
+    rows = [(1, 0, b"one\ntwo"), (5, 3, b"one\ntwo"), (2, 0, b"one\nTWO"), (3, 4, b"one\nTWO"), (3, 5, b"six\nten")]
+    columns = zip(*[(doc, number, 77, doc, passage) for doc, number, passage in rows])
+    batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))], ["doc_id", "number", "key", "mark", "passage"])
+    for batches in ([batch], [batch.slice(i, 1) for i in range(len(batch))]):
+        assert [doc for found in line_dedup._find_copies(batches) for doc in found.column("doc_id").to_pylist()] == [5, 3]
+
+
+def test_repeated_chunks_are_looked_up_whole():
+    text = "\n".join(f"line {i} of a text" for i in range(40))
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array([text, "another line\n" + text])], ["doc_id", "text"])
+    chunks = pa.Table.from_batches(line_dedup._find_chunks([batch])).to_pylist()
+    looked_up = {doc: sum(len(r["pairs"]) for r in chunks if r["doc_id"] == doc) for doc in (1, 2)}
+    assert looked_up[1] == 39 and 0 < looked_up[2] < 20 and len(chunks) < 40
+
+
 def test_resampling_prefers_the_target(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(w + "###" * (i % 4 == 0) for w in _words(rng, rng.randint(10, 300)))) for i in range(400)]
