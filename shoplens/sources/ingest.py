@@ -169,8 +169,9 @@ def _count_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Data records and header fields of each CSV file."""
     path = F.col("_metadata.file_path").alias("path")
     lines = spark.read.text(paths).select("value", path, F.monotonically_increasing_id().alias("_n"))
-    fields = F.size(F.split(F.regexp_replace("_header", '"[^"]*"', ""), ","))  # commas in quotes separate nothing
-    headers = lines.groupBy("path").agg(F.min_by("value", "_n").alias("_header")).select("path", fields.cast("int").alias("columns"))
+    fields = F.size(F.split(F.regexp_replace("value", '"[^"]*"', ""), ","))  # commas in quotes separate nothing
+    # The number is aggregated, not the header's text: for a text, Spark would sort all lines of a task by file.
+    headers = lines.groupBy("path").agg(F.min_by(fields, "_n").alias("columns"))
     records = spark.read.option("header", True).option("multiLine", True).csv(paths).select(path)
     return headers.join(records.groupBy("path").agg(F.count(F.lit(1)).alias("records")), "path", "left")
 

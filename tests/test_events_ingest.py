@@ -281,6 +281,12 @@ def test_upload_folder_audit(spark, tmp_path):
     assert os.path.exists(folder / "a.csv")
 
 
+def test_upload_folder_audit_sorts_no_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    audit = ingest.audit_upload_folder(spark, str(tmp_path))
+    assert "SortAggregate" not in audit._jdf.queryExecution().executedPlan().toString()
+
+
 def test_uploaded_csv_round_trip_and_unreadable_rows(spark, tiny_dir, tmp_path):
     lines = spark.read.parquet(f"{tiny_dir}/shop_lines.parquet")
     folder = str(tmp_path / "csv")
