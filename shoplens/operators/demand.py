padded_demand: unfold the calendar after the last shuffle

Symptom: padded_demand shuffled 300 MB for 0.07 GB of input, and one task unfolded all days of all items.
Evidence: 164 of the 300 MB were rows of item and day, most of them silent days, sorted and joined with the daily sales. Revenue was also shuffled twice and never used.
Fix: Each sale day now meets its item first and then unfolds into itself and the silent days up to the item's next sale. Only sale days are shuffled, with the four columns that the report needs.
Effect: at 1 GB of input CPU 913 -> 615 s, shuffle 3.34 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.42 GB, longest task 81 -> 25 s, peak JVM execution memory of a task 554 -> 403 MB; at 6 GB of input CPU 3806 -> 2460 s, shuffle 20.44 -> 7.00 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.53 GB, longest task 62 -> 56 s, peak JVM execution memory of a task 621 -> 436 MB; with hot keys, at 1 GB of input CPU 810 -> 592 s, shuffle 3.37 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.42 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 554 -> 403 MB.

@@ -47,15 +47,21 @@ def padded_demand(daily: DataFrame, stock_rows: DataFrame) -> DataFrame:
 
     ``daily`` are the rows of ``daily_demand``.
     """
-    units = daily.select(
-        "shop_id", "product_id", F.col("sale_date").alias("day"), "units"
-    )
-    # Each item meets one calendar row and unfolds its days after that.
-    grid = stock_rows.select("shop_id", "product_id").join(shop_calendar(daily), "shop_id").select(
-        "shop_id", "product_id", F.explode(F.sequence("first_day", "last_day")).alias("day")
-    )
-    return grid.join(units, ["shop_id", "product_id", "day"], "left").select(
-        "shop_id", "product_id", "day", F.coalesce("units", F.lit(0)).cast("long").alias("units")
+    by_day = Window.partitionBy("shop_id", "product_id").orderBy("sale_date")
+    sold = daily.select(
+        "shop_id", "product_id", "sale_date", "units",
+        F.lag("sale_date").over(by_day).alias("_last_sold"), F.lead("sale_date").over(by_day).alias("_next_sold"),
+    )
+    items = stock_rows.select("shop_id", "product_id").join(shop_calendar(daily), "shop_id")
+    # A sale day unfolds into itself and the silent days up to the next one, the first also into those
+    # before it. So only sale days are shuffled, and an item never sold unfolds into the whole calendar.
+    start = F.when(F.col("_last_sold").isNull(), F.col("first_day")).otherwise(F.col("sale_date"))
+    end = F.coalesce(F.date_sub("_next_sold", 1), "last_day")
+    return items.join(sold, ["shop_id", "product_id"], "left").select(
+        "shop_id", "product_id", "sale_date", "units", F.explode(F.sequence(start, end)).alias("day")
+    ).select(
+        "shop_id", "product_id", "day",
+        F.coalesce(F.when(F.col("day") == F.col("sale_date"), F.col("units")), F.lit(0)).cast("long").alias("units"),
     )
 
 

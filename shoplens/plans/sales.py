@@ -75,18 +75,19 @@ def daily_demand(spark: SparkSession, folder: str) -> DataFrame:
     return demand.daily_demand(clean_lines(spark, folder))
 
 
-def shared_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily demand saved once to the shared folder.
+def shared_daily(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Daily demand, or the given columns of it, saved once to the shared folder.
 
     Reports that read the daily rows in several branches (calendar, statistics,
     sales) read this copy, so the sale lines are scanned and shuffled once.
     """
     ensure_checkpoint_dir(spark)
-    return daily_demand(spark, folder).checkpoint(eager=True)
+    return daily_demand(spark, folder).select(*columns or "*").checkpoint(eager=True)
 
 
 def padded_demand(spark: SparkSession, folder: str) -> DataFrame:
-    return demand.padded_demand(shared_daily(spark, folder), current_stock(spark, folder))
+    daily = shared_daily(spark, folder, "shop_id", "product_id", "sale_date", "units")
+    return demand.padded_demand(daily, current_stock(spark, folder))
 
 
 def demand_mad(spark: SparkSession, folder: str) -> DataFrame:

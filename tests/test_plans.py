@@ -60,3 +60,14 @@ def test_multi_branch_reports_read_the_sale_lines_once(spark, tiny_dir, monkeypa
     plans.append(_plan(REPORTS[name](spark, tiny_dir)))
     scans = [line for plan in plans for line in plan.splitlines() if "FileScan parquet" in line and "transaction_id" in line]
     assert len(scans) <= 1
+
+
+def test_padded_demand_unfolds_days_after_the_last_shuffle(spark, tiny_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(REPORTS["padded_demand"](spark, tiny_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    before = plan[: plan.index("Generate explode(sequence(")]
+    assert "Exchange" not in before and "Join" not in before
