@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shoplens.catalog import REPORTS
+from shoplens.operators import basket
 
 # Reports that run jobs or streams when called are checked through their parts.
 JOBS = {
@@ -71,3 +72,14 @@ def test_padded_demand_unfolds_days_after_the_last_shuffle(spark, tiny_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     before = plan[: plan.index("Generate explode(sequence(")]
     assert "Exchange" not in before and "Join" not in before
+
+
+def test_saved_receipt_items_are_dealt_by_receipt_in_one_shuffle(spark, tiny_dir, tmp_path, monkeypatch):
+    clean = REPORTS["repair_sale_lines"](spark, tiny_dir)
+    clean.write.parquet(str(tmp_path / "clean"))
+    monkeypatch.setattr(type(clean), "checkpoint", lambda df, *a, **k: df)
+    for lines in (clean, spark.read.parquet(str(tmp_path / "clean"))):
+        plan = _plan(basket.saved_receipt_items(lines)).splitlines()
+        shuffles = [line for line in plan if "Exchange" in line]
+        assert len(shuffles) == 1 and "product_id" not in shuffles[0]
+    assert "product_name" not in [line for line in plan if "FileScan parquet" in line][0]
